@@ -1,0 +1,11 @@
+"""What loading the files of the table ``export_lines`` returns, in DuckDB SQL."""
+
+from riskloom.plans.ingestion_sql import EXPORT_ROWS
+from riskloom.plans.shared_sql import packed
+
+LOADED_EXPORT_LINES = f"""
+WITH parsed AS MATERIALIZED {EXPORT_ROWS}
+SELECT file_name, reject_reason, NULL AS rejected_line, {packed()} FROM parsed WHERE reject_reason IS NULL
+UNION ALL BY NAME
+SELECT file_name, reject_reason, line_text AS rejected_line FROM parsed WHERE reject_reason IS NOT NULL
+"""

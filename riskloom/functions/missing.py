@@ -23,11 +23,6 @@ def present_sql(name: str, data_type: str) -> str:
     return f"`{name}` IS NOT NULL"
 
 
-def is_present(name: str, data_type: str) -> Column:
-    """False for null, NaN, infinity and missing tokens; true for every other value."""
-    return F.expr(f"({present_sql(name, data_type)}) IS TRUE")
-
-
 def value_or_null_sql(name: str, data_type: str) -> str:
     """SQL for the column with every kind of missing value turned into null."""
     if data_type not in ("string", "double", "float"):

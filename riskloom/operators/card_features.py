@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import WEEK, day_of_week, hour_of_day, period_number
-from riskloom.functions.missing import finite
+from riskloom.functions.missing import finite, present_sql
 from riskloom.operators.lookup import Lookup
 from riskloom.schema import AMOUNT, CARD, ID, TIME
 
@@ -19,10 +19,15 @@ def with_time_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"transaction_hour": hour_of_day(seconds), "transaction_day": day_of_week(seconds)})
 
 
+def has_card(rows: DataFrame) -> Column:
+    """A filter for the rows that name a card."""
+    return F.expr(present_sql(CARD, dict(rows.dtypes)[CARD]))
+
+
 def card_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per card: the mean and count of its non-missing amounts, and ``card_rows``, the number of its transactions."""
     return (
-        rows.where(F.col(CARD).isNotNull())
+        rows.where(has_card(rows))
         .groupBy(*by, CARD)
         .agg(
             F.avg(finite(AMOUNT)).alias("amt_per_card"),
@@ -52,7 +57,7 @@ def with_prior_card_features(rows: DataFrame) -> DataFrame:
     only ever added, so a huge amount leaves no rounding error behind once it is out of the window.
     """
     seconds = (
-        rows.where(F.col(CARD).isNotNull() & F.col(TIME).isNotNull())
+        rows.where(has_card(rows) & F.col(TIME).isNotNull())
         .groupBy(CARD, TIME)
         .agg(F.count(finite(AMOUNT)).alias("n"), F.sum(finite(AMOUNT)).alias("amount"))
         .withColumns({"week": period_number(TIME, WEEK), "second": F.pmod(TIME, F.lit(WEEK))})

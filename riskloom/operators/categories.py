@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import text_sql
@@ -36,11 +36,8 @@ def summarise_categories(counts: DataFrame, columns: Sequence[str]) -> DataFrame
         mode["value"].alias("mode_value"),
         F.max("n").alias("mode_count"),
         F.sum("n").alias("value_count"),
-        F.count("*").alias("distinct_count"),
-        F.sum(F.octet_length("value")).alias("distinct_bytes"),
     )
-    figures = ["mode_count", "value_count", "distinct_count", "distinct_bytes"]
-    return for_every_column(summary, columns, zero=figures).fillna({"mode_value": UNKNOWN})
+    return for_every_column(summary, columns, zero=["mode_count", "value_count"]).fillna({"mode_value": UNKNOWN})
 
 
 def build_dictionary(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,13 +76,17 @@ class CategoryEncoder:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> CategoryEncoder:
-        """Build the encoder from stored value counts."""
-        summary = summarise_categories(counts, columns).collect()
-        long = [s[COLUMN] for s in summary if s.distinct_count > INLINE_VALUES or s.distinct_bytes > INLINE_BYTES]
-        short = [name for name in columns if name not in long]
-
-        values = counts.where(F.col(COLUMN).isin(short)).collect()
-        short_lists = {name: sorted(row.value for row in values if row[COLUMN] == name) or [UNKNOWN] for name in short}
+        """Build the encoder from stored value counts, of which it collects just enough to tell a list is long."""
+        place = F.row_number().over(Window.partitionBy(COLUMN).orderBy(F.desc("n"), "value"))
+        frequent = counts.select(place.alias("place"), COLUMN, "value").where(f"place <= {INLINE_VALUES + 1}")
+        found = sorted(frequent.collect())
+        lists = {name: [value for _, column, value in found if column == name] or [UNKNOWN] for name in columns}
+        short_lists = {
+            name: sorted(values)
+            for name, values in lists.items()
+            if len(values) <= INLINE_VALUES and len("".join(values).encode()) <= INLINE_BYTES
+        }
+        long = [name for name in columns if name not in short_lists]
 
         long_lists = {}
         if long:
@@ -93,7 +94,7 @@ class CategoryEncoder:
             for name in long:
                 codes = dictionary.where(F.col(COLUMN) == name)
                 long_lists[name] = Lookup(codes.select(F.col("category_value").alias(name), "category_code"), [name])
-        return cls(counts, {s[COLUMN]: s.mode_value for s in summary}, short_lists, long_lists)
+        return cls(counts, {name: values[0] for name, values in lists.items()}, short_lists, long_lists)
 
     def dictionary(self) -> DataFrame:
         """All codes as a table."""

@@ -2,7 +2,7 @@
 
 A window over ``partitionBy(group).orderBy(value)`` runs each group in one task. Here the sorted rows are cut into
 *runs* of bounded length instead. Windows run inside the runs, and only one summary row per run is accumulated
-along the group. Group columns must not be null.
+along the group. Only a small input, by its checked size, gets the plain window. Group columns must not be null.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import materialize
+from riskloom.sources.sizing import is_small
 
 RUN = "_run"
 RUN_BITS = 17
@@ -24,8 +25,10 @@ def sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``RUN``, which rises with ``order`` and is shared by at most ``2 ** RUN_BITS`` consecutive rows.
 
     Range partitioning picks its bounds from a sample, so the result is materialised: every reader, and every retried
-    task, sees the same runs.
+    task, sees the same runs. The rows of a small input are a single run.
     """
+    if is_small(rows):
+        return materialize(rows.withColumn(RUN, F.lit(0)))
     return materialize(rows.orderBy(*order).withColumn(RUN, F.shiftright(F.monotonically_increasing_id(), RUN_BITS)))
 
 
@@ -41,6 +44,8 @@ def running_totals(
     ``order`` must be unique within a group; aggregate ties first. If it is a single ascending column, naming that as
     ``previous`` also adds ``<column>_previous``, its value in the row before.
     """
+    if by and is_small(rows):
+        return _windowed_totals(rows, by, order, weights, previous)
     runs = sorted_runs(rows, [*by, *order])
     in_run = Window.partitionBy(*by, RUN).orderBy(*order)
     so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -52,28 +57,38 @@ def running_totals(
     return joined.withColumns(added).drop(RUN, *helpers)
 
 
-def values_at_ranks(
-    counts: DataFrame, by: Sequence[str], value: str, weight: str, ranks: Callable[[Column], Column]
+def _windowed_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], previous: str | None
 ) -> DataFrame:
-    """The distinct values found at some 1-based ranks of each group, with the group's ``<weight>_total``.
+    group = Window.partitionBy(*by).orderBy(*order)
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    frames = {suffix: group.rowsBetween(Window.unboundedPreceding, end) for suffix, end in ends.items()}
+    added = {f"{name}_{suffix}": F.sum(name).over(frame) for name in weights for suffix, frame in frames.items()}
+    if previous:
+        added[f"{previous}_previous"] = F.lag(previous).over(group)
+    return rows.withColumns(added)
+
+
+def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` that is found at one of some 1-based ranks of its group, with the group's ``n_total``.
 
-    ``counts`` has one row per group and value, and ``ranks`` maps a group's total weight to an array of ranks. Only the
-    runs that hold one of the ranks are windowed.
+    ``counts`` has one row per group and value, which occurs ``n`` times. ``ranks`` are SQL in terms of ``n_total``.
+    Only the runs that hold one of the ranks are windowed. The groups must be few, such as the columns of a table: the
+    offsets of those runs, at most one per group and rank, are broadcast.
     """
 
-    def holds_a_rank(before: Column, size: str) -> Column:
-        return F.exists("_ranks", lambda rank: (rank > before) & (rank <= before + F.col(size)))
-
-    runs = sorted_runs(counts.select(*by, value, weight), [*by, value])
-    offsets = run_offsets(runs, by, [weight]).withColumn("_ranks", ranks(F.col(f"{weight}_total")))
-    wanted = offsets.where(holds_a_rank(F.col(f"{weight}_before"), f"{weight}_in_run"))
-    earlier = Window.partitionBy(*by, RUN).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        runs.join(wanted, [*by, RUN])
-        .withColumn("_before", F.col(f"{weight}_before") + F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
-        .where(holds_a_rank(F.col("_before"), weight))
-        .select(*by, value, f"{weight}_total")
-    )
+    def holds_a_rank(after: str, up_to: str) -> str:
+        return " OR ".join(f"({after} < {rank} AND {rank} <= {up_to})" for rank in ranks)
+
+    if is_small(counts):
+        running = _windowed_totals(counts, by, ["value"], ["n"], None)
+    else:
+        runs = sorted_runs(counts.select(*by, "value", "n"), [*by, "value"])
+        wanted = run_offsets(runs, by, ["n"]).where(holds_a_rank("n_before", "n_before + n_in_run"))
+        so_far = Window.partitionBy(*by, RUN).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_wanted = runs.join(F.broadcast(wanted), [*by, RUN])
+        running = in_wanted.withColumn("n_running", F.col("n_before") + F.sum("n").over(so_far))
+    return running.where(holds_a_rank("n_running - n", "n_running")).select(*by, "value", "n_total")
 
 
 def run_offsets(runs: DataFrame, by: Sequence[str], weights: Sequence[str], last: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact medians and deciles from value counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import values_at_ranks
@@ -11,22 +11,13 @@ DECILE_BINS = 10
 
 def medians(counts: DataFrame) -> DataFrame:
     """``value_count`` and ``median_value`` per column: the middle value, or the mean of the two middle ones."""
-
-    def middle_ranks(total: Column) -> Column:
-        return F.array(F.shiftright(total + 1, 1), F.shiftright(total, 1) + 1)
-
-    low, high = F.min("value"), F.max("value")
-    median = F.when(low == high, low).otherwise(low / 2 + high / 2)
-    middle = values_at_ranks(counts, [COLUMN], "value", "n", middle_ranks)
-    return middle.groupBy(COLUMN).agg(F.max("n_total").alias("value_count"), median.alias("median_value"))
+    middle = values_at_ranks(counts, [COLUMN], ["(n_total + 1) DIV 2", "n_total DIV 2 + 1"])
+    median = "IF(min(value) = max(value), min(value), min(value) / 2 + max(value) / 2)"
+    return middle.groupBy(COLUMN).agg(F.expr("max(n_total) AS value_count"), F.expr(f"{median} AS median_value"))
 
 
 def decile_edges(counts: DataFrame) -> DataFrame:
     """``edges`` per column: the smallest values that have one, two, ... nine tenths of all values at or below them."""
-
-    def decile_ranks(total: Column) -> Column:
-        tenths = F.sequence(F.lit(1), F.lit(DECILE_BINS - 1))
-        return F.transform(tenths, lambda k: F.call_function("div", k * total + DECILE_BINS - 1, F.lit(DECILE_BINS)))
-
-    edges = values_at_ranks(counts, [COLUMN], "value", "n", decile_ranks)
+    ranks = [f"({k} * n_total + {DECILE_BINS - 1}) DIV {DECILE_BINS}" for k in range(1, DECILE_BINS)]
+    edges = values_at_ranks(counts, [COLUMN], ranks)
     return edges.groupBy(COLUMN).agg(F.sort_array(F.collect_list("value")).alias("edges"))

@@ -1,0 +1,67 @@
+"""Exact average precision of many scores per row, such as a model's margin after each of its rounds.
+
+One shuffled row per score would multiply the data by hundreds. Here the scores travel in packed blocks, one per batch,
+slot and range of values. Precision is only read where there is a fraud, so each range is condensed to those steps
+before the running totals are taken.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.functions.draws import uniform
+from riskloom.operators.batches import to_matrix
+from riskloom.operators.ranking import step_metrics
+from riskloom.schema import ID, LABEL
+from riskloom.session import materialize
+
+RANGE_ROWS = 1_000_000
+
+# The sample only evens out the sizes of the ranges; the result does not depend on it.
+SAMPLE_ROWS = 2_000
+
+_STEP = np.dtype([("threshold", "f8"), ("n", "i4"), ("frauds", "i4")])
+
+
+def average_precision_by_slot(scored: DataFrame, scores: str) -> DataFrame:
+    """``average_precision`` for each ``slot`` of ``scores``, an equally long array in every labelled row."""
+    size = scored.count()
+    cuts = np.linspace(0, 1, math.ceil(size / RANGE_ROWS) + 1)[1:-1]
+    sample = None
+    if len(cuts):
+        drawn = scored.where(uniform(ID, 0, "ranges") < SAMPLE_ROWS / size).select(scores).limit(2 * SAMPLE_ROWS)
+        sample = scored.sparkSession.sparkContext.broadcast(to_matrix(drawn.toArrow()[scores]))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slot, values in enumerate(to_matrix(batch[scores]).T):
+                bounds = np.sort(np.quantile(sample.value[:, slot], cuts)) if sample else cuts
+                ranges, blocks = _blocks(values, batch[LABEL].to_numpy(), bounds)
+                yield pa.record_batch({"slot": np.full(len(ranges), slot, np.int32), "range": ranges, "block": blocks})
+
+    packed = scored.select(LABEL, scores).mapInArrow(pack, "slot int, range bigint, block binary")
+    steps = packed.groupBy("slot", "range").applyInArrow(_condense, "slot int, threshold double, n long, frauds long")
+    return step_metrics(materialize(steps), ["slot"]).select("slot", "average_precision")
+
+
+def _blocks(values: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The ranges that hold any of ``values``, and the steps in each. Ties are merged here, ahead of the shuffle."""
+    thresholds, counts = np.unique(values, return_counts=True)
+    frauds = np.bincount(np.searchsorted(thresholds, values[labels == 1]), minlength=len(thresholds))
+    steps = np.rec.fromarrays([thresholds, counts, frauds], _STEP)
+    ranges, starts = np.unique(np.searchsorted(bounds, thresholds), return_index=True)
+    return ranges, [block.tobytes() for block in np.split(steps, starts[1:])]
+
+
+def _condense(blocks: pa.Table) -> pa.Table:
+    """One step per score that a fraud has, and one for the lowest score. Each takes in the rows just above it."""
+    steps = np.frombuffer(b"".join(blocks["block"].to_pylist()), _STEP)
+    thresholds = np.union1d(steps["threshold"][steps["frauds"] > 0], steps["threshold"].min())
+    owners = np.searchsorted(thresholds, steps["threshold"], side="right") - 1
+    sums = {name: np.bincount(owners, steps[name]).astype(np.int64) for name in ("n", "frauds")}
+    return pa.table({"slot": pa.repeat(blocks["slot"][0], len(thresholds)), "threshold": thresholds, **sums})

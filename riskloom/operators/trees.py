@@ -53,6 +53,11 @@ class TreeEnsemble:
         per_tree = np.split(nodes, stored.value_lengths().to_numpy().cumsum())[:-1]
         return cls(tuple(features), trees.sparkSession.sparkContext.broadcast(per_tree))
 
+    @property
+    def rounds(self) -> int:
+        """The number of trees."""
+        return len(self.trees.value)
+
     def inputs(self) -> Column:
         """The prepared features that the model reads, as an array."""
         return feature_vector(self.features)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import present_sql
+from riskloom.sources.sizing import column_groups
 from riskloom.sources.tables import literal_frame
 
 COLUMN = "column_name"
@@ -38,9 +39,13 @@ def melt(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) ->
 def _numbered_cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The cells with their column's position in place of its name, which is cheaper to group by."""
     data_type = "string" if dict(rows.dtypes)[columns[0]] == "string" else "double"
-    cells = ", ".join(f"{data_type}(`{name}`)" for name in columns)
-    long = rows.selectExpr(*carry, f"posexplode(array({cells})) AS ({COLUMN}, value)")
-    return long.where(present_sql("value", data_type))
+    groups = []
+    for group in column_groups(rows, columns):
+        cells = ", ".join(f"{data_type}(`{name}`)" for name in group)
+        groups.append(rows.selectExpr(*carry, f"{columns.index(group[0])} AS _first", f"array({cells}) AS _cells"))
+    # The arrays are never empty. The outer form only keeps Spark from building each twice to check that.
+    long = reduce(DataFrame.union, groups).selectExpr(*carry, "_first", "posexplode_outer(_cells) AS (_place, value)")
+    return long.where(present_sql("value", data_type)).selectExpr(*carry, f"_first + _place AS {COLUMN}", "value")
 
 
 def _with_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

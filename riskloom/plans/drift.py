@@ -14,24 +14,16 @@ from riskloom.functions.risk import is_flagged, is_usable
 from riskloom.operators import drift, sketches, stability
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.predictions import distinct_predictions
-from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.prepared_counts import prepared_counts
 from riskloom.operators.value_counts import COLUMN, for_every_column, melt
 from riskloom.operators.window_drift import compare_windows
 from riskloom.plans import inputs
-from riskloom.schema import (
-    CARD_FEATURES,
-    FEATURES,
-    LABEL,
-    NUMERIC_FEATURES,
-    PROBABILITY,
-    STORED_FEATURES,
-    TEXT_FEATURES,
-)
+from riskloom.schema import FEATURES, LABEL, NUMERIC_FEATURES, PROBABILITY, STORED_FEATURES, TEXT_FEATURES, TIME
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.store import KeyedTable, Table, json_report
 from riskloom.sources.tables import table_path
-from riskloom.sources.transactions import read_transactions, with_ids
+from riskloom.sources.transactions import read_transactions
 
 _COUNTS = ["reference_count", "current_count"]
 _VERDICT = ["number_drifted_columns", "share_drifted_columns", "dataset_drift", "drift_detected"]
@@ -43,24 +35,17 @@ TWO_VALUED_COLUMNS = {**{f"m{i}": ("T", "F") for i in (1, 2, 3, 5, 6, 7, 8, 9)},
 def drift_summary(reference: DataFrame, current: DataFrame, settings: Settings, processed: bool = False) -> DataFrame:
     """One row with the verdict on the model features and the label that both sides have, and the column results.
 
-    Raw transactions are first prepared the way the reference is; ``processed`` tables are compared as they are.
+    Raw transactions are compared as the preprocessing fitted on the reference leaves them; ``processed`` tables as
+    they are.
     """
-    shared = [name for name in reference.columns if name in current.columns]
+    shared = [name for name in (TIME, *FEATURES, LABEL) if name in reference.columns and name in current.columns]
+    if not set(shared) & set(FEATURES):
+        raise ValueError("The reference and the current data have no feature in common")
     label = [LABEL] if LABEL in shared else []
     if processed:
         counts = drift.paired_counts(reference, current, [*(name for name in FEATURES if name in shared), *label])
     else:
-        reference, current = (with_ids(side.selectExpr(*shared)) for side in (reference, current))
-        preprocessor = Preprocessor.fit(reference)
-
-        def counts_of(features: Sequence[str], *others: str) -> DataFrame:
-            sides = (preprocessor.transform(side, features=features) for side in (reference, current))
-            return drift.paired_counts(*sides, [*features, *others])
-
-        # Only the card features need a join. Counting them apart keeps the other sixty columns out of it.
-        counts = counts_of([name for name in preprocessor.features if name not in CARD_FEATURES], *label)
-        if set(CARD_FEATURES) <= set(preprocessor.features):
-            counts = counts.unionByName(counts_of(CARD_FEATURES))
+        counts = prepared_counts(reference.selectExpr(*shared), current.selectExpr(*shared), label)
     judged = drift.judge_by_distance(drift.compare_distributions(counts), settings.drift, [*TEXT_FEATURES, LABEL])
     return drift.summarise_drift(judged, settings.drift)
 

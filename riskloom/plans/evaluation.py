@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import is_labelled
 from riskloom.operators.model_selection import until_stop
 from riskloom.operators.preprocessing import Preprocessor
-from riskloom.operators.ranking import TEST_METRICS_SCHEMA, holdout_metrics, ranking_metrics
+from riskloom.operators.ranking import TEST_METRICS_SCHEMA, holdout_metrics
+from riskloom.operators.score_series import average_precision_by_slot
 from riskloom.operators.splits import before_holdout
 from riskloom.operators.trees import TreeEnsemble
 from riskloom.plans import inputs
 from riskloom.schema import ID, LABEL
 from riskloom.session import concurrently, output_folder
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.sizing import spread
 from riskloom.sources.store import json_report
-from riskloom.sources.tables import empty_frame, read_table, spread, table_path
+from riskloom.sources.tables import empty_frame, literal_frame, read_table, table_path
 from riskloom.sources.transactions import read_transactions, with_ids
 
+_SLOT_SCHEMA = "slot int, version_id bigint, round_no int"
 _CURVE_SCHEMA = "version_id bigint, round_no int, average_precision double, is_best boolean"
 
 
@@ -70,14 +73,8 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, settings: Settings
         lambda: _prepared_holdout(inputs.history(spark, data_dir), settings),
         *(partial(TreeEnsemble.load, trees.where(F.col("version_id") == version)) for version in versions),
     )
-    replays = (
-        F.struct(F.lit(version).cast("bigint").alias("version_id"), model.margins_by_round().alias("margins"))
-        for version, model in zip(versions, models, strict=True)
-    )
-    margins = (
-        holdout.select(LABEL, F.array(*replays).alias("replays"))
-        .select(LABEL, F.inline_outer("replays"))
-        .select(LABEL, "version_id", F.posexplode("margins").alias("tree", "margin"))
-    )
-    rounds = ranking_metrics(margins, ["version_id", "tree"], score="margin").withColumn("round_no", F.col("tree") + 1)
-    return until_stop(rounds, ["version_id"], settings.evaluation.patience_rounds)
+    rounds = [(version, n + 1) for version, model in zip(versions, models, strict=True) for n in range(model.rounds)]
+    slots = literal_frame(spark, [(slot, *entry) for slot, entry in enumerate(rounds)], _SLOT_SCHEMA)
+    margins = holdout.select(ID, LABEL, F.concat(*(model.margins_by_round() for model in models)).alias("margins"))
+    curves = average_precision_by_slot(margins, "margins").join(slots, "slot")
+    return until_stop(curves, ["version_id"], settings.evaluation.patience_rounds)

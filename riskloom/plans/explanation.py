@@ -12,8 +12,9 @@ from riskloom.plans import inputs
 from riskloom.schema import ID, PROBABILITY
 from riskloom.session import output_folder
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.sizing import spread
 from riskloom.sources.store import json_report
-from riskloom.sources.tables import empty_frame, spread
+from riskloom.sources.tables import empty_frame
 
 _ATTRIBUTION_SCHEMA = f"{ID} bigint, margin double, base_value double, attributions array<double>"
 _IMPORTANCE_SCHEMA = "feature_name string, mean_abs_attribution double, importance_rank int"

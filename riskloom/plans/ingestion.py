@@ -18,6 +18,7 @@ from riskloom.operators.deliveries import (
 from riskloom.plans import inputs
 from riskloom.schema import CARD, ID, TABLE_SCHEMAS
 from riskloom.session import concurrently, output_folder
+from riskloom.sources.sizing import spread
 from riskloom.sources.store import KeyedTable, Table
 
 _HISTORY = "history"
@@ -39,7 +40,7 @@ def upsert_live_transactions(spark: SparkSession, data_dir: str, output_dir: str
     judged = feed.withColumn("reject_reason", reject_reason())
 
     def merge() -> None:
-        history = with_nulls_for_missing(as_undelivered(inputs.history(spark, data_dir)))
+        history = with_nulls_for_missing(as_undelivered(spread(inputs.history(spark, data_dir), ID)))
         table.replace(history.withColumn("change_kind", F.lit("kept")), _HISTORY)
         winners = superseding(table, judged.where("reject_reason IS NULL"), recall=["change_kind"])
         kind = "IF(previous.change_kind != 'inserted', 'updated', 'inserted') AS change_kind"

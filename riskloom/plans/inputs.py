@@ -13,7 +13,8 @@ from riskloom.operators.requests import REQUEST_TEXT_FEATURES, RequestScorer
 from riskloom.schema import ID
 from riskloom.session import concurrently, materialize
 from riskloom.settings import Settings
-from riskloom.sources.tables import read_table, spread
+from riskloom.sources.sizing import spread
+from riskloom.sources.tables import read_table
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from riskloom.plans.shared_sql import LATEST, PREDICTIONS, count_where, level, metrics
 
-CHECKED = f"(SELECT *, IF(fraud_probability BETWEEN 0 AND 1, fraud_probability, NULL) AS p FROM {PREDICTIONS})"
+# Parquet statistics leave NaN out, and DuckDB drops a range check that they seem to prove, so NaN is tested by name.
+CHECKED = f"""(
+    SELECT *, IF(fraud_probability BETWEEN 0 AND 1 AND NOT isnan(fraud_probability), fraud_probability, NULL) AS p
+    FROM {PREDICTIONS}
+)"""
 _JUDGED = f"""(
     SELECT *, date_trunc('week', scored_at)::DATE AS week_start
     FROM {CHECKED} WHERE p IS NOT NULL AND is_fraud IN (0, 1)

@@ -15,8 +15,9 @@ from riskloom.operators.oversampling import class_sizes, shortfall, synthetic_fr
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.plans import inputs
 from riskloom.schema import CARD, ID, LABEL
-from riskloom.session import materialize, output_folder
+from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.sizing import spread
 from riskloom.sources.store import Table, json_report
 
 # The share of its search radius within which the approximate neighbour search looks into other cells.
@@ -59,7 +60,7 @@ def holdout_class_balance(
     name = splits.holdout_name(splits.before_holdout(rows, settings.sampling))
     out = output_folder(spark, output_dir, "holdout_class_balance")
     table = Table(spark, f"{out}/holdout_split", partition_by=["split_name"])
-    return splits.class_balance(table.replace(rows.withColumn("split_name", name)).read(), ["split_name"])
+    return splits.class_balance(table.replace(spread(rows, ID).withColumn("split_name", name)).read(), ["split_name"])
 
 
 def sample_current_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,8 +89,9 @@ def smote_oversample(
 ) -> DataFrame:
     """Write a training table of the labelled rows plus synthetic frauds, and return the synthetic ones."""
     rows = inputs.history(spark, data_dir)
-    real = labelled_examples(Preprocessor.fit(rows).transform(rows))
-    synthetic = synthetic_frauds(real, shortfall(*class_sizes(rows), settings.sampling), settings.sampling)
+    preprocessor, sizes = concurrently(spark, lambda: Preprocessor.fit(rows), lambda: class_sizes(rows))
+    real = labelled_examples(preprocessor.transform(spread(rows, ID)))
+    synthetic = synthetic_frauds(real, shortfall(*sizes, settings.sampling), settings.sampling)
     table = Table(spark, f"{output_folder(spark, output_dir, 'smote_oversample')}/oversampled")
     table.replace(real.unionByName(synthetic, allowMissingColumns=True))
     added = table.read().where("sample_no IS NOT NULL")

@@ -62,11 +62,16 @@ class Range:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The hyperparameter search. After each fold, one trial in ``reduction`` goes on to the next."""
+    """The hyperparameter search. After each fold, one trial in ``reduction`` goes on to the next.
+
+    Trials only have to be ranked, so their fits stop at a coarser ``stopping_tolerance`` than the final one. That
+    favours settings that learn quickly; give it the value of the boosting section to compare fully trained models.
+    """
 
     enabled: bool = False
     trials: int = 50
     reduction: int = 3
+    stopping_tolerance: float = 0.01
     n_estimators: Range = Range(100, 1000, step=100)
     max_depth: Range = Range(3, 10, step=1)
     learning_rate: Range = Range(0.01, 0.3, log=True)

@@ -1,11 +1,22 @@
-"""Listing folders on whatever file system the session is configured for."""
+"""Looking at folders on whatever file system the session is configured for."""
+
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

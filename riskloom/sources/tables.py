@@ -14,10 +14,6 @@ from pyspark.sql.types import StructType
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import expect_wide_rows
 
-# Parquet cannot be split below a row group, which is commonly about this large.
-ROW_GROUP_BYTES = 64 * 1024 * 1024
-MIN_TASK_BYTES = 128 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -30,17 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a table with fewer row groups than the cluster has cores out by ``key``, ahead of costly per-row work.
-
-    A table large enough to keep every core busy is returned as it is, so this never shuffles much data.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return scan.repartition(tasks, key) if tasks > 1 + size // ROW_GROUP_BYTES else scan
-
-
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of rows, such as settings or fitted values, as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -132,7 +132,8 @@ def stream_running_card_features(
         return rows.dropna(subset=CARD).groupBy(CARD).agg(*(F.sum(part).alias(name) for name, part in amount.items()))
 
     def new_features(batch: DataFrame) -> DataFrame:
-        known = history.select(ID).union(features.read().select(ID))
+        # Narrowed to the batch first, the stored ids are filtered where they are read instead of being shuffled.
+        known = history.select(ID).union(features.read().select(ID)).join(batch.select(ID).distinct(), ID, "left_semi")
         new = materialize(first_deliveries(batch).join(known, ID, "left_anti"))
         # A card's stored totals have no place in the delivery order, so they sort ahead of its deliveries.
         steps = new.dropna(subset=CARD).withColumns(amount)

@@ -13,8 +13,8 @@ from riskloom.plans import inputs
 from riskloom.schema import ID, LABEL, PROBABILITY
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.sizing import spread
 from riskloom.sources.store import KeyedTable, Table
-from riskloom.sources.tables import spread
 from riskloom.streaming.runner import CATCH_UP, Pace, around, first_arrivals, plus_stored, read_stream, run_stream
 
 _RESPONSE_SCHEMA = (

@@ -1,9 +1,17 @@
 """Fitted values as SQL literals."""
 
+import re
+from collections.abc import Iterable
+
 
 def text_sql(value: str) -> str:
-    """Any text. It may come from the data, so it is spelled in bytes, which need no escaping."""
-    return f"string(X'{value.encode().hex()}')"
+    """Any text. It may come from the data, so all but plain words are spelled in bytes, which need no escaping."""
+    return f"'{value}'" if re.fullmatch(r"[\w ./-]*", value, re.ASCII) else f"string(X'{value.encode().hex()}')"
+
+
+def text_array_sql(values: Iterable[str]) -> str:
+    """An array of texts. ``lit`` would build it with several calls into the JVM per element."""
+    return f"array({', '.join(map(text_sql, values))})"
 
 
 def double_sql(value: float | None) -> str:

@@ -16,7 +16,8 @@ _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 def present_sql(name: str, data_type: str) -> str:
     """SQL that is true if the column holds a real value, and false or null otherwise."""
     if data_type == "string":
-        return f"`{name}` NOT IN ({_TOKEN_LIST})"
+        # Unlike IN, this compiles to one short loop, which keeps the code for a wide table small.
+        return f"NOT array_contains(array({_TOKEN_LIST}), `{name}`)"
     if data_type in ("double", "float"):
         # Spark orders NaN above infinity, so one comparison rules out both.
         return f"abs(`{name}`) < double('inf')"

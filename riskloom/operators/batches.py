@@ -13,6 +13,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return cells.reshape(len(vectors), len(cells) // max(len(vectors), 1))
 
 
+def to_columns(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A transposed copy of ``to_matrix``, in which the values of each slot lie next to each other."""
+    return to_matrix(vectors).T.copy()
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as one list per row."""
     rows, width = matrix.shape

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import text_sql
+from riskloom.functions.missing import MISSING_TOKENS, present_sql
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.value_counts import COLUMN, for_every_column, value_counts
@@ -19,7 +20,7 @@ UNKNOWN = "unknown"
 UNSEEN_CODE = -1
 COUNTS_SCHEMA = f"{COLUMN} string, value string, n bigint"
 
-# A column within both limits is encoded by a literal list in the plan; any other by a join.
+# A column within both limits is encoded by a literal map in the plan; any other by a join.
 INLINE_VALUES = 256
 INLINE_BYTES = 64 * 1024
 
@@ -57,6 +58,12 @@ def build_dictionary(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _codes(values: Sequence[str]) -> dict[str, int]:
+    """The code of each value, in the order given. Spark searches a map from its start, so frequent values go first."""
+    codes = {value: code for code, value in enumerate(sorted(values))}
+    return {value: codes[value] for value in values}
+
+
 @dataclass(frozen=True)
 class CategoryEncoder:
     """The fitted modes and codes of some text columns.
@@ -66,7 +73,7 @@ class CategoryEncoder:
 
     counts: DataFrame
     modes: dict[str, str]
-    short_lists: dict[str, list[str]]
+    short_lists: dict[str, dict[str, int]]
     long_lists: dict[str, Lookup]
 
     @classmethod
@@ -82,7 +89,7 @@ class CategoryEncoder:
         found = sorted(frequent.collect())
         lists = {name: [value for _, column, value in found if column == name] or [UNKNOWN] for name in columns}
         short_lists = {
-            name: sorted(values)
+            name: _codes(values)
             for name, values in lists.items()
             if len(values) <= INLINE_VALUES and len("".join(values).encode()) <= INLINE_BYTES
         }
@@ -92,26 +99,33 @@ class CategoryEncoder:
         if long:
             dictionary = materialize(build_dictionary(counts.where(F.col(COLUMN).isin(long)), long))
             for name in long:
-                codes = dictionary.where(F.col(COLUMN) == name)
-                long_lists[name] = Lookup(codes.select(F.col("category_value").alias(name), "category_code"), [name])
+                codes = dictionary.where(F.col(COLUMN) == name).select("category_value", "category_code")
+                long_lists[name] = Lookup(codes.toDF(name, f"_{name}_code"), [name])
         return cls(counts, {name: values[0] for name, values in lists.items()}, short_lists, long_lists)
 
     def dictionary(self) -> DataFrame:
         """All codes as a table."""
         return build_dictionary(self.counts, list(self.modes))
 
-    def encode(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """Replace the fitted columns that ``rows`` has by their codes. Unseen text becomes -1; null stays null."""
-        columns = rows.columns
-        for name, codes in self.long_lists.items():
-            if name in columns:
-                code = F.when(F.col(name).isNotNull(), F.coalesce("category_code", F.lit(UNSEEN_CODE)))
-                rows = codes.attach(rows, row_id).withColumn(name, code).select(*columns)
-        # array_position counts from 1 and gives 0 for a value it does not find.
-        return rows.withColumns(
-            {
-                name: F.expr(f"int(array_position(array({', '.join(map(text_sql, values))}), `{name}`)) - 1")
-                for name, values in self.short_lists.items()
-                if name in columns
-            }
-        )
+    def encode(self, rows: DataFrame, row_id: Sequence[str], fill_missing: bool = False) -> DataFrame:
+        """Replace the fitted columns that ``rows`` has by their codes. Unseen text becomes -1.
+
+        With ``fill_missing``, nulls and missing tokens take the code of the mode; without it, null stays null.
+        """
+        columns, codes = rows.columns, {}
+        for name in set(columns) & set(self.short_lists):
+            known = self.short_lists[name]
+            if fill_missing:
+                mode = known[self.modes[name]]
+                known = {"": mode} | known | dict.fromkeys(MISSING_TOKENS, mode)
+            entries = ", ".join(f"{text_sql(value)}, {code}" for value, code in known.items())
+            codes[name] = f"coalesce(map({entries})[coalesce({name}, '')], {UNSEEN_CODE})"
+        for name in sorted(set(columns) & set(self.long_lists)):
+            if fill_missing:
+                filled = f"IF({present_sql(name, 'string')}, {name}, {text_sql(self.modes[name])})"
+                rows = rows.withColumn(name, F.expr(filled))
+            rows = self.long_lists[name].attach(rows, row_id)
+            codes[name] = f"coalesce(_{name}_code, {UNSEEN_CODE})"
+        if not fill_missing:
+            codes = {name: f"IF({name} IS NULL, NULL, {code})" for name, code in codes.items()}
+        return rows.selectExpr(*(f"{codes[name]} AS {name}" if name in codes else name for name in columns))

@@ -70,8 +70,8 @@ def reject_reason() -> Column:
 def superseding(stored: KeyedTable, feed: DataFrame, recall: Sequence[str] = (), keep_first: bool = False) -> DataFrame:
     """The deliveries that should take their transaction's place in ``stored``: the latest, or else the first.
 
-    ``previous`` holds the ``recall`` columns of the row that is replaced, and is null for a new transaction. As only the
-    delivery order decides, neither repeating a load nor reordering loads changes the outcome.
+    ``previous`` holds the ``recall`` columns of the row that is replaced, and is null for a new transaction. As only
+    the delivery order decides, neither repeating a load nor reordering loads changes the outcome.
     """
     candidates = first_deliveries(feed) if keep_first else latest_deliveries(feed)
     current = stored.read_matching(feed).select(ID, F.struct(*DELIVERY_ORDER, *recall).alias("previous"))

@@ -1,4 +1,4 @@
-"""Exact running totals, quantiles and cut points for groups of any size.
+"""Exact running totals for groups of any size.
 
 A window over ``partitionBy(group).orderBy(value)`` runs each group in one task. Here the sorted rows are cut into
 *runs* of bounded length instead. Windows run inside the runs, and only one summary row per run is accumulated
@@ -7,8 +7,7 @@ along the group. Only a small input, by its checked size, gets the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from riskloom.sources.sizing import is_small
 
 RUN = "_run"
 RUN_BITS = 17
-HISTOGRAM_BITS = 10
 
 
 def sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -69,28 +67,6 @@ def _windowed_totals(
     return rows.withColumns(added)
 
 
-def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Each distinct ``value`` that is found at one of some 1-based ranks of its group, with the group's ``n_total``.
-
-    ``counts`` has one row per group and value, which occurs ``n`` times. ``ranks`` are SQL in terms of ``n_total``.
-    Only the runs that hold one of the ranks are windowed. The groups must be few, such as the columns of a table: the
-    offsets of those runs, at most one per group and rank, are broadcast.
-    """
-
-    def holds_a_rank(after: str, up_to: str) -> str:
-        return " OR ".join(f"({after} < {rank} AND {rank} <= {up_to})" for rank in ranks)
-
-    if is_small(counts):
-        running = _windowed_totals(counts, by, ["value"], ["n"], None)
-    else:
-        runs = sorted_runs(counts.select(*by, "value", "n"), [*by, "value"])
-        wanted = run_offsets(runs, by, ["n"]).where(holds_a_rank("n_before", "n_before + n_in_run"))
-        so_far = Window.partitionBy(*by, RUN).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        in_wanted = runs.join(F.broadcast(wanted), [*by, RUN])
-        running = in_wanted.withColumn("n_running", F.col("n_before") + F.sum("n").over(so_far))
-    return running.where(holds_a_rank("n_running - n", "n_running")).select(*by, "value", "n_total")
-
-
 def run_offsets(runs: DataFrame, by: Sequence[str], weights: Sequence[str], last: str | None = None) -> DataFrame:
     """Per group and run: each weight in the run, before it and in the whole group, and the value just before it."""
     along = Window.partitionBy(*by).orderBy(RUN)
@@ -105,52 +81,3 @@ def run_offsets(runs: DataFrame, by: Sequence[str], weights: Sequence[str], last
         summaries.append(F.max(last).alias(f"{last}_previous"))
         offsets[f"{last}_previous"] = F.lag(f"{last}_previous").over(along)
     return runs.groupBy(*by, RUN).agg(*summaries).withColumns(offsets)
-
-
-class _Bracket(NamedTuple):
-    """The wanted key is the ``rank``-th smallest among the keys of ``stratum`` from ``low`` to ``high``."""
-
-    stratum: int
-    rank: int
-    low: int
-    high: int
-
-
-def keys_at_ranks(
-    rows: DataFrame, key: Column, ranks: Callable[[int], Sequence[int]], stratum: Column | None = None
-) -> dict[Any, list[int | None]]:
-    """The bigint keys at a few 1-based ranks, found without sorting or shuffling the rows.
-
-    ``stratum`` is an integer with a handful of values, such as the class; without it all rows are stratum 0. ``ranks``
-    maps a stratum's row count to its wanted ranks, where rank 0 gives None. Each pass counts the keys near every rank
-    into about a thousand bins and goes on with the bin that holds the rank, so seven passes suffice for any keys.
-    """
-    keys = rows.select((F.lit(0) if stratum is None else stratum).alias("stratum"), key.alias("key"))
-    extent = F.count("key").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
-    strata = keys.groupBy("stratum").agg(*extent).where("size > 0").collect()
-    brackets = [_Bracket(row.stratum, rank, row.low, row.high) for row in strata for rank in ranks(row.size)]
-
-    while spans := sorted({(b.stratum, b.low, b.high) for b in brackets if b.rank and b.low < b.high}):
-        cases = " ".join(
-            f"WHEN stratum = {value} AND key BETWEEN {low}L AND {high}L THEN named_struct('span', {number}, "
-            f"'bin', shiftright(key, {max(0, (high - low).bit_length() - HISTOGRAM_BITS)}))"
-            for number, (value, low, high) in enumerate(spans)
-        )
-        binned = keys.selectExpr("key", f"CASE {cases} END AS place").where("place IS NOT NULL")
-        histograms = {span: [] for span in spans}
-        for row in sorted(binned.groupBy("place.span", "place.bin").agg(*extent).collect()):
-            histograms[spans[row.span]].append(row)
-        brackets = [_narrowed(b, histograms.get((b.stratum, b.low, b.high), ())) for b in brackets]
-
-    return {row.stratum: [b.low if b.rank else None for b in brackets if b.stratum == row.stratum] for row in strata}
-
-
-def _narrowed(bracket: _Bracket, histogram: Sequence[Any]) -> _Bracket:
-    rank = bracket.rank
-    for found in histogram:
-        if rank <= found.size:
-            return _Bracket(bracket.stratum, rank, found.low, found.high)
-        rank -= found.size
-    if bracket.rank and bracket.low < bracket.high:
-        raise ValueError(f"Rank {bracket.rank} lies beyond the rows, or the rows changed between passes")
-    return bracket

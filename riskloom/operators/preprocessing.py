@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import double_sql, text_sql
-from riskloom.functions.missing import value_or_null_sql
+from riskloom.functions.literals import double_sql
+from riskloom.functions.missing import present_sql
 from riskloom.operators.card_features import as_lone_cards, card_statistics, with_time_features
 from riskloom.operators.categories import UNKNOWN, CategoryEncoder
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.quantiles import medians
-from riskloom.operators.value_counts import COLUMN, aggregate_values, columns_by_kind, value_counts
+from riskloom.operators.quantiles import Ranked, column_values_at, middle_ranks
+from riskloom.operators.value_counts import COLUMN, columns_by_kind
 from riskloom.schema import AMOUNT, CARD, CARD_FEATURES, COLUMN_TYPES, ID, LABEL, STORED_FEATURES, TIME_FEATURES
-from riskloom.session import concurrently
+from riskloom.session import concurrently, materialize
 from riskloom.sources.store import Table
 from riskloom.sources.tables import literal_frame
 
@@ -29,19 +29,25 @@ def available_features(columns: Sequence[str]) -> tuple[str, ...]:
     return (*stored, *TIME_FEATURES, *(CARD_FEATURES if AMOUNT in columns else ()))
 
 
-def feature_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact medians of stored and derived numeric ``columns``.
+def feature_middles(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Ranked], DataFrame | None]:
+    """The middle values of stored and derived numeric ``columns``, and the card statistics if ``rows`` has cards.
 
-    The card features are counted from the card statistics, each card weighing as much as it has rows, which spares
-    joining them to the transactions.
+    The card features are ranked in the card statistics, each card weighing as much as it has rows, which spares joining
+    them to the transactions.
     """
+    timed = with_time_features(rows)
     if not {CARD, AMOUNT} <= set(rows.columns):
-        rows = as_lone_cards(rows) if AMOUNT in rows.columns else rows
-        return medians(value_counts(with_time_features(rows), columns))
-    of_rows = value_counts(with_time_features(rows), [name for name in columns if name not in CARD_FEATURES])
-    weight = F.sum("card_rows").alias("n")
-    of_cards = aggregate_values(card_statistics(rows), CARD_FEATURES, [weight], by=["value"], carry=["card_rows"])
-    return medians(of_rows.unionByName(of_cards))
+        return column_values_at(as_lone_cards(timed) if AMOUNT in rows.columns else timed, columns, middle_ranks), None
+
+    def of_cards() -> tuple[dict[str, Ranked], DataFrame]:
+        cards = materialize(card_statistics(rows))
+        return column_values_at(cards, CARD_FEATURES, middle_ranks, weight="card_rows"), cards
+
+    plain = [name for name in columns if name not in CARD_FEATURES]
+    (card_middles, cards), middles = concurrently(
+        rows.sparkSession, of_cards, lambda: column_values_at(timed, plain, middle_ranks)
+    )
+    return middles | card_middles, cards
 
 
 @dataclass(frozen=True)
@@ -59,35 +65,31 @@ class Preprocessor:
         features = available_features(rows.columns)
         kinds = columns_by_kind(rows, [name for name in features if name in STORED_FEATURES])
         text = kinds.get("text", [])
-        found, categories, cards = concurrently(
-            rows.sparkSession,
-            lambda: feature_medians(rows, [name for name in features if name not in text]).collect(),
-            lambda: CategoryEncoder.fit(rows, text),
-            lambda: Lookup.of(card_statistics(rows), [CARD]) if {CARD, AMOUNT} <= set(features) else None,
+        numeric = [name for name in features if name not in text]
+        (middles, cards), categories = concurrently(
+            rows.sparkSession, lambda: feature_middles(rows, numeric), lambda: CategoryEncoder.fit(rows, text)
         )
-        return cls(features, {row[COLUMN]: row.median_value for row in found}, categories, cards)
+        medians = {name: middle.median() for name, middle in middles.items()}
+        return cls(features, medians, categories, None if cards is None else Lookup(cards, [CARD]))
 
-    def transform(
-        self, rows: DataFrame, keep: Sequence[str] = (LABEL,), features: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The id, the prepared ``features`` (all by default) and those of the ``keep`` columns that ``rows`` has.
+    def transform(self, rows: DataFrame, keep: Sequence[str] = (LABEL,)) -> DataFrame:
+        """The id, the prepared features and those of the ``keep`` columns that ``rows`` has.
 
         A fitted feature whose column ``rows`` lacks counts as missing.
         """
-        features = self.features if features is None else features
         keep = [name for name in keep if name in rows.columns]
         absent = [name for name in self.features if name in STORED_FEATURES and name not in rows.columns]
         rows = with_time_features(rows.selectExpr("*", *(f"{COLUMN_TYPES[name]}(NULL) AS {name}" for name in absent)))
-        if set(features) & set(CARD_FEATURES):
-            rows = self.cards.attach(rows, [ID]) if self.cards else as_lone_cards(rows)
+        rows = self.cards.attach(rows, [ID]) if self.cards else as_lone_cards(rows)
 
         types = dict(rows.dtypes)
-        filled = []
-        for name in features:
-            mode = self.categories.modes.get(name)
-            fill = double_sql(self.medians.get(name)) if mode is None else text_sql(mode)
-            filled.append(f"coalesce({value_or_null_sql(name, types[name])}, {fill}) AS {name}")
-        return self.categories.encode(rows.selectExpr(ID, *filled, *keep), [ID])
+        filled = (
+            name
+            if name in self.categories.modes
+            else f"IF({present_sql(name, types[name])}, double({name}), {double_sql(self.medians.get(name))}) AS {name}"
+            for name in self.features
+        )
+        return self.categories.encode(rows.selectExpr(ID, *filled, *keep), [ID], fill_missing=True)
 
     def save(self, path: str) -> None:
         """Store the fitted state as tables below ``path``; it replaces an earlier one only once it is complete."""

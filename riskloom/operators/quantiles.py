@@ -1,23 +1,112 @@
-"""Exact medians and deciles from value counts."""
+"""Exact medians, deciles and cut points, found without sorting or shuffling the values.
 
+The first pass counts the values into logarithmic bins. Each later pass looks only at the bins that hold a wanted rank
+and divides them a thousand ways, until such a bin holds a single value. Two or three passes are usual and seven always
+suffice. Only histograms reach the driver, and the number of their bins is bounded whatever the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import values_at_ranks
-from riskloom.operators.value_counts import COLUMN
+from riskloom.operators.value_counts import COLUMN, numbered_cells
+from riskloom.sources.tables import literal_frame
+
+BINS_PER_E_FOLD = 128
+BINS_PER_SPAN = 1_024
+
+# The natural logarithm of the smallest positive double is above -746.
+_LOGARITHMIC_BIN = f"IF(value = 0, 0, int(signum(value) * (ln(abs(double(value))) + 746) * {BINS_PER_E_FOLD}))"
+
+Ranks = Callable[[int], Sequence[int]]
+
+
+class Bracket(NamedTuple):
+    """The ``size`` values from ``low`` to ``high``, which follow ``below`` smaller ones."""
+
+    low: float
+    high: float
+    below: int
+    size: int
+
+
+class Ranked(NamedTuple):
+    """A series of ``size`` values, and for each wanted rank the bracket of all values equal to the one there."""
+
+    size: int
+    found: list[Bracket | None]
+
+    def median(self) -> float:
+        """The middle value, or the mean of the two middle ones, if the ranks were ``middle_ranks``."""
+        low, high = (bracket.low for bracket in self.found)
+        return low if low == high else low / 2 + high / 2
+
+
+def middle_ranks(size: int) -> tuple[int, int]:
+    """The ranks of the two middle values, which are the same for an odd ``size``."""
+    return (size + 1) // 2, size // 2 + 1
+
+
+def column_values_at(rows: DataFrame, columns: Sequence[str], ranks: Ranks, weight: str = "1") -> dict[str, Ranked]:
+    """``values_at`` for the non-missing values of numeric columns. Later passes read only the columns still open."""
+    weighted = rows.selectExpr(*columns, f"{weight} AS n")
+
+    def cells(series: Sequence[int]) -> DataFrame:
+        long = numbered_cells(weighted, [columns[number] for number in series], ["n"])
+        return long.selectExpr(f"array({', '.join(map(str, series))})[{COLUMN}] AS series", "value", "n")
+
+    return {columns[number]: ranked for number, ranked in values_at(cells, range(len(columns)), ranks).items()}
+
+
+def values_at(cells: Callable[[Sequence[int]], DataFrame], series: Sequence[int], ranks: Ranks) -> dict[int, Ranked]:
+    """The values at a few 1-based ranks of each of a few numbered ``series``. Empty series are left out.
+
+    ``cells`` gives at least the rows of the series it is asked for: the number as ``series``, a finite double or bigint
+    ``value``, and ``n``, how often that counts. ``ranks`` maps the size of a series to its ranks; rank 0 finds None.
+    """
+    histograms = _histograms(cells(series), "series", _LOGARITHMIC_BIN) if series else {}
+    sizes = {number: int(histogram["size"].sum()) for number, histogram in histograms.items()}
+    brackets = {
+        (number, rank): _locate(histograms[number], rank, 0)
+        for number, size in sizes.items()
+        for rank in ranks(size)
+        if rank
+    }
+    while wide := {target: bracket for target, bracket in brackets.items() if bracket.low < bracket.high}:
+        spans = sorted({(number, bracket.low, bracket.high) for (number, _), bracket in wide.items()})
+        histograms = _span_histograms(cells(sorted({number for number, _ in wide})), spans)
+        for (number, rank), bracket in wide.items():
+            brackets[number, rank] = _locate(histograms[number, bracket.low, bracket.high], rank, bracket.below)
+    return {number: Ranked(size, [brackets.get((number, r)) for r in ranks(size)]) for number, size in sizes.items()}
+
 
-DECILE_BINS = 10
+def _span_histograms(cells: DataFrame, spans: Sequence[tuple[int, float, float]]) -> dict[tuple, np.ndarray]:
+    data_type = dict(cells.dtypes)["value"]
+    schema = f"span int, series int, low {data_type}, high {data_type}"
+    numbered = literal_frame(cells.sparkSession, [(number, *span) for number, span in enumerate(spans)], schema)
+    inside = cells.join(F.broadcast(numbered), "series").where("value BETWEEN low AND high")
+    histograms = _histograms(inside, "span", f"int((value - low) / (high - low) * {BINS_PER_SPAN})")
+    return {spans[number]: histogram for number, histogram in histograms.items()}
 
 
-def medians(counts: DataFrame) -> DataFrame:
-    """``value_count`` and ``median_value`` per column: the middle value, or the mean of the two middle ones."""
-    middle = values_at_ranks(counts, [COLUMN], ["(n_total + 1) DIV 2", "n_total DIV 2 + 1"])
-    median = "IF(min(value) = max(value), min(value), min(value) / 2 + max(value) / 2)"
-    return middle.groupBy(COLUMN).agg(F.expr("max(n_total) AS value_count"), F.expr(f"{median} AS median_value"))
+def _histograms(cells: DataFrame, key: str, bin_sql: str) -> dict[int, np.ndarray]:
+    """Per ``key``, the ``low``, ``high`` and ``size`` of each bin in ascending order."""
+    figures = map(F.expr, ("min(value) AS low", "max(value) AS high", "sum(n) AS size"))
+    table = cells.groupBy(key, F.expr(f"{bin_sql} AS bin")).agg(*figures).drop("bin").toArrow().sort_by("low")
+    bins = np.rec.fromarrays([column.to_numpy() for column in table.columns], names=table.column_names)
+    return {number: bins[bins[key] == number] for number in np.unique(bins[key]).tolist()}
 
 
-def decile_edges(counts: DataFrame) -> DataFrame:
-    """``edges`` per column: the smallest values that have one, two, ... nine tenths of all values at or below them."""
-    ranks = [f"({k} * n_total + {DECILE_BINS - 1}) DIV {DECILE_BINS}" for k in range(1, DECILE_BINS)]
-    edges = values_at_ranks(counts, [COLUMN], ranks)
-    return edges.groupBy(COLUMN).agg(F.sort_array(F.collect_list("value")).alias("edges"))
+def _locate(histogram: np.ndarray, rank: int, below: int) -> Bracket:
+    """The bin that holds a rank, given how many values lie ``below`` the whole histogram."""
+    ends = below + histogram["size"].cumsum()
+    place = np.searchsorted(ends, rank)
+    if place == len(ends):
+        raise ValueError(f"Rank {rank} lies beyond the rows, or the rows changed between passes")
+    low, high, size = (histogram[name][place].item() for name in ("low", "high", "size"))
+    return Bracket(low, high, ends[place].item() - size, size)

@@ -146,7 +146,7 @@ def best_f1(scored: DataFrame, by: Sequence[str], default: float = DEFAULTS.eval
     return summary.select(*by, *(f"best.{name}" for name in figures), F.col("f1_score").alias("f1_at_default"))
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str], threshold: float = DEFAULTS.evaluation.threshold) -> DataFrame:
+def confusion_counts(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """Four rows per group: ``row_count`` for each pair of ``actual_class`` and ``predicted_class``."""
     cells = ", ".join(
         f"named_struct('actual_class', {actual}, 'predicted_class', {predicted}, 'row_count', "

@@ -13,11 +13,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.draws import shuffle_key
+from riskloom.functions.draws import shuffle_key, uniform
 from riskloom.functions.risk import is_labelled
-from riskloom.operators.ordering import keys_at_ranks
+from riskloom.operators.quantiles import Ranks, values_at
 from riskloom.schema import ID, LABEL
 from riskloom.settings import SamplingSettings
+from riskloom.sources.sizing import is_small
 
 
 def random_split(labelled: DataFrame, settings: SamplingSettings) -> Column:
@@ -40,11 +41,12 @@ def random_folds(labelled: DataFrame, settings: SamplingSettings) -> Column:
     return _stratified_parts(labelled, shuffle_key(ID, settings.seed, "folds"), ends)
 
 
-def _stratified_parts(labelled: DataFrame, key: Column, ends: Callable[[int], Sequence[int]]) -> Column:
-    """The number of the part that a row falls in when each class, ordered by ``key``, is cut after the ranks ``ends``."""
+def _stratified_parts(labelled: DataFrame, key: Column, ends: Ranks) -> Column:
+    """The number of the part that a row falls in when each class, in ``key`` order, is cut after the ranks ``ends``."""
+    keys = labelled.select(F.col(LABEL).cast("int").alias("series"), key.alias("value"), F.lit(1).alias("n"))
     part = F.lit(None).cast("int")
-    for label, cuts in keys_at_ranks(labelled, key, ends, F.col(LABEL).cast("int")).items():
-        passed = sum((F.lit(1) if cut is None else (key > cut).cast("int") for cut in cuts), F.lit(0))
+    for label, cuts in values_at(lambda _: keys, [0, 1], ends).items():
+        passed = sum((F.lit(1) if cut is None else (key > cut.high).cast("int") for cut in cuts.found), F.lit(0))
         part = F.when(F.col(LABEL) == label, passed).otherwise(part)
     return part
 
@@ -61,8 +63,10 @@ def before_holdout(rows: DataFrame, settings: SamplingSettings) -> Column:
 
 
 def _up_to_rank(rows: DataFrame, rank: Callable[[int], int]) -> Column:
-    (last,) = keys_at_ranks(rows, F.col(ID), lambda size: [rank(size)]).get(0, [None])
-    return F.lit(False) if last is None else F.col(ID) <= last
+    ids = rows.selectExpr("0 AS series", f"bigint({ID}) AS value", "1 AS n").where("value IS NOT NULL")
+    ranked = values_at(lambda _: ids, [0], lambda size: [rank(size)])
+    last = ranked[0].found[0] if ranked else None
+    return F.lit(False) if last is None else F.col(ID) <= last.high
 
 
 def holdout_name(in_train: Column) -> Column:
@@ -89,5 +93,13 @@ def class_balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def uniform_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """``size`` of the rows with a unique ``key``, or all if there are no more, drawn without replacement."""
-    return rows.orderBy(shuffle_key(key, seed, "sample")).limit(size)
+    """``size`` different rows, or all if there are no more, drawn without replacement. Rows of one ``key`` are copies.
+
+    The sample is the head of a random order. Rows far down that order are dropped in the scan, so that little is
+    shuffled; the cut moves down until enough rows are known to pass it.
+    """
+    draw = uniform(key, seed, "sample")
+    share = 1.0 if is_small(rows) else 2 * size / max(rows.count(), 1)
+    while share < 1 and rows.where(draw < share).select(key).distinct().count() < size:
+        share *= 4
+    return rows.where(draw < share).distinct().orderBy(draw, key).limit(size)

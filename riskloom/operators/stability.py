@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.quantiles import DECILE_BINS, decile_edges
-from riskloom.operators.value_counts import COLUMN, value_counts
-from riskloom.session import materialize
+from riskloom.operators.quantiles import column_values_at
+from riskloom.operators.value_counts import COLUMN
+from riskloom.sources.tables import literal_frame
+
+DECILE_BINS = 10
 
 # An empty bin would make the index infinite, so shares are raised to this.
 MIN_SHARE = 0.0001
 
 
 def reference_bins(reference: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column with values: its decile ``edges`` and its ``reference_bins`` counts."""
-    counts = materialize(value_counts(reference, columns))
-    binned = count_bins(counts, decile_edges(counts), ["edges"])
-    return materialize(binned.withColumnRenamed("bins", "reference_bins"))
+    """One row per numeric column with values: its ``edges`` and its ``reference_bins`` counts.
+
+    The edges are the smallest values that have one, two, ... nine tenths of all values at or below them, each once.
+    """
+
+    def decile_ranks(size: int) -> list[int]:
+        return [(tenths * size + DECILE_BINS - 1) // DECILE_BINS for tenths in range(1, DECILE_BINS)]
+
+    rows = []
+    for name, deciles in column_values_at(reference, columns, decile_ranks).items():
+        edges = sorted(set(deciles.found))
+        ends = [0, *(edge.below + edge.size for edge in edges), *[deciles.size] * (DECILE_BINS - len(edges))]
+        rows.append((name, [edge.low for edge in edges], [end - start for start, end in pairwise(ends)]))
+    schema = f"{COLUMN} string, edges array<double>, reference_bins array<bigint>"
+    return literal_frame(reference.sparkSession, rows, schema)
 
 
 def count_bins(counts: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

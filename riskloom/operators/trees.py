@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import logistic
 from riskloom.functions.vectors import feature_vector
-from riskloom.operators.batches import to_lists, to_matrix
+from riskloom.operators.batches import to_columns
 from riskloom.schema import PROBABILITY
 
 # About 160 MB. A thousand full trees of depth 10, the most a search can propose, have half as many nodes.
@@ -53,53 +54,46 @@ class TreeEnsemble:
         per_tree = np.split(nodes, stored.value_lengths().to_numpy().cumsum())[:-1]
         return cls(tuple(features), trees.sparkSession.sparkContext.broadcast(per_tree))
 
-    @property
-    def rounds(self) -> int:
-        """The number of trees."""
-        return len(self.trees.value)
-
     def inputs(self) -> Column:
         """The prepared features that the model reads, as an array."""
         return feature_vector(self.features)
 
     def margin(self, zeroed: Collection[str] = ()) -> Column:
         """The sum of a row's leaf values, from its prepared features with the ``zeroed`` ones taken as 0."""
-        trees, blank = self.trees, [name in zeroed for name in self.features]
+        trees, blank = self.trees, [slot for slot, name in enumerate(self.features) if name in zeroed]
 
         @F.arrow_udf("double")
         def margin(vectors: pa.Array) -> pa.Array:
-            points = np.where(blank, 0.0, to_matrix(vectors))
-            values = (tree["value"][find_leaves(tree, points)] for tree in trees.value)
-            return pa.array(sum(values, np.zeros(len(points))))
+            columns = to_columns(vectors)
+            columns[blank] = 0
+            return pa.array(sum((leaf_values(tree, columns) for tree in trees.value), np.zeros(len(vectors))))
 
         return margin(self.inputs())
 
-    def margins_by_round(self) -> Column:
-        """An array with the margin after the first tree, the first two trees, and so on."""
-        trees = self.trees
-
-        @F.arrow_udf("array<double>")
-        def margins_by_round(vectors: pa.Array) -> pa.Array:
-            points = to_matrix(vectors)
-            values = [tree["value"][find_leaves(tree, points)] for tree in trees.value]
-            return to_lists(np.reshape(values, (len(values), len(points))).cumsum(axis=0).T)
-
-        return margins_by_round(self.inputs())
-
     def score(self, prepared: DataFrame) -> DataFrame:
         """Add ``margin`` and ``fraud_probability`` to rows of prepared features."""
         return prepared.withColumn("margin", self.margin()).withColumn(PROBABILITY, logistic(F.col("margin")))
 
 
-def find_leaves(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The leaf that each point reaches. A point goes left if it is below the split, so NaN goes right."""
-    position = np.zeros(len(points), np.intp)
-    moving = np.arange(len(points) if tree["feature"][0] != LEAF else 0)
-    at, cells = position[moving], points.ravel()
-    while len(moving):
-        below = cells[moving * points.shape[1] + tree["feature"][at]] < tree["split"][at]
-        position[moving] = at = np.where(below, tree["left"][at], tree["right"][at]).astype(np.intp)
-        inner = tree["feature"][at] != LEAF
-        if not inner.all():
-            moving, at = moving[inner], at[inner]
-    return position
+def margins_by_round(trees: Sequence[np.ndarray], columns: np.ndarray) -> Iterator[np.ndarray]:
+    """The margins of some rows after the first tree, the first two trees, and so on."""
+    return accumulate(leaf_values(tree, columns) for tree in trees)
+
+
+def leaf_values(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches. A row goes left if it is below the split, so NaN goes right.
+
+    Every split is tested on all rows, as whole columns compare much faster than single cells can be picked out.
+    """
+    nodes = tree.tolist()
+    leaves = np.zeros(columns.shape[1], np.min_scalar_type(len(nodes)))
+    pending = [(0, np.ones(columns.shape[1], bool))]
+    while pending:
+        position, arrived = pending.pop()
+        feature, split, left, right, *_ = nodes[position]
+        if feature == LEAF:
+            leaves += arrived * leaves.dtype.type(position)
+        else:
+            goes_left = arrived & (columns[feature] < split)
+            pending += [(left, goes_left), (right, arrived ^ goes_left)]
+    return tree["value"].take(leaves)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import text_array_sql
 from riskloom.functions.missing import present_sql
 from riskloom.sources.sizing import column_groups
 from riskloom.sources.tables import literal_frame
@@ -27,17 +28,17 @@ def aggregate_values(
     The cell is called ``value``, and numbers are doubles. ``by`` may name it and other columns of ``rows``; the
     aggregates may also read the ``carry`` columns. This takes one scan and one shuffle of partial aggregates.
     """
-    cells = _numbered_cells(rows, columns, [name for name in (*by, *carry) if name != "value"])
+    cells = numbered_cells(rows, columns, [name for name in (*by, *carry) if name != "value"])
     return _with_names(cells.groupBy(COLUMN, *by).agg(*aggregates), columns)
 
 
 def melt(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-missing cell of ``columns``, in the shape of ``value_counts`` with ``n`` = 1."""
-    return _with_names(_numbered_cells(rows, columns, carry), columns).withColumn("n", F.lit(1))
+    return _with_names(numbered_cells(rows, columns, carry), columns).withColumn("n", F.lit(1))
 
 
-def _numbered_cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The cells with their column's position in place of its name, which is cheaper to group by."""
+def numbered_cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The non-missing cells with their column's position in place of its name, which is cheaper to group by."""
     data_type = "string" if dict(rows.dtypes)[columns[0]] == "string" else "double"
     groups = []
     for group in column_groups(rows, columns):
@@ -49,8 +50,7 @@ def _numbered_cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str
 
 
 def _with_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = ", ".join(f"'{name}'" for name in columns)
-    return rows.withColumn(COLUMN, F.expr(f"array({names})[{COLUMN}]"))
+    return rows.withColumn(COLUMN, F.expr(f"{text_array_sql(columns)}[{COLUMN}]"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -35,8 +35,10 @@ def compare_windows(
     sides = reference.selectExpr(*by, *columns, "int(NULL) AS day").unionByName(
         current.selectExpr(*by, *columns, f"unix_date({date}) AS day")
     )
+    # Partitioned by range already, the counts are gathered per value and sorted into runs with a single shuffle.
     values = (
         mixed_value_counts(sides, columns, [F.count("*").alias("n")], [*by, "day"])
+        .repartitionByRange(*keys, "number", "text")
         .groupBy(*keys, "number", "text")
         .agg(
             F.expr("sum(IF(day IS NULL, n, 0))").alias("reference_n"),

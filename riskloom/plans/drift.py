@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,24 +156,36 @@ def column_drift_table(spark: SparkSession, data_dir: str, settings: Settings =
     return judged.select(product, COLUMN, "reference_count", "stattest", "drift_score", "drifted")
 
 
-def _window_summaries(reference: DataFrame, dated: DataFrame, date: str, days: int, settings: Settings) -> DataFrame:
-    judged = drift.judge_by_distance(compare_windows(reference, dated, STORED_FEATURES, date, days), settings.drift)
-    return drift.summarise_drift(judged, settings.drift, [date])
+def _window_summaries(reference: DataFrame, dated: DataFrame, day: str, days: int, settings: Settings) -> DataFrame:
+    judged = drift.judge_by_distance(compare_windows(reference, dated, STORED_FEATURES, day, days), settings.drift)
+    return drift.summarise_drift(judged, settings.drift, [day])
 
 
 def daily_window_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    report_date: str | None = None,
 ) -> DataFrame:
-    """Backfill the daily verdict on each day's trailing week of deliveries. A date that is run again is replaced."""
+    """Give the daily verdict on each day's trailing week of deliveries. A date that is run again is replaced.
+
+    All dates are backfilled, unless a ``report_date`` such as ``2025-07-21`` names a single one.
+    """
     days = settings.drift.window_days
     dated = inputs.feed(spark, data_dir).withColumn("report_date", F.col("received_at").cast("date"))
+    wanted = F.col("youngest") == 0
+    if report_date:
+        last = date.fromisoformat(report_date)
+        dated = dated.where(F.col("report_date").between(last - timedelta(days - 1), last))
+        wanted &= F.col("report_date") == last
     sizes = (
         dated.groupBy("report_date")
         .count()
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age"))
         .groupBy(F.date_add("report_date", "age").alias("report_date"))
         .agg(F.sum("count").alias("window_rows"), F.min("age").alias("youngest"))
-        .where("youngest = 0")
+        .where(wanted)
     )
     summaries = _window_summaries(inputs.history(spark, data_dir), dated, "report_date", days, settings)
     reports = materialize(

@@ -11,28 +11,24 @@ from riskloom.functions.risk import is_labelled
 from riskloom.operators.model_selection import until_stop
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.ranking import TEST_METRICS_SCHEMA, holdout_metrics
-from riskloom.operators.score_series import average_precision_by_slot
+from riskloom.operators.replay import average_precision_by_round
 from riskloom.operators.splits import before_holdout
 from riskloom.operators.trees import TreeEnsemble
 from riskloom.plans import inputs
-from riskloom.schema import ID, LABEL
+from riskloom.schema import ID
 from riskloom.session import concurrently, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.sizing import spread
 from riskloom.sources.store import json_report
-from riskloom.sources.tables import empty_frame, literal_frame, read_table, table_path
+from riskloom.sources.tables import empty_frame, read_table, table_path
 from riskloom.sources.transactions import read_transactions, with_ids
 
-_SLOT_SCHEMA = "slot int, version_id bigint, round_no int"
 _CURVE_SCHEMA = "version_id bigint, round_no int, average_precision double, is_best boolean"
 
 
-def _prepared_holdout(rows: DataFrame, settings: Settings) -> DataFrame:
-    """The labelled holdout rows, with features fitted on all of ``rows``."""
-    preprocessor, in_train = concurrently(
-        rows.sparkSession, lambda: Preprocessor.fit(rows), lambda: before_holdout(rows, settings.sampling)
-    )
-    return preprocessor.transform(spread(rows.where(~in_train & is_labelled()), ID))
+def _holdout(rows: DataFrame, settings: Settings) -> DataFrame:
+    """The labelled rows of the trailing holdout."""
+    return spread(rows.where(~before_holdout(rows, settings.sampling) & is_labelled()), ID)
 
 
 def evaluate(
@@ -42,14 +38,15 @@ def evaluate(
 
     ``registry_dir`` holds the tables ``model_versions`` and ``model_trees``.
     """
-    model, holdout = concurrently(
+    rows = with_ids(read_transactions(spark, input_path))
+    (model, preprocessor), holdout = concurrently(
         spark,
-        lambda: inputs.production_model(spark, registry_dir, settings),
-        lambda: _prepared_holdout(with_ids(read_transactions(spark, input_path)), settings),
+        lambda: inputs.model_and_preprocessor(spark, registry_dir, settings, fitted_on=rows),
+        lambda: _holdout(rows, settings),
     )
     if model is None:
         return empty_frame(spark, f"version_no int, {TEST_METRICS_SCHEMA}")
-    metrics = holdout_metrics(model.trees.score(holdout), settings.evaluation.threshold)
+    metrics = holdout_metrics(model.trees.score(preprocessor.transform(holdout)), settings.evaluation.threshold)
     report = metrics.select(F.lit(model.version_no).alias("version_no"), "*")
     return json_report(spark, metrics_path).replace(report).read().drop("confusion_matrix")
 
@@ -68,13 +65,12 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, settings: Settings
     versions = [row.version_id for row in trees.select("version_id").distinct().collect()]
     if not versions:
         return empty_frame(spark, _CURVE_SCHEMA)
-    holdout, *models = concurrently(
+    rows = inputs.history(spark, data_dir)
+    preprocessor, holdout, *models = concurrently(
         spark,
-        lambda: _prepared_holdout(inputs.history(spark, data_dir), settings),
+        lambda: Preprocessor.fit(rows),
+        lambda: _holdout(rows, settings),
         *(partial(TreeEnsemble.load, trees.where(F.col("version_id") == version)) for version in versions),
     )
-    rounds = [(version, n + 1) for version, model in zip(versions, models, strict=True) for n in range(model.rounds)]
-    slots = literal_frame(spark, [(slot, *entry) for slot, entry in enumerate(rounds)], _SLOT_SCHEMA)
-    margins = holdout.select(ID, LABEL, F.concat(*(model.margins_by_round() for model in models)).alias("margins"))
-    curves = average_precision_by_slot(margins, "margins").join(slots, "slot")
+    curves = average_precision_by_round(preprocessor.transform(holdout), dict(zip(versions, models, strict=True)))
     return until_stop(curves, ["version_id"], settings.evaluation.patience_rounds)

@@ -10,6 +10,7 @@ from riskloom.operators.exports import Exports
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.registry import ServedModel, load_production_model
 from riskloom.operators.requests import REQUEST_TEXT_FEATURES, RequestScorer
+from riskloom.operators.runs import load_deployed
 from riskloom.schema import ID
 from riskloom.session import concurrently, materialize
 from riskloom.settings import Settings
@@ -53,30 +54,36 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "score_requests"), "request_id").drop("received_at").distinct()
 
 
-def production_model(spark: SparkSession, data_dir: str, settings: Settings) -> ServedModel | None:
-    """The model that the registry has in Production."""
+def _registered_model(spark: SparkSession, data_dir: str, settings: Settings) -> ServedModel | None:
     trees = read_table(spark, data_dir, "model_trees")
     return load_production_model(model_versions(spark, data_dir), trees, settings.registry.model_name)
 
 
 def model_and_preprocessor(
-    spark: SparkSession, data_dir: str, settings: Settings
+    spark: SparkSession, data_dir: str, settings: Settings, fitted_on: DataFrame | None = None
 ) -> tuple[ServedModel | None, Preprocessor]:
-    """The Production model, and the preprocessing fitted on the history that its trees expect."""
+    """The Production model and the preprocessing that its trees expect, by default that of the history."""
+    if settings.serving.model_dir:
+        return load_deployed(spark, settings.serving.model_dir, settings.registry.model_name)
+    rows = history(spark, data_dir) if fitted_on is None else fitted_on
     model, preprocessor = concurrently(
-        spark, lambda: production_model(spark, data_dir, settings), lambda: Preprocessor.fit(history(spark, data_dir))
+        spark, lambda: _registered_model(spark, data_dir, settings), lambda: Preprocessor.fit(rows)
     )
     return model, preprocessor
 
 
 def request_codes(spark: SparkSession, data_dir: str) -> CategoryEncoder:
-    """The training codes of the text fields of a request."""
+    """The codes that the history gives to the text fields of a request."""
     return CategoryEncoder.fit(history(spark, data_dir), REQUEST_TEXT_FEATURES)
 
 
 def request_scorer(spark: SparkSession, data_dir: str, settings: Settings) -> RequestScorer | None:
     """Everything needed to answer requests, loaded once; None without a Production model."""
-    model, codes = concurrently(
-        spark, lambda: production_model(spark, data_dir, settings), lambda: request_codes(spark, data_dir)
-    )
+    if settings.serving.model_dir:
+        model, preprocessor = model_and_preprocessor(spark, data_dir, settings)
+        codes = preprocessor.categories
+    else:
+        model, codes = concurrently(
+            spark, lambda: _registered_model(spark, data_dir, settings), lambda: request_codes(spark, data_dir)
+        )
     return model and RequestScorer(model, codes, settings.evaluation.threshold)

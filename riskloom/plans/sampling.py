@@ -65,13 +65,13 @@ def holdout_class_balance(
 
 def sample_current_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw a repeatable uniform sample of deliveries for a quick drift check."""
-    deliveries = inputs.feed(spark, data_dir).select("delivery_id", ID, "received_at", CARD).distinct()
+    deliveries = inputs.feed(spark, data_dir).select("delivery_id", ID, "received_at", CARD)
     return splits.uniform_sample(deliveries, "delivery_id", settings.drift.sample_rows, settings.sampling.seed)
 
 
 def _frauds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.history(spark, data_dir)
-    return materialize(labelled_examples(Preprocessor.fit(rows).transform(rows.where(F.col(LABEL) == 1))))
+    return materialize(labelled_examples(Preprocessor.fit(rows).transform(spread(rows.where(F.col(LABEL) == 1), ID))))
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

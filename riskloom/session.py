@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", "").rstrip("/"), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{urlparse(configured).path}/" not in current:
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

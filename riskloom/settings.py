@@ -116,6 +116,17 @@ class RegistrySettings:
     model_name: str = "card_risk"
 
 
+@dataclass(frozen=True)
+class ServingSettings:
+    """Where jobs find the Production model.
+
+    By default it is in the input tables, and its preprocessing is fitted on the history anew. With the output folder of
+    a training job as ``model_dir``, both are loaded from there, and the history is not read for them.
+    """
+
+    model_dir: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """All sections together."""
@@ -128,6 +139,7 @@ class Settings:
     evaluation: EvaluationSettings = EvaluationSettings()
     drift: DriftSettings = DriftSettings()
     registry: RegistrySettings = RegistrySettings()
+    serving: ServingSettings = ServingSettings()
 
     def updated(self, changes: Mapping[str, Any]) -> Settings:
         """A copy with nested changes such as ``{"boosting": {"max_depth": 4}}``. An unknown name is an error."""

@@ -3,6 +3,8 @@
 A table is a folder with one subfolder per write. A write counts once Spark has put its ``_SUCCESS`` marker there, so
 readers see all of it or nothing, and nothing is ever overwritten or deleted. A write may carry a tag, such as the
 number of a micro-batch; repeating a tagged write does nothing. A table has one writer at a time.
+
+Small appends are merged as they pile up, so a reader opens a few dozen folders however long a stream has run.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from riskloom.sources.files import glob
 from riskloom.sources.tables import empty_frame
 
+MERGE_WIDTH = 16
+
 _COMMIT = "commit"
-_FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)-(append|replace)-?([^/]*))(?:/_SUCCESS)?")
+_FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)-(append|replace|from\d+)-?([^/]*))(?:/_SUCCESS)?")
 
 
 class _Commit(NamedTuple):
@@ -27,6 +31,16 @@ class _Commit(NamedTuple):
     mode: str
     tag: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write whose place this one takes."""
+        return int({"append": self.number, "replace": "0"}.get(self.mode, self.mode.removeprefix("from")))
+
+    @property
+    def span(self) -> int:
+        """How many writes it stands for."""
+        return int(self.number) - self.first + 1
+
 
 class Table:
     """Rows that are appended to or replaced as a whole. With a ``schema``, a table never written reads as empty."""
@@ -68,7 +82,12 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Add ``rows``."""
-        return self._write(rows, "append", tag)
+        self._write(rows, "append", tag)
+        # A merged write is merged again only with at least as many others, which keeps the rewriting logarithmic.
+        recent = self._current()[1:][-MERGE_WIDTH:]
+        if len(recent) == MERGE_WIDTH and recent[0].span <= sum(commit.span for commit in recent[1:]):
+            self._write(self._combined(self._scan(recent)), f"from{recent[0].first}", None)
+        return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Add those of ``rows`` whose ``keys`` the table does not hold yet."""
@@ -88,8 +107,14 @@ class Table:
         return self._list("/_SUCCESS")
 
     def _current(self) -> list[_Commit]:
-        commits = self._finished()
-        return commits[max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
+        current = []
+        for commit in self._finished():
+            current = [*(earlier for earlier in current if int(earlier.number) < commit.first), commit]
+        return current
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the scanned rows of several writes amount to."""
+        return rows.drop(_COMMIT)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -132,14 +157,14 @@ class KeyedTable(Table):
             return rows
         changes = self._scan(commits[1:])
         unchanged = rows.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        return self._newest(changes).unionByName(unchanged)
+        return self._combined(changes).unionByName(unchanged)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
         keys = wanted.select(*self.keys).distinct()
-        return self._newest(self._scan(self._current()).join(keys, self.keys, "left_semi"))
+        return self._combined(self._scan(self._current()).join(keys, self.keys, "left_semi"))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
 

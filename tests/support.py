@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.schema import TABLE_SCHEMAS
+from riskloom.plans.features_sql import PREPROCESS_TRANSACTIONS
+from riskloom.schema import ID, LABEL, TABLE_SCHEMAS
+
+
+class Stopped(Exception):
+    """Stands for the loss of a job in mid-run."""
 
 
 def data_dir(scale: str) -> str:
@@ -42,6 +47,12 @@ def read_rows(folder: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def column_values(folder: str, name: str, column: str) -> np.ndarray:
+    """The finite values of a numeric column of an input table."""
+    values = pq.read_table(f"{folder}/{name}.parquet", columns=[column])[column].to_numpy().astype(float)
+    return values[np.isfinite(values)]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -52,6 +63,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def prepared_history(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, feature matrix and labels of the history in id order, as DuckDB prepares them."""
+    rows = run_sql(PREPROCESS_TRANSACTIONS, folder).sort_by(ID)
+    return rows[ID].to_numpy(), np.array(rows["feature_vector"].to_pylist(), float), rows[LABEL].to_numpy()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and, in any order, the same rows; floating-point values may differ by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources.files import glob
+from riskloom.sources.sizing import input_bytes
 from riskloom.sources.tables import empty_frame
 
 MERGE_WIDTH = 16
+MERGED_FILE_BYTES = 32 * 1024 * 1024
 
 _COMMIT = "commit"
 _FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)-(append|replace|from\d+)-?([^/]*))(?:/_SUCCESS)?")
@@ -86,7 +88,8 @@ class Table:
         # A merged write is merged again only with at least as many others, which keeps the rewriting logarithmic.
         recent = self._current()[1:][-MERGE_WIDTH:]
         if len(recent) == MERGE_WIDTH and recent[0].span <= sum(commit.span for commit in recent[1:]):
-            self._write(self._combined(self._scan(recent)), f"from{recent[0].first}", None)
+            merged = self._combined(self._scan(recent))
+            self._write(merged.coalesce(1 + input_bytes(merged) // MERGED_FILE_BYTES), f"from{recent[0].first}", None)
         return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:

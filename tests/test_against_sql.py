@@ -1,5 +1,6 @@
 """Every job that has a DuckDB statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -30,9 +31,17 @@ def _check(spark, name, folder):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir):
+    """The outcome of each selected comparison. Jobs this small mostly wait for planning, so they run side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(_check, spark, name, odd_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_with_odd_rows(spark, odd_dir, name):
-    _check(spark, name, odd_dir)
+def test_sample_with_odd_rows(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize(

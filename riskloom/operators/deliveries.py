@@ -85,6 +85,7 @@ class AmountStatistics:
 
     A ledger remembers what each transaction contributes, so a correction can take its old amount out again. Amounts of
     very different size are summed apart; otherwise taking a huge one out would leave its rounding error in the mean.
+    A key whose transactions have all moved away keeps its row, without ``bands``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep_first: bool = False) -> None:
@@ -92,7 +93,8 @@ class AmountStatistics:
         self.keep_first = keep_first
         key_schema = ", ".join(f"{name} bigint" for name in keys)
         entry = f"received_at timestamp_ntz, delivery_id bigint, {key_schema}, {AMOUNT} double"
-        figures = "transaction_count bigint, mean_amt double, bands array<struct<band bigint, n bigint, total double>>"
+        band = "struct<band bigint, members bigint, n bigint, total double>"
+        figures = f"transaction_count bigint, mean_amt double, bands array<{band}>"
         self.ledger = KeyedTable(spark, f"{path}/ledger", [ID], f"{ID} bigint, {entry}, previous struct<{entry}>")
         self.table = KeyedTable(spark, f"{path}/statistics", keys, f"{key_schema}, {figures}")
 
@@ -126,6 +128,7 @@ class AmountStatistics:
             .selectExpr(
                 *self.keys,
                 f"floor(log2(abs({AMOUNT})) / {BAND_WIDTH}) AS band",
+                "bigint(sign) AS members",
                 f"IF({AMOUNT} IS NULL, 0L, sign) AS n",
                 f"sign * {AMOUNT} AS total",
             )
@@ -134,11 +137,11 @@ class AmountStatistics:
         return (
             changes.unionByName(stored)
             .groupBy(*self.keys, "band")
-            .agg(F.sum("n").alias("n"), F.when(F.sum("n") > 0, F.sum("total")).alias("total"))
+            .agg(*map(F.expr, ("sum(members) AS members", "sum(n) AS n", "IF(sum(n) > 0, sum(total), NULL) AS total")))
             .groupBy(*self.keys)
             .agg(
                 F.sum("n").alias("transaction_count"),
                 F.try_divide(F.sum("total"), F.sum("n")).alias("mean_amt"),
-                F.collect_list(F.when(F.col("n") > 0, F.struct("band", "n", "total"))).alias("bands"),
+                F.collect_list(F.expr("IF(members > 0, struct(band, members, n, total), NULL)")).alias("bands"),
             )
         )

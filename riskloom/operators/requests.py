@@ -20,6 +20,10 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 RECORD_KEY = ("request_id", "item_index")
 WHOLE_REQUEST = -1
+RESPONSE_SCHEMA = (
+    f"request_id bigint, item_index int, {AMOUNT} double, {PROBABILITY} double, {LABEL} boolean, risk_level string, "
+    "model_name string, version_no int, scored_at timestamp_ntz"
+)
 
 
 class RequestField(NamedTuple):

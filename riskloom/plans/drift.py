@@ -109,7 +109,7 @@ def drift_ks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def drift_jensen_shannon(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far the mix of each text feature has moved, by Jensen-Shannon distance."""
     results = (
-        drift.compare_frequencies(_paired(spark, data_dir, TEXT_FEATURES))
+        drift.compare_distributions(_paired(spark, data_dir, TEXT_FEATURES))
         .withColumnsRenamed({"distinct_count": "category_count", "new_values": "new_categories"})
         .select(COLUMN, "category_count", "new_categories", drift.jensen_shannon_score().alias("drift_score"))
         .withColumn("drifted", F.col("drift_score") >= settings.drift.distance_threshold)
@@ -121,7 +121,7 @@ def drift_chi_square(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Test whether the production frequencies of each text feature still fit those of the history."""
     p_value = drift.goodness_of_fit_p_value().alias("p_value")
     results = (
-        drift.compare_frequencies(_paired(spark, data_dir, TEXT_FEATURES))
+        drift.compare_distributions(_paired(spark, data_dir, TEXT_FEATURES))
         .select(COLUMN, "unseen_rows", "chi_square", "degrees_of_freedom", p_value)
         .withColumn("drifted", F.col("p_value") < settings.drift.p_value_threshold)
     )

@@ -71,6 +71,7 @@ def refresh_card_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     return (
         statistics.table.read()
         .join(before, CARD, "left")
+        .where("previous_count IS NOT NULL OR size(bands) > 0")
         .selectExpr(
             CARD,
             "coalesce(previous_count, 0) AS previous_count",

@@ -20,9 +20,6 @@ from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.sizing import spread
 from riskloom.sources.store import Table, json_report
 
-# The share of its search radius within which the approximate neighbour search looks into other cells.
-APPROXIMATE_REACH = 0.4
-
 
 def _split(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     labelled = inputs.history(spark, data_dir).where(is_labelled()).select(ID, LABEL)
@@ -81,7 +78,8 @@ def minority_neighbours(spark: SparkSession, data_dir: str, settings: Settings =
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find near frauds for each fraud at a fraction of the exact search's cost; nearly all are the nearest."""
-    return nearest_neighbours(_frauds(spark, data_dir), settings.sampling.neighbours, APPROXIMATE_REACH)
+    sampling = settings.sampling
+    return nearest_neighbours(_frauds(spark, data_dir), sampling.neighbours, sampling.approximate_reach)
 
 
 def smote_oversample(

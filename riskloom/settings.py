@@ -25,7 +25,10 @@ class PreprocessingSettings:
 
 @dataclass(frozen=True)
 class SamplingSettings:
-    """Splits, folds and oversampling. A ``fraud_ratio`` of 0 turns oversampling off."""
+    """Splits, folds and oversampling. A ``fraud_ratio`` of 0 turns oversampling off.
+
+    Training and the approximate search look for neighbours within ``approximate_reach`` of the exact search's radius.
+    """
 
     seed: int = 42
     test_size: float = 0.2
@@ -33,6 +36,7 @@ class SamplingSettings:
     folds: int = 5
     fraud_ratio: float = 0.1
     neighbours: int = 5
+    approximate_reach: float = 0.4
     blend_categories: bool = True
 
 
@@ -70,7 +74,7 @@ class SearchSettings:
 
     enabled: bool = False
     trials: int = 50
-    reduction: int = 3
+    reduction: int = 5
     stopping_tolerance: float = 0.01
     n_estimators: Range = Range(100, 1000, step=100)
     max_depth: Range = Range(3, 10, step=1)

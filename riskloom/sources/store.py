@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.sources.files import glob
-from riskloom.sources.sizing import input_bytes
+from riskloom.sources.sizing import input_bytes, is_small
 from riskloom.sources.tables import empty_frame
 
 MERGE_WIDTH = 16
@@ -58,7 +59,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if schema else None
         self.file_format = file_format
         self.partition_by = partition_by
 
@@ -131,6 +132,8 @@ class Table:
         if tag is not None and not re.fullmatch(r"[\w.-]+", tag, re.ASCII):
             raise ValueError(f"A tag consists of letters, digits, dots, dashes and underscores, unlike {tag!r}")
         self.schema = self.schema or rows.schema
+        if mismatched := set(rows.columns) ^ set(self.schema.names):
+            raise ValueError(f"The rows and {self.path} differ in the columns {', '.join(sorted(mismatched))}")
         if tag is None or tag not in self.tags():
             # Folders of unfinished writes keep their numbers, so a new attempt never lands on their remains.
             number = max((int(commit.number) for commit in self._list("")), default=0) + 1
@@ -164,14 +167,44 @@ class KeyedTable(Table):
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return self._combined(self._scan(self._current()).join(keys, self.keys, "left_semi"))
+        return self._combined(matching(self._scan(self._current()), wanted, self.keys))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
 
 
+class VersionedTable(Table):
+    """One row per key: the one with the highest ``version`` columns, whenever it was written.
+
+    Appending is an upsert that needs no look at the stored rows, so its cost does not grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str], schema: str):
+        super().__init__(spark, path, schema)
+        self.keys, self.version = list(keys), list(version)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> Table:
+        """Add ``rows``, which may hold several versions of a key."""
+        return self.append(self._combined(rows), tag)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        commits = self._current()
+        return self._combined(self._scan(commits)) if len(commits) > 1 else self._scan(commits).drop(_COMMIT)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
+
+
+def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in ``wanted``. Row groups outside the range of the first key are skipped."""
+    if not is_small(stored):
+        stored = stored.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
+    return stored.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def json_report(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> Table:
     """A table of JSON documents, one per row."""
     return Table(spark, path, file_format="json", partition_by=partition_by)

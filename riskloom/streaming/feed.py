@@ -11,20 +11,14 @@ from riskloom.functions.clock import DAY, period_number, seconds_since_origin
 from riskloom.functions.missing import finite
 from riskloom.functions.vectors import packed_transaction
 from riskloom.operators import quality, stability
-from riskloom.operators.deliveries import (
-    DELIVERY_ORDER,
-    AmountStatistics,
-    first_deliveries,
-    superseding,
-    with_nulls_for_missing,
-)
+from riskloom.operators.deliveries import DELIVERY_ORDER, AmountStatistics, first_deliveries, with_nulls_for_missing
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.value_counts import COLUMN, melt
 from riskloom.plans import inputs
 from riskloom.schema import AMOUNT, CARD, ID, TABLE_SCHEMAS, TIME, TRANSACTION_COLUMNS
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
-from riskloom.sources.store import KeyedTable, Table
+from riskloom.sources.store import KeyedTable, Table, VersionedTable, matching
 from riskloom.streaming.runner import CATCH_UP, EVENT_DATE, Pace, first_arrivals, plus_stored, read_stream, run_stream
 
 _FEED = "live_transactions"
@@ -38,13 +32,13 @@ def stream_upsert_transactions(
 ) -> DataFrame:
     """Keep a table with the latest delivery of each transaction; deliveries without an id go to a quarantine."""
     out = f"{output_folder(spark, output_dir, 'stream_upsert_transactions')}/current_transactions"
-    table = KeyedTable(spark, f"{out}/transactions", [ID], TABLE_SCHEMAS[_FEED])
+    table = VersionedTable(spark, f"{out}/transactions", [ID], DELIVERY_ORDER, TABLE_SCHEMAS[_FEED])
     quarantine = Table(spark, f"{out}/quarantine")
 
     def upsert(batch: DataFrame, tag: str) -> None:
         concurrently(
             spark,
-            lambda: table.upsert(with_nulls_for_missing(superseding(table, batch).drop("previous")), tag),
+            lambda: table.upsert(with_nulls_for_missing(batch.where(F.col(ID).isNotNull())), tag),
             lambda: first_arrivals(batch.where(F.col(ID).isNull()), quarantine, "delivery_id", "received_at", tag),
         )
 
@@ -133,7 +127,7 @@ def stream_running_card_features(
 
     def new_features(batch: DataFrame) -> DataFrame:
         # Narrowed to the batch first, the stored ids are filtered where they are read instead of being shuffled.
-        known = history.select(ID).union(features.read().select(ID)).join(batch.select(ID).distinct(), ID, "left_semi")
+        known = matching(history.select(ID).union(features.read().select(ID)), batch, [ID])
         new = materialize(first_deliveries(batch).join(known, ID, "left_anti"))
         # A card's stored totals have no place in the delivery order, so they sort ahead of its deliveries.
         steps = new.dropna(subset=CARD).withColumns(amount)

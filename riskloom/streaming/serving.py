@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import hour_start
 from riskloom.functions.risk import RISK_LEVELS, is_usable, risk_level
 from riskloom.operators.predictions import MATCH_SCHEMA, match_deliveries
-from riskloom.operators.requests import invalid_records, parse_records, valid_records
+from riskloom.operators.requests import RECORD_KEY, RESPONSE_SCHEMA, invalid_records, parse_records, valid_records
 from riskloom.plans import inputs
 from riskloom.schema import ID, LABEL, PROBABILITY
 from riskloom.session import concurrently, materialize, output_folder
@@ -17,10 +17,6 @@ from riskloom.sources.sizing import spread
 from riskloom.sources.store import KeyedTable, Table
 from riskloom.streaming.runner import CATCH_UP, Pace, around, first_arrivals, plus_stored, read_stream, run_stream
 
-_RESPONSE_SCHEMA = (
-    f"request_id bigint, item_index int, version_no int, {PROBABILITY} double, {LABEL} boolean, risk_level string"
-)
-
 
 def stream_score_requests(
     spark: SparkSession,
@@ -35,7 +31,7 @@ def stream_score_requests(
     """
     out = f"{output_folder(spark, output_dir, 'stream_score_requests')}/scored_requests"
     seen, quarantine = Table(spark, f"{out}/requests"), Table(spark, f"{out}/quarantine")
-    responses = Table(spark, f"{out}/responses", _RESPONSE_SCHEMA)
+    responses = Table(spark, f"{out}/responses", RESPONSE_SCHEMA)
     scorer = inputs.request_scorer(spark, data_dir, settings)
 
     def answer(batch: DataFrame, tag: str) -> None:
@@ -49,7 +45,7 @@ def stream_score_requests(
 
     if scorer:
         run_stream(read_stream(spark, data_dir, "score_requests", pace), f"{out}/checkpoint", pace, answer)
-    return responses.read()
+    return responses.read().select(*RECORD_KEY, "version_no", PROBABILITY, LABEL, "risk_level")
 
 
 def stream_prediction_monitor(

@@ -57,6 +57,7 @@ def test_sample_with_odd_rows(checks, name):
         "point_in_time_card_features",
         "prediction_drift",
         "prepare_live_features",
+        "refresh_card_stats",
         "roc_curve",
         "stream_running_card_features",
     ],

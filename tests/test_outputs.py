@@ -104,6 +104,7 @@ def test_running_again_appends_nothing(spark, odd_dir, tmp_path, job, table, row
 def test_scoring_again_adds_no_second_score(spark, odd_dir, tmp_path):
     first = scoring.backfill_scores(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(scoring.backfill_scores(spark, odd_dir, str(tmp_path)), first)
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == first.num_rows
 
 
 @pytest.mark.parametrize(
@@ -117,7 +118,9 @@ def test_scoring_again_adds_no_second_score(spark, odd_dir, tmp_path):
 def test_loads_may_overlap_and_come_in_any_order(spark, odd_dir, tmp_path, job, sql):
     history = read_rows(odd_dir, "card_transactions")
     feed = sorted(read_rows(odd_dir, "live_transactions"), key=lambda row: row["delivery_id"])
-    for number, load in enumerate([feed[1::2], feed[::2] + feed[1::4]]):
+    # Card 5 has nothing but a delivery that a later one corrects.
+    corrected = [row for row in feed if row["card1"] == 5]
+    for number, load in enumerate([corrected, feed[1::2], feed[::2] + feed[1::4]]):
         folder = write_tables(tmp_path / f"load-{number}", card_transactions=history, live_transactions=load)
         result = job(spark, folder, f"{tmp_path}/out")
     assert_same_rows(result, run_sql(sql, odd_dir))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskloom.sources import store
-from riskloom.sources.store import KeyedTable, Table
+from riskloom.sources.store import KeyedTable, Table, VersionedTable
 
 
 def _rows(spark, keys, value):
@@ -25,6 +25,15 @@ def test_replace_append_and_repeat(spark, tmp_path):
     assert sorted(Table(spark, str(tmp_path)).read().collect()) == [(0, 1), (1, 2), (2, 4)]
     with pytest.raises(ValueError, match="tag"):
         table.append(_rows(spark, range(1), 5), "../elsewhere")
+    with pytest.raises(ValueError, match="differ in the columns value"):
+        table.append(spark.range(1))
+
+
+def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], ["value"], "id bigint, value int")
+    table.upsert(_rows(spark, range(2), 5).union(_rows(spark, range(2), 4)))
+    table.upsert(_rows(spark, range(3), "IF(id = 0, 5, 1)"))
+    assert sorted(table.read().collect()) == [(0, 5), (1, 5), (2, 1)]
 
 
 def test_a_stopped_write_changes_nothing(spark, tmp_path):

@@ -1,8 +1,8 @@
 """Exact medians, deciles and cut points, found without sorting or shuffling the values.
 
-The first pass counts the values into logarithmic bins. Each later pass looks only at the bins that hold a wanted rank
-and divides them a thousand ways, until such a bin holds a single value. Two or three passes are usual and seven always
-suffice. Only histograms reach the driver, and the number of their bins is bounded whatever the number of rows.
+The first pass counts the values into bins that widen with their size. Each later pass looks only at the bins that hold
+a wanted rank and divides them a thousand ways, until such a bin holds a single value. Two or three passes are usual and
+seven always suffice. Only histograms are collected, and their size is bounded whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.value_counts import COLUMN, numbered_cells
 from riskloom.sources.tables import literal_frame
 
-BINS_PER_E_FOLD = 128
 BINS_PER_SPAN = 1_024
 
-# The natural logarithm of the smallest positive double is above -746.
-_LOGARITHMIC_BIN = f"IF(value = 0, 0, int(signum(value) * (ln(abs(double(value))) + 746) * {BINS_PER_E_FOLD}))"
+# The 256th root bends like a logarithm at a fraction of its cost. A bin is about 1% wide, and a million of them cover
+# all doubles.
+_FIRST_BIN = f"int(signum(value) * {'sqrt(' * 8}abs(double(value)){')' * 8} * 32768)"
 
 Ranks = Callable[[int], Sequence[int]]
 
@@ -69,7 +69,7 @@ def values_at(cells: Callable[[Sequence[int]], DataFrame], series: Sequence[int]
     ``cells`` gives at least the rows of the series it is asked for: the number as ``series``, a finite double or bigint
     ``value``, and ``n``, how often that counts. ``ranks`` maps the size of a series to its ranks; rank 0 finds None.
     """
-    histograms = _histograms(cells(series), "series", _LOGARITHMIC_BIN) if series else {}
+    histograms = _histograms(cells(series), "series", _FIRST_BIN) if series else {}
     sizes = {number: int(histogram["size"].sum()) for number, histogram in histograms.items()}
     brackets = {
         (number, rank): _locate(histograms[number], rank, 0)

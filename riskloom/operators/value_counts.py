@@ -40,13 +40,14 @@ def melt(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) ->
 def numbered_cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The non-missing cells with their column's position in place of its name, which is cheaper to group by."""
     data_type = "string" if dict(rows.dtypes)[columns[0]] == "string" else "double"
-    groups = []
-    for group in column_groups(rows, columns):
+    groups, arrays = column_groups(rows, columns), []
+    for first, group in enumerate(groups):
         cells = ", ".join(f"{data_type}(`{name}`)" for name in group)
-        groups.append(rows.selectExpr(*carry, f"{columns.index(group[0])} AS _first", f"array({cells}) AS _cells"))
+        arrays.append(rows.selectExpr(*carry, f"{first} AS _first", f"array({cells}) AS _cells"))
     # The arrays are never empty. The outer form only keeps Spark from building each twice to check that.
-    long = reduce(DataFrame.union, groups).selectExpr(*carry, "_first", "posexplode_outer(_cells) AS (_place, value)")
-    return long.where(present_sql("value", data_type)).selectExpr(*carry, f"_first + _place AS {COLUMN}", "value")
+    long = reduce(DataFrame.union, arrays).selectExpr(*carry, "_first", "posexplode_outer(_cells) AS (_place, value)")
+    position = f"_first + _place * {len(groups)} AS {COLUMN}"
+    return long.where(present_sql("value", data_type)).selectExpr(*carry, position, "value")
 
 
 def _with_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Looking at folders on whatever file system the session is configured for."""
+"""Looking at files and folders on whatever file system the session is configured for."""
 
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,14 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def row_group_count(spark: SparkSession, file_uri: str) -> int:
+    """The number of row groups of a Parquet file, from its footer."""
+    file_system, path = _resolve(spark, unquote(file_uri))
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, file_system.getConf())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,24 +1,25 @@
-"""Choices that depend on how much data a query reads. They look at file sizes only, so they start no Spark job."""
+"""Choices that depend on how much data a query reads. They look at the files only, so they start no Spark job."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import folder_bytes
+from riskloom.sources.files import folder_bytes, row_group_count
 
 # Whatever a query derives from this little input, one task can sort.
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
-# Parquet cannot be split below a row group, which is commonly about this large.
+# Spark splits Parquet neither below a row group, which is commonly at most this large, nor below a least size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 # The least input for which another task pays off: when it does costly work on each row, and when it only counts cells.
 MIN_TASK_BYTES = 128 * 1024
 MIN_SCAN_BYTES = 768 * 1024
+MIN_GROUP_COLUMNS = 3
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -36,26 +37,25 @@ def is_small(rows: DataFrame) -> bool:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a table with fewer row groups than the cluster has cores out by ``key``, ahead of costly per-row work.
 
-    A table large enough to keep every core busy is returned as it is, so this never shuffles much data.
+    A table that keeps half of the cores busy is returned as it is, so this never shuffles much data.
     """
     size = input_bytes(scan)
     tasks = min(_cores(scan), size // MIN_TASK_BYTES)
-    return scan.repartition(tasks, key) if tasks >= 2 * _row_groups(scan, size) else scan
+    return scan.repartition(tasks, key) if tasks > 2 and tasks > 2 * _scan_tasks(scan, size) else scan
 
 
 def column_groups(scan: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
-    """``columns`` in consecutive groups to scan side by side, where too few row groups would leave cores idle.
+    """``columns`` dealt in turn into groups to scan side by side, where too few row groups would leave cores idle.
 
     Parquet stores each column apart, so the groups together read no more than one scan does, and nothing is shuffled.
     """
-    groups = 1
-    if not scan.isStreaming:
-        size = input_bytes(scan)
-        groups = min(math.ceil(_cores(scan) / _row_groups(scan, size)), size // MIN_SCAN_BYTES)
-    if groups <= 1 or {path.rpartition(".")[2] for path in scan.inputFiles()} != {"parquet"}:
+    size = 0 if scan.isStreaming else input_bytes(scan)
+    groups = min(size // MIN_SCAN_BYTES, len(columns) // MIN_GROUP_COLUMNS)
+    if groups > 1:
+        groups = min(groups, round(_cores(scan) / _scan_tasks(scan, size)))
+    if groups <= 1 or not _are_parquet(scan.inputFiles()):
         return [columns]
-    width = max(4, math.ceil(len(columns) / groups))
-    return [columns[start : start + width] for start in range(0, len(columns), width)]
+    return [columns[first::groups] for first in range(groups)]
 
 
 def _stored_bytes(spark: SparkSession, table: Any) -> int:
@@ -69,7 +69,16 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _row_groups(scan: DataFrame, size: int) -> int:
-    """Roughly how many tasks can share a scan. The files of a large table are not listed."""
-    by_size = 1 + size // ROW_GROUP_BYTES
-    return _cores(scan) if by_size >= _cores(scan) else max(by_size, len(scan.inputFiles()))
+def _scan_tasks(scan: DataFrame, size: int) -> int:
+    """About how many cores a scan keeps busy. Only the footers of a few small files are ever opened to find out."""
+    cores = _cores(scan)
+    if size >= cores * ROW_GROUP_BYTES or len(files := scan.inputFiles()) >= cores:
+        return cores
+    if not _are_parquet(files):
+        return max(len(files), 1 + size // ROW_GROUP_BYTES)
+    row_groups = sum(row_group_count(scan.sparkSession, path) for path in files)
+    return max(1, min(row_groups, len(files) + size // MIN_SPLIT_BYTES))
+
+
+def _are_parquet(files: Sequence[str]) -> bool:
+    return bool(files) and all(path.endswith(".parquet") for path in files)

@@ -16,7 +16,7 @@ FROM (SELECT DISTINCT ON (delivery_id) * FROM {FEED}) GROUP BY received_date
 
 _TIMELY = f"""(
     FROM {FEED} WHERE card1 IS NOT NULL AND transaction_amt IS NOT NULL
-        AND received_at <= TIMESTAMP '2025-01-07' + to_seconds(transaction_dt)
+        AND date_diff('microsecond', TIMESTAMP '2025-01-07', received_at) <= 1000000 * transaction_dt::HUGEINT
 )"""
 
 STREAM_CARD_STATS = f"""

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import expect_wide_rows
+from riskloom.sources.files import glob
 from riskloom.sources.store import KeyedTable, Table
+from riskloom.sources.tables import table_path
 
 EVENT_DATE = "event_date"
 
@@ -35,6 +37,8 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table as they arrive, oldest first, with the table's declared schema."""
     expect_wide_rows(spark)
+    if not glob(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # A file source insists on a folder unless its path is a pattern; as one, a table of a single file works too.
     return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
 

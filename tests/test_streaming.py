@@ -108,6 +108,11 @@ def test_card_statistics_and_their_late_counts(spark, odd_dir, tmp_path, in_piec
     assert late and dict(counts.collect()) == Counter(late.values())
 
 
+def test_a_mistyped_folder_is_not_taken_for_a_quiet_feed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        feed.stream_card_stats(spark, str(tmp_path))
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, stop_before_write):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()

@@ -16,7 +16,7 @@ from riskloom.operators.lookup import Lookup
 from riskloom.operators.quantiles import Ranked, column_values_at, middle_ranks
 from riskloom.operators.value_counts import COLUMN, columns_by_kind
 from riskloom.schema import AMOUNT, CARD, CARD_FEATURES, COLUMN_TYPES, ID, LABEL, STORED_FEATURES, TIME_FEATURES
-from riskloom.session import concurrently, materialize
+from riskloom.session import concurrently
 from riskloom.sources.store import Table
 from riskloom.sources.tables import literal_frame
 
@@ -29,7 +29,7 @@ def available_features(columns: Sequence[str]) -> tuple[str, ...]:
     return (*stored, *TIME_FEATURES, *(CARD_FEATURES if AMOUNT in columns else ()))
 
 
-def feature_middles(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Ranked], DataFrame | None]:
+def feature_middles(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Ranked], Lookup | None]:
     """The middle values of stored and derived numeric ``columns``, and the card statistics if ``rows`` has cards.
 
     The card features are ranked in the card statistics, each card weighing as much as it has rows, which spares joining
@@ -39,9 +39,9 @@ def feature_middles(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str,
     if not {CARD, AMOUNT} <= set(rows.columns):
         return column_values_at(as_lone_cards(timed) if AMOUNT in rows.columns else timed, columns, middle_ranks), None
 
-    def of_cards() -> tuple[dict[str, Ranked], DataFrame]:
-        cards = materialize(card_statistics(rows))
-        return column_values_at(cards, CARD_FEATURES, middle_ranks, weight="card_rows"), cards
+    def of_cards() -> tuple[dict[str, Ranked], Lookup]:
+        cards = Lookup.of(card_statistics(rows), [CARD])
+        return column_values_at(cards.table, CARD_FEATURES, middle_ranks, weight="card_rows"), cards
 
     plain = [name for name in columns if name not in CARD_FEATURES]
     (card_middles, cards), middles = concurrently(
@@ -69,8 +69,7 @@ class Preprocessor:
         (middles, cards), categories = concurrently(
             rows.sparkSession, lambda: feature_middles(rows, numeric), lambda: CategoryEncoder.fit(rows, text)
         )
-        medians = {name: middle.median() for name, middle in middles.items()}
-        return cls(features, medians, categories, None if cards is None else Lookup(cards, [CARD]))
+        return cls(features, {name: middle.median() for name, middle in middles.items()}, categories, cards)
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = (LABEL,)) -> DataFrame:
         """The id, the prepared features and those of the ``keep`` columns that ``rows`` has.

@@ -13,6 +13,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _path(spark, target)):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     file_system, path = _resolve(spark, folder)
@@ -27,6 +34,10 @@ def row_group_count(spark: SparkSession, file_uri: str) -> int:
         return reader.getRowGroups().size()
 
 
+def _path(spark: SparkSession, location: str) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,9 +1,10 @@
 """Scoring toxicity with a fuzzy lexicon and the context of each hit.
 
-A *hit* is a word within a few edits of a lexicon term. It is abuse with probability ``reliability * context``. The
-reliability belongs to the term and the number of edits, so a term whose near misses are ordinary words learns to
-ignore them. The context score comes from a window of words around the hit: quotation marks, reporting verbs and
-negation lower it, and addressing the reader raises it. A text is toxic if any of its hits is abuse.
+A *hit* is a word within a few edits of a lexicon term, and its evidence is the product of three things. Its *surprise*
+is high if clean text of this length hardly ever holds such a word, so a term whose near misses are ordinary words
+learns to ignore them. Its *context* score comes from the words around it: quotation marks, reporting verbs and negation
+lower it, and addressing the reader raises it. A weight discounts misspellings. The evidence of all hits adds up to the
+log odds that the text is toxic.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.llm.batches import in_lots, map_rows, values
 from riskloom.llm.fitting import labelled_sample, minimize, sigmoid
@@ -27,9 +30,8 @@ from riskloom.llm.fuzzy_lexicon import MAX_EDITS, Folding, LexiconAutomaton, Ter
 CHARACTERS_AT_ONCE = 512 * 1024
 WINDOW_WORDS = 6
 NEGATION_WORDS = 3
-STEM_LETTERS = range(4, 9)
-MIN_PRECISION = 0.8
-FALSE_TERMS_ALLOWED = 10
+STEM_LETTERS = range(3, 9)
+MIN_PRECISION = 0.5
 
 # Text between a pair of quotation marks on one line, and lines quoted in the manner of e-mail.
 QUOTATION = re.compile(
@@ -50,22 +52,29 @@ ADDRESSING = frozenset("you your yourself u ur dich dein deine bist toi vous tú
 PLAIN_CONTEXT = 3.0
 CUE_PRIORS = {"quoted": -6.0, "reported": -2.5, "negated": -2.5, "addressed": 1.0}
 
-# Log odds before training: of a hit's reliability by its edits, and of a toxic text without hits.
-RELIABILITY_PRIORS = (1.5, 0.0, -0.5)
-BASE_PRIOR = -4.0
-PRIOR_VARIANCE = 4.0
+# Before training: the weight of a hit by its edits, and the log odds of a text without hits.
+EDIT_PRIORS = (1.0, 0.8, 0.7)
+BIAS_PRIOR = -4.0
 
-_HITS = "array<struct<term: int, edits: int, cues: int, word: string, offset: int>>"
+# How often a word that no clean example holds is taken to occur, and among at least how many words.
+UNSEEN_HITS = 0.1
+MIN_CLEAN_WORDS = 100_000
+
+# Words cluster by topic and language, so a text may be this much likelier to hold one than the average text.
+BURSTINESS = 10
+
+_HIT_FIELDS = "term int, edits int, cues int, text_words int, word string, offset int"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon, each term's reliability by edits, the log odds of the cues, and the score of a text without hits."""
+    """A lexicon and its weights. ``chance_rates`` are the hits per word to expect in clean text, by term and edits."""
 
     terms: tuple[Term, ...]
-    reliability: np.ndarray
+    chance_rates: np.ndarray
+    edit_weights: np.ndarray
     cue_weights: np.ndarray
-    base_rate: float
+    bias: float
 
 
 def fit_toxicity(
@@ -79,36 +88,39 @@ def fit_toxicity(
 
     At most ``sample_per_class`` whole documents of each class are used. The lexicon holds ``known_terms``, single words
     or stems with a final ``*``, and up to ``max_terms`` that the labels single out. Without labels, the known terms
-    keep their prior weights.
+    are scored by the prior weights.
     """
     sample = labelled_sample(docs, labels, sample_per_class)
     folding = Folding()
     known = [Term(word, term.endswith("*")) for term in known_terms for word in folding.words(term)]
     terms = tuple(dict.fromkeys([*known, *_mine_terms(sample, max_terms)]))
-    kinds = F.transform(_hits(F.col("text"), terms), lambda hit: F.array(hit.term, hit.edits, hit.cues))
-    patterns = sample.select(F.sort_array(kinds).alias("kinds"), "label", "weight").groupBy("kinds", "label", "weight")
-    return _fit_weights(terms, sorted(patterns.count().collect()))
+    scanned = sample.select("label", "weight", _scan(F.col("text"), terms).alias("scan"))
+    kinds = F.transform("scan.hits", lambda hit: F.array(hit.term, hit.edits, hit.cues))
+    return _fit_weights(terms, sorted(scanned.select("label", "weight", "scan.words", kinds).collect()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and the ``toxic_hits`` behind it to every row. Nothing is shuffled.
 
-    A hit names the ``word`` as written, its character ``offset``, the ``term`` and ``edits`` it matched with, and its
-    probability of being ``abuse``. Of hits that agree in term, edits and cues, the first counts. The score depends on
-    the whole text and nothing else; null and empty texts get the model's base rate.
+    A hit names the ``word`` as written, its character ``offset``, the ``term`` and ``edits`` it matched with, its
+    ``context`` score from 0 to 1, and its ``evidence``. A word that recurs with the same cues counts once. The score
+    depends on the whole text and nothing else; null and empty texts have no hits.
     """
     names = _constant([term.text + "*" * term.is_stem for term in model.terms], "string")
-    reliability = _constant(model.reliability.ravel().tolist(), "double")
-    context = _constant(sigmoid(PLAIN_CONTEXT + _cue_flags() @ model.cue_weights).tolist(), "double")
+    contexts = sigmoid(PLAIN_CONTEXT + _cue_flags() @ model.cue_weights)
+    rates, weights, contexts = (
+        _constant(numbers.ravel().tolist(), "double") for numbers in (model.chance_rates, model.edit_weights, contexts)
+    )
 
     def described(hit: Column) -> Column:
-        abuse = reliability[hit.term * (MAX_EDITS + 1) + hit.edits] * context[hit.cues]
-        fields = {"word": hit.word, "offset": hit.offset, "term": names[hit.term], "edits": hit.edits, "abuse": abuse}
+        surprise = F.log1p(1 / (rates[hit.term * (MAX_EDITS + 1) + hit.edits] * hit.text_words))
+        fields = {"word": hit.word, "offset": hit.offset, "term": names[hit.term], "edits": hit.edits}
+        fields |= {"context": contexts[hit.cues], "evidence": surprise * contexts[hit.cues] * weights[hit.edits]}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    harmless = F.aggregate("toxic_hits", F.lit(1 - model.base_rate), lambda so_far, hit: so_far * (1 - hit.abuse))
-    hits = F.transform(_hits(utf8("text"), model.terms), described)
-    return docs.withColumn("toxic_hits", hits).withColumn("toxicity", 1 - harmless)
+    log_odds = F.aggregate("toxic_hits", F.lit(model.bias), lambda so_far, hit: so_far + hit.evidence)
+    hits = F.transform(_scan(utf8("text"), model.terms).hits, described)
+    return docs.withColumn("toxic_hits", hits).withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
 
 
 def _constant(items: Sequence[str | float], element_type: str) -> Column:
@@ -121,26 +133,27 @@ def _cue_flags() -> np.ndarray:
     return np.arange(2 ** len(CUE_PRIORS))[:, None] >> np.arange(len(CUE_PRIORS)) & 1
 
 
-def _hits(text: Column, terms: Sequence[Term]) -> Column:
-    fields = {"term": pa.int32(), "edits": pa.int32(), "cues": pa.int32(), "word": pa.string(), "offset": pa.int32()}
+def _scan(text: Column, terms: Sequence[Term]) -> Column:
+    """A text's number of ``words`` and its ``hits``."""
+    result = StructType().add("words", "integer").add("hits", ArrayType(StructType.fromDDL(_HIT_FIELDS)))
+    arrow_type = to_arrow_type(result)
 
-    @F.arrow_udf(_HITS)
+    @F.arrow_udf(result)
     def lexicon_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding, automaton = Folding(), LexiconAutomaton(terms)
         for texts in batches:
             lots = in_lots((each.decode(errors="replace") for each in values(texts)), len, CHARACTERS_AT_ONCE)
-            found = [hits for lot in lots for hits in _find_hits(lot, folding, automaton)]
-            yield pa.array(found, pa.list_(pa.struct(fields)))
+            yield pa.array([scan for lot in lots for scan in _find_hits(lot, folding, automaton)], arrow_type)
 
     return lexicon_hits(text)
 
 
-def _find_hits(texts: list[str], folding: Folding, automaton: LexiconAutomaton) -> list[list[tuple]]:
-    """For each text, its first hit of each kind."""
+def _find_hits(texts: list[str], folding: Folding, automaton: LexiconAutomaton) -> list[tuple[int, list[tuple]]]:
     codes = folding.codes("\n".join(texts))
     starts, ends = word_bounds(codes)
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     first_words = np.searchsorted(starts, text_starts).tolist()
+    sizes = np.diff(first_words).tolist()
     found: list[dict[tuple, tuple]] = [{} for _ in texts]
     quotations: dict[int, list[int]] = {}
     for word, term, edits in automaton.match(codes, starts, ends).tolist():
@@ -156,9 +169,9 @@ def _find_hits(texts: list[str], folding: Folding, automaton: LexiconAutomaton)
             not NEGATING.isdisjoint(before[-NEGATION_WORDS:]),
             not ADDRESSING.isdisjoint(before + after),
         )
-        kind = term, edits, sum(flag << bit for bit, flag in enumerate(flags))
-        found[row].setdefault(kind, (*kind, texts[row][start:end], start))
-    return [list(hits.values()) for hits in found]
+        cues, folded = sum(flag << bit for bit, flag in enumerate(flags)), spell(codes[starts[word] : ends[word]])
+        found[row].setdefault((folded, cues), (term, edits, cues, sizes[row], texts[row][start:end], start))
+    return [(size, list(hits.values())) for size, hits in zip(sizes, found)]
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -222,7 +235,7 @@ def _mine_terms(sample: DataFrame, max_terms: int) -> list[Term]:
     strongest = (
         entries.withColumn("evidence", evidence)
         .where(F.col("toxic") / all_toxic > F.col("clean") / all_clean)
-        .where(F.col("evidence") >= float(np.log(size / FALSE_TERMS_ALLOWED)))
+        .where(F.col("evidence") >= float(np.log(size)))
         .orderBy(F.desc("evidence"), F.desc(F.length("text")), "text", "is_stem")
     )
     terms: list[Term] = []
@@ -233,26 +246,29 @@ def _mine_terms(sample: DataFrame, max_terms: int) -> list[Term]:
     return terms
 
 
-def _fit_weights(terms: tuple[Term, ...], patterns: Sequence[tuple]) -> ToxicityModel:
-    """The most probable weights, given the priors and how often each pattern of hits was toxic or clean."""
-    labels = np.array([label for _, label, _, _ in patterns], bool)
-    weights = np.array([weight * count for _, _, weight, count in patterns], float)
-    hits = [(row, *kind) for row, (kinds, *_) in enumerate(patterns) for kind in kinds]
+def _fit_weights(terms: tuple[Term, ...], examples: Sequence[tuple]) -> ToxicityModel:
+    """The most probable weights, given the priors and each example's label, weight, word count and hits."""
+    labels, weights, words = np.array([example[:3] for example in examples], float).reshape(-1, 3).T
+    hits = [(row, *hit) for row, example in enumerate(examples) for hit in example[3]]
     rows, term, edits, cues = np.array(hits, int).reshape(-1, 4).T
-    flags = _cue_flags()[cues]
-    priors = np.tile(RELIABILITY_PRIORS, (len(terms), 1)), np.array(list(CUE_PRIORS.values())), np.array([BASE_PRIOR])
-    term_odds, cue_odds, base_odds = odds = [prior.copy() for prior in priors]
+    flags, is_clean = _cue_flags()[cues], labels[rows] == 0
+    by_chance = np.full((len(terms), MAX_EDITS + 1), UNSEEN_HITS)
+    np.add.at(by_chance, (term, edits), is_clean)
+    per_word = BURSTINESS / max(words[labels == 0].sum(), MIN_CLEAN_WORDS)
+
+    # A clean example is judged without its own hits, as a new text would be.
+    _, kind, counts = np.unique([rows, term, edits], axis=1, return_inverse=True, return_counts=True)
+    surprise = np.log1p(1 / ((by_chance[term, edits] - is_clean * counts[kind]) * per_word * words[rows]))
+    priors = np.log(EDIT_PRIORS), np.array(list(CUE_PRIORS.values())), np.array([BIAS_PRIOR])
+    log_weights, cue_weights, bias = fitted = [prior.copy() for prior in priors]
 
     def gradients() -> list[np.ndarray]:
-        reliability, context = sigmoid(term_odds[term, edits]), sigmoid(PLAIN_CONTEXT + flags @ cue_odds)
-        abuse, base = np.minimum(reliability * context, 1 - 1e-9), sigmoid(base_odds)
-        log_harmless = np.log1p(-base) + np.bincount(rows, np.log1p(-abuse), len(patterns))
-        by_pattern = weights * np.where(labels, np.exp(log_harmless) / np.expm1(log_harmless), 1)
-        by_hit = by_pattern[rows] * abuse / (1 - abuse)
-        by_term = np.zeros_like(term_odds)
-        np.add.at(by_term, (term, edits), by_hit * (1 - reliability))
-        of_data = by_term, (by_hit * (1 - context)) @ flags, by_pattern.sum() * base
-        return [slope + (value - prior) / PRIOR_VARIANCE for slope, value, prior in zip(of_data, odds, priors)]
-
-    minimize(odds, gradients, steps=400, rate=0.2)
-    return ToxicityModel(terms, sigmoid(term_odds), cue_odds, float(sigmoid(base_odds)[0]))
+        context = sigmoid(PLAIN_CONTEXT + flags @ cue_weights)
+        evidence = surprise * context * np.exp(log_weights)[edits]
+        errors = weights * (sigmoid(bias + np.bincount(rows, evidence, len(labels))) - labels)
+        by_hit = errors[rows] * evidence
+        of_data = np.bincount(edits, by_hit, MAX_EDITS + 1), (by_hit * (1 - context)) @ flags, errors.sum()
+        return [slope + value - prior for slope, value, prior in zip(of_data, fitted, priors)]
+
+    minimize(fitted, gradients, steps=300, rate=0.1)
+    return ToxicityModel(terms, by_chance * per_word, np.exp(log_weights), cue_weights, float(bias[0]))

@@ -2,7 +2,8 @@
 
 Learned filters slide over every byte of a document. Their responses are max-pooled within overlapping chunks, and a
 logistic layer weighs each filter's strongest and its average chunk. The first notices a single bad passage, the second
-what the whole text has or lacks, such as variety.
+what the whole text has or lacks, such as variety. Filters are too short to see that text repeats itself, so bytes that
+only continue such a repetition reach them as a symbol of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ from riskloom.llm.frames import utf8
 # A chunk is two cells, so chunks overlap by half and each byte is filtered only once.
 CELL_BYTES = 64
 CELLS_AT_ONCE = 64
-OUTSIDE_TEXT = 256
-DOCUMENTS_PER_STEP = 32
-LEARNING_RATE = 0.02
+
+# The two symbols beside the byte values. A byte is repeated if the 16 up to it also stood at most this far back.
+OUTSIDE_TEXT, REPEATED = 256, 257
+REPEAT_DISTANCE = 32
+
+DOCUMENTS_PER_STEP = 16
+LEARNING_RATE = 0.03
 WEIGHT_DECAY = 1e-4
 
 
@@ -67,7 +73,8 @@ class QualityModel:
         lead, count = len(self.filters) - 1, max(2, -(-len(text) // CELL_BYTES))
         symbols = np.full(lead + count * CELL_BYTES, OUTSIDE_TEXT, np.uint16)
         symbols[lead : lead + len(text)] = np.frombuffer(text, np.uint8)
-        return np.lib.stride_tricks.sliding_window_view(symbols, lead + CELL_BYTES)[::CELL_BYTES].T
+        symbols[lead + _repeated_places(text)] = REPEATED
+        return sliding_window_view(symbols, lead + CELL_BYTES)[::CELL_BYTES].T
 
     def _responses(self, cells: np.ndarray) -> np.ndarray:
         """The convolution. Bytes are one-hot, so it is a sum of table rows."""
@@ -88,7 +95,7 @@ def fit_quality(
     sample_bytes: int = 32 * 1024 * 1024,
     filters: int = 32,
     filter_bytes: int = 4,
-    steps: int = 400,
+    steps: int = 200,
     seed: int = 42,
 ) -> QualityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``label``; 1 is good) covers.
@@ -100,11 +107,12 @@ def fit_quality(
     texts, totals = _examples(labelled_sample(docs, labels, sample_per_class), sample_bytes)
     random = np.random.default_rng(seed)
     arrays = [
-        random.normal(0, 0.25, (filter_bytes, OUTSIDE_TEXT + 1, filters)).astype(np.float32),
+        random.normal(0, 0.25, (filter_bytes, REPEATED + 1, filters)).astype(np.float32),
         np.zeros((2, filters), np.float32),
         np.zeros(1, np.float32),
     ]
     model = QualityModel(*arrays)
+    model.filters[:, OUTSIDE_TEXT] = 0
 
     def gradients() -> list[np.ndarray]:
         sums = [np.zeros_like(array) for array in arrays]
@@ -145,6 +153,16 @@ def _examples(sample: DataFrame, sample_bytes: int) -> tuple[list[list[bytes]],
     return [[bytes(row.text) for row in rows if row.label == label] for label in (0, 1)], totals
 
 
+def _repeated_places(text: bytes) -> np.ndarray:
+    if len(text) <= 16:
+        return np.empty(0, np.intp)
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = np.zeros(REPEAT_DISTANCE + len(text) - 15, np.uint32)
+    hashes[REPEAT_DISTANCE:] = (eights[:-8] * np.uint64(0xC2B2AE3D27D4EB4F) + eights[8:]) >> np.uint64(32)
+    shifted = sliding_window_view(hashes, len(text) - 15)
+    return 15 + np.flatnonzero((shifted[:-1] == shifted[-1]).any(axis=0))
+
+
 def _chunks(peaks: np.ndarray) -> np.ndarray:
     """Each filter's rectified maximum over every two neighbouring cells."""
     return np.maximum(np.maximum(peaks[:-1], peaks[1:]), 0)

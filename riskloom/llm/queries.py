@@ -32,11 +32,11 @@ END_ID = 1
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words repeat 50-word passages of earlier documents, where, and a digest of the rest."""
+    """Per document: how many words repeat 50-word passages of earlier documents, and a digest of the rest."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
-    return remove_repeats(docs, REPEAT_WORDS).select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    digest, repeats = F.sha2(kept_words, 256).alias("kept_sha256"), F.size("removed_spans").alias("n_repeats")
+    return remove_repeats(docs, REPEAT_WORDS).select("doc_id", "n_words", "n_removed", digest, repeats)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def approx_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its slot in a mixture in which no source gives more documents than the average source has."""
+    """Per document: its slot in a mixture that weighs sources by size, but none above the average source."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs, balanced_weights(docs)).drop("text")
 

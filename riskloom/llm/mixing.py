@@ -89,7 +89,7 @@ def mix_sources(
 
 
 def balanced_weights(docs: DataFrame, max_ratio: float = 1.0, max_named: int = 256) -> dict[str | None, int]:
-    """Weights by which each source gives all its documents, but at most ``max_ratio`` times the average source's.
+    """Weights in proportion to each source's documents, but to at most ``max_ratio`` times the average source's.
 
     This evens out the large sources without letting a small one end the mixture early. The ``max_named`` largest
     sources get a weight of their own, and the others, null included, share the key None.

@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, of which none gives more documents than the average source has; null is a source too."""
+    """Interleave the sources, weighed by size but none above the average, until one runs out; null is a source too."""
     scheduled = mix_sources(_wrapped(docs, "doc_id", "text", "source"), balanced_weights(docs))
     return _unwrapped(scheduled.where("in_mix").orderBy("slot", "block_offset"))
 

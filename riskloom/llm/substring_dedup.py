@@ -57,12 +57,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, anchor_words: int =
     kept = [name for name in docs.columns if name.lower() not in _ADDED]
     aliases = {name: f"other_{place}" for place, name in enumerate(kept) if name.lower() not in ("doc_id", "text")}
     rows = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
+        "doc_id" if ("doc_id", "bigint") in docs.dtypes else F.col("doc_id").cast("bigint").alias("doc_id"),
         F.crc32(utf8("text")).alias("variant"),
         F.col("text").cast("string").cast("binary").alias("text"),
         *(named(name).alias(alias) for name, alias in aliases.items()),
     )
-    # All three joins take ``texts`` with the same columns, so that Spark shuffles the corpus once and reuses that.
+    # All three joins take ``texts`` with the same columns, so that Spark shuffles the corpus once and reuses that. Even
+    # a needless cast of the id would set the plan below the union apart from the other two.
     texts = rows.where(F.col("doc_id").isNotNull())
     seeds = stored(_seeds(texts, winnow))
     spans = _repeated_spans(_extend(texts, seeds, winnow))

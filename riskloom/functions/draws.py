@@ -4,8 +4,6 @@ A draw is a hash of the row's key, so unlike ``rand`` it depends on neither row
 ``purpose`` keeps the draws of different steps independent of each other.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +21,3 @@ def uniform(key: str, seed: int, purpose: str) -> Column:
 def uniform_index(key: str, seed: int, purpose: str, size: int) -> Column:
     """Uniform among 0 to ``size`` - 1."""
     return F.pmod(shuffle_key(key, seed, purpose), F.lit(size))
-
-
-def normal(key: str, seed: int, purpose: str) -> Column:
-    """Standard normal, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(1 - uniform(key, seed, f"{purpose} radius")))
-    return radius * F.cos(2 * math.pi * uniform(key, seed, f"{purpose} angle"))

@@ -113,11 +113,14 @@ class AmountStatistics:
 
     def _apply(self, entries: DataFrame, tag: str) -> None:
         """Write the ledger first. The statistics then catch up with it, also with a load that a stop left half done."""
+        self._catch_up()
         self.ledger.upsert(entries, tag)
-        applied = set(self.table.tags())
-        for pending in self.ledger.tags():
-            if pending not in applied:
-                self.table.upsert(self._updated(self.ledger.read_tagged(pending)), pending)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        latest = self.ledger.tags()[-1:]
+        if latest != self.table.tags()[-1:]:
+            self.table.upsert(self._updated(self.ledger.read_tagged(*latest)), *latest)
 
     def _updated(self, entries: DataFrame) -> DataFrame:
         added = entries.select(*self.keys, AMOUNT, F.lit(1).alias("sign"))

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR, seconds_between, seconds_since_origin
 from riskloom.functions.risk import is_labelled, is_usable
 from riskloom.operators.deliveries import first_per_key
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.ranking import ranking_metrics
 from riskloom.schema import ID, LABEL, PROBABILITY
 
+DELIVERIES_PER_SALT = 1_000
+
 MATCH_SCHEMA = (
     f"delivery_id bigint, {ID} bigint, prediction_id bigint, version_id bigint, {PROBABILITY} double, "
     "wait_seconds double"
@@ -62,20 +65,19 @@ def match_deliveries(deliveries: DataFrame, predictions: DataFrame) -> DataFrame
     """Left-join deliveries with their transaction's predictions from the hour after their arrival, both ends included.
 
     The clock hour is part of the join key, so a transaction that is delivered and scored over and over is spread over
-    tasks, and rows that lie far apart in time never meet.
+    tasks, and rows that lie far apart in time never meet. Many deliveries within one hour are salted as well.
     """
-    arrival_hour = F.floor(seconds_since_origin("received_at") / HOUR)
-    scoring_hour = F.floor(seconds_since_origin("scored_at") / HOUR)
-    offers = predictions.select(
-        F.col(ID).alias("scored_id"),
-        F.explode(F.array(scoring_hour - 1, scoring_hour)).alias("hour"),
-        "prediction_id",
-        "version_id",
-        "scored_at",
-        PROBABILITY,
-    )
+    keys, scoring_hour = [ID, "hour"], F.floor(seconds_since_origin("scored_at") / HOUR)
+    asks = deliveries.withColumn("hour", F.floor(seconds_since_origin("received_at") / HOUR))
+    hours = F.explode(F.array(scoring_hour - 1, scoring_hour)).alias("hour")
+    offers = predictions.select(ID, hours, "prediction_id", "version_id", "scored_at", PROBABILITY)
+    needs = asks.groupBy(*keys).agg(F.ceil(F.count("*") / DELIVERIES_PER_SALT).alias("salts"))
+    crowded, salts = Lookup.of(needs.where("salts > 1"), keys), F.coalesce("salts", F.lit(1))
+    asks = crowded.attach(asks, ["delivery_id"]).withColumn("salt", F.pmod(F.xxhash64("delivery_id"), salts))
+    offers = crowded.attach(offers, ["prediction_id"]).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    offers = offers.withColumnsRenamed({name: f"offered_{name}" for name in (*keys, "salt")})
     wait = seconds_between(F.col("received_at"), F.col("scored_at"))
-    in_time = (F.col(ID) == F.col("scored_id")) & (arrival_hour == F.col("hour")) & wait.between(0, HOUR)
-    return deliveries.join(offers, in_time, "left").select(
+    in_time = [*(F.col(name) == F.col(f"offered_{name}") for name in (*keys, "salt")), wait.between(0, HOUR)]
+    return asks.join(offers, in_time, "left").select(
         "delivery_id", ID, "prediction_id", "version_id", PROBABILITY, wait.cast("double").alias("wait_seconds")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from riskloom.session import concurrently
 from riskloom.sources.store import Table
 from riskloom.sources.tables import literal_frame
 
+MAX_CATEGORY_LIST_BYTES = 256 * 1024 * 1024
+
 _FILL_SCHEMA = "feature_slot int, feature_name string, median_value double, mode_value string"
 
 
@@ -92,42 +95,47 @@ class Preprocessor:
 
     def save(self, path: str) -> None:
         """Store the fitted state as tables below ``path``; it replaces an earlier one only once it is complete."""
-        spark = self.categories.counts.sparkSession
-        fills = Table(spark, f"{path}/fill_values")
-        codes, cards = Table(spark, f"{path}/dictionary"), Table(spark, f"{path}/cards")
-        tag = f"fit-{len({*codes.tags(), *cards.tags()})}"
+        spark, fit = self.categories.counts.sparkSession, f"fit.{uuid.uuid4().hex}"
         concurrently(
             spark,
-            lambda: codes.replace(self.categories.dictionary(), tag),
-            lambda: self.cards and cards.replace(self.cards.table, tag),
+            lambda: Table(spark, f"{path}/{fit}/dictionary").replace(self.categories.dictionary()),
+            lambda: self.cards and Table(spark, f"{path}/{fit}/cards").replace(self.cards.table),
         )
         modes = self.categories.modes
         values = [(slot, name, self.medians.get(name), modes.get(name)) for slot, name in enumerate(self.features)]
-        fills.replace(literal_frame(spark, values, _FILL_SCHEMA).coalesce(1), tag)
+        # The tag of this last write names the folder of the other two.
+        Table(spark, f"{path}/fill_values").replace(literal_frame(spark, values, _FILL_SCHEMA).coalesce(1), fit)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a complete state lies below ``path``."""
+        return Table(spark, f"{path}/fill_values").exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
         """Read the state last saved below ``path``."""
-        fills, cards = Table(spark, f"{path}/fill_values", _FILL_SCHEMA), Table(spark, f"{path}/cards")
-        if not fills.exists():
+        if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No preprocessing state has been saved to {path}")
-        tag = fills.tags()[-1]
-        values = sorted(fills.read_tagged(tag).collect())
-        dictionary = Table(spark, f"{path}/dictionary").read_tagged(tag)
-        counts = dictionary.selectExpr(COLUMN, "category_value AS value", "value_count AS n")
+        fills = Table(spark, f"{path}/fill_values", _FILL_SCHEMA)
+        values = sorted(fills.read().collect())
+        dictionary, cards = (Table(spark, f"{path}/{fills.tags()[-1]}/{name}") for name in ("dictionary", "cards"))
+        counts = dictionary.read().selectExpr(COLUMN, "category_value AS value", "value_count AS n")
         return cls(
             tuple(row.feature_name for row in values),
             {row.feature_name: row.median_value for row in values if row.median_value is not None},
             CategoryEncoder.from_counts(counts, [row.feature_name for row in values if row.mode_value is not None]),
-            Lookup(cards.read_tagged(tag), [CARD]) if tag in cards.tags() else None,
+            Lookup(cards.read(), [CARD]) if cards.exists() else None,
         )
 
 
 def describe_features(rows: DataFrame, category_counts: DataFrame) -> DataFrame:
     """One row per feature that ``rows`` yields: slot, kind and category list, with the size and fraud rate of the data.
 
-    A category list is a single value by definition. For columns with very many values, use the dictionary table.
+    A category list is a single value by definition, so lists above ``MAX_CATEGORY_LIST_BYTES`` in all are an error.
     """
+    size = category_counts.agg(F.sum(16 + F.octet_length("value"))).first()[0] or 0
+    if size > MAX_CATEGORY_LIST_BYTES:
+        raise ValueError(f"Category lists of {size} bytes do not fit into one document; use category_dictionary")
     types = dict(rows.dtypes)
     label = LABEL if LABEL in types else "double(NULL)"
     total_rows, fraud_rate = rows.selectExpr("count(*)", f"avg({label})").first()

@@ -18,19 +18,12 @@ from riskloom.operators.deliveries import (
 from riskloom.plans import inputs
 from riskloom.schema import CARD, ID, TABLE_SCHEMAS
 from riskloom.session import concurrently, output_folder
-from riskloom.sources.csv_files import write_csv
 from riskloom.sources.sizing import spread
 from riskloom.sources.store import KeyedTable, Table
-from riskloom.sources.synthetic import generate_transactions
 
 _HISTORY = "history"
 
 
-def write_sample_csv(spark: SparkSession, output_path: str, rows: int = 15_000, seed: int = 42) -> None:
-    """Write made-up transactions to a new folder of CSV files, to try the other jobs on."""
-    write_csv(generate_transactions(spark, rows, seed), output_path)
-
-
 def export_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the model features that each CSV export has, whether all exports share them, and which hold text."""
     return inputs.exports(spark, data_dir).feature_columns()
@@ -66,7 +59,7 @@ def refresh_card_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_folder(spark, output_dir, "refresh_card_stats")
     statistics = AmountStatistics(spark, f"{out}/card_statistics", [CARD])
     statistics.start_from(inputs.history(spark, data_dir), _HISTORY)
-    statistics.merge(inputs.feed(spark, data_dir), f"load-{uuid.uuid4().hex}")
+    statistics.merge(inputs.feed(spark, data_dir), f"load.{uuid.uuid4().hex}")
     before = statistics.table.read_tagged(_HISTORY).selectExpr(CARD, "transaction_count AS previous_count")
     return (
         statistics.table.read()

@@ -1,4 +1,4 @@
-"""Looking at files and folders on whatever file system the session is configured for."""
+"""Files and folders on whatever file system the session is configured for."""
 
 from contextlib import closing
 from typing import Any
@@ -14,12 +14,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another name on the same file system."""
+    """Give a file or folder another place on the same file system."""
     file_system, path = _resolve(spark, source)
+    file_system.mkdirs(_path(spark, target).getParent())
     if not file_system.rename(path, _path(spark, target)):
         raise OSError(f"Cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. This is only for one that the caller has itself written during this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     file_system, path = _resolve(spark, folder)

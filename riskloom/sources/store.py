@@ -1,31 +1,38 @@
 """Output tables that stay readable, and can be written again, whenever a job stops.
 
 A table is a folder with one subfolder per write. A write counts once Spark has put its ``_SUCCESS`` marker there, so
-readers see all of it or nothing, and nothing is ever overwritten or deleted. A write may carry a tag, such as the
-number of a micro-batch; repeating a tagged write does nothing. A table has one writer at a time.
+readers see all of it or nothing. A write may carry a tag, such as the number of a micro-batch; repeating a tagged write
+does nothing. A table has one writer at a time.
 
-Small appends are merged as they pile up, so a reader opens a few dozen folders however long a stream has run.
+Small appends are merged as they pile up, and writes that a later one stands in for are retired, so a reader lists and
+opens a few dozen folders however long a stream has run. A writer deletes only what it has written itself. Writes of
+earlier runs are kept, in the subfolder ``_retired``, which Spark's readers pass over.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from riskloom.sources.files import glob
-from riskloom.sources.sizing import input_bytes, is_small
+from riskloom.operators.lookup import Lookup
+from riskloom.sources.files import glob, remove, rename
+from riskloom.sources.sizing import input_bytes
 from riskloom.sources.tables import empty_frame
 
-MERGE_WIDTH = 16
+MERGE_WIDTH = 8
 MERGED_FILE_BYTES = 32 * 1024 * 1024
+KEY_RANGES = 64
 
 _COMMIT = "commit"
-_FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)-(append|replace|from\d+)-?([^/]*))(?:/_SUCCESS)?")
+_NUMBERED_TAG = re.compile(r"(.+)-(\d+)")
+_FOLDER = re.compile(rf"(.*/{_COMMIT}=(\d+)-(append|replace|from\d+(?:to\d+)?)-?([^/]*))(?:/_SUCCESS)?")
 
 
 class _Commit(NamedTuple):
@@ -35,18 +42,20 @@ class _Commit(NamedTuple):
     tag: str
 
     @property
-    def first(self) -> int:
-        """The number of the earliest write whose place this one takes."""
-        return int({"append": self.number, "replace": "0"}.get(self.mode, self.mode.removeprefix("from")))
-
-    @property
-    def span(self) -> int:
-        """How many writes it stands for."""
-        return int(self.number) - self.first + 1
+    def covers(self) -> range:
+        """The numbers of the writes that this one stands for."""
+        number = int(self.number)
+        if self.mode in ("append", "replace"):
+            return range(number if self.mode == "append" else 0, number + 1)
+        first, _, last = self.mode.removeprefix("from").partition("to")
+        return range(int(first), int(last or number) + 1)
 
 
 class Table:
-    """Rows that are appended to or replaced as a whole. With a ``schema``, a table never written reads as empty."""
+    """Rows that are appended to or replaced as a whole. With a ``schema``, a table never written reads as empty.
+
+    Files are sorted by ``cluster_by``, so that a filter on those columns skips most of them by their statistics.
+    """
 
     def __init__(
         self,
@@ -56,19 +65,22 @@ class Table:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if schema else None
         self.file_format = file_format
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished())
 
     def tags(self) -> list[str]:
-        """The tags of all finished writes, oldest first."""
+        """The tags of the finished writes that are not retired, oldest first."""
         return [commit.tag for commit in self._finished() if commit.tag]
 
     def read(self) -> DataFrame:
@@ -76,7 +88,7 @@ class Table:
         return self._scan(self._current()).drop(_COMMIT)
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The rows of one tagged write."""
+        """The rows of one tagged write. The first and the latest write are never merged away."""
         return self._scan([commit for commit in self._finished() if commit.tag == tag]).drop(_COMMIT)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Table:
@@ -87,10 +99,12 @@ class Table:
         """Add ``rows``."""
         self._write(rows, "append", tag)
         # A merged write is merged again only with at least as many others, which keeps the rewriting logarithmic.
-        recent = self._current()[1:][-MERGE_WIDTH:]
-        if len(recent) == MERGE_WIDTH and recent[0].span <= sum(commit.span for commit in recent[1:]):
+        recent = self._current()[1:-1][-MERGE_WIDTH:]
+        if len(recent) == MERGE_WIDTH and len(recent[0].covers) <= sum(len(commit.covers) for commit in recent[1:]):
             merged = self._combined(self._scan(recent))
-            self._write(merged.coalesce(1 + input_bytes(merged) // MERGED_FILE_BYTES), f"from{recent[0].first}", None)
+            files = 1 + input_bytes(merged) // MERGED_FILE_BYTES
+            merged = merged.repartitionByRange(files, *self.cluster_by) if self.cluster_by else merged.coalesce(files)
+            self._write(merged, f"from{recent[0].covers[0]}to{recent[-1].covers[-1]}", None)
         return self
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Table:
@@ -100,7 +114,7 @@ class Table:
         return self.append(rows)
 
     def compact(self) -> Table:
-        """Fold all writes into one, after which readers no longer open the earlier ones."""
+        """Fold all writes into one."""
         return self.replace(self.read())
 
     def _list(self, suffix: str) -> list[_Commit]:
@@ -113,8 +127,8 @@ class Table:
     def _current(self) -> list[_Commit]:
         current = []
         for commit in self._finished():
-            current = [*(earlier for earlier in current if int(earlier.number) < commit.first), commit]
-        return current
+            current = [*(earlier for earlier in current if earlier.covers[-1] not in commit.covers), commit]
+        return sorted(current, key=lambda commit: commit.covers[-1])
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         """What the scanned rows of several writes amount to."""
@@ -134,21 +148,40 @@ class Table:
         self.schema = self.schema or rows.schema
         if mismatched := set(rows.columns) ^ set(self.schema.names):
             raise ValueError(f"The rows and {self.path} differ in the columns {', '.join(sorted(mismatched))}")
-        if tag is None or tag not in self.tags():
+        if tag is None or not self._has_written(tag):
             # Folders of unfinished writes keep their numbers, so a new attempt never lands on their remains.
             number = max((int(commit.number) for commit in self._list("")), default=0) + 1
             name = "-".join(filter(None, (f"{number:010d}", mode, tag)))
             options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+            rows = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
             writer = rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
             writer.save(f"{self.path}/{_COMMIT}={name}")
+            self._own_writes.add(f"{_COMMIT}={name}")
+            if mode != "append":
+                self._retire()
         return self
 
+    def _has_written(self, tag: str) -> bool:
+        """Tags such as ``batch-7`` rise, so a later one also vouches for those that have been merged away."""
+        tags, wanted = self.tags(), _NUMBERED_TAG.fullmatch(tag)
+        series = (found for found in map(_NUMBERED_TAG.fullmatch, tags) if wanted and found and found[1] == wanted[1])
+        return tag in tags or any(int(found[2]) > int(wanted[2]) for found in series)
+
+    def _retire(self) -> None:
+        for commit in set(self._finished()) - set(self._current()):
+            name = commit.path.rpartition("/")[2]
+            if name in self._own_writes:
+                remove(self.spark, commit.path)
+                self._own_writes.remove(name)
+            else:
+                rename(self.spark, commit.path, f"{self.path}/_retired/{name}")
+
 
 class KeyedTable(Table):
     """A table in which appending is an upsert: the rows written last for a key stand in for its earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, **layout):
-        super().__init__(spark, path, schema, **layout)
+        super().__init__(spark, path, schema, cluster_by=keys, **layout)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> Table:
@@ -170,7 +203,7 @@ class KeyedTable(Table):
         return self._combined(matching(self._scan(self._current()), wanted, self.keys))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(_write_number().desc()))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
 
 
@@ -181,7 +214,7 @@ class VersionedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str], schema: str):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, cluster_by=keys)
         self.keys, self.version = list(keys), list(version)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> Table:
@@ -189,20 +222,45 @@ class VersionedTable(Table):
         return self.append(self._combined(rows), tag)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. The outdated ones are found from keys and versions alone, and then filtered out."""
         commits = self._current()
-        return self._combined(self._scan(commits)) if len(commits) > 1 else self._scan(commits).drop(_COMMIT)
+        rows = self._scan(commits)
+        if len(commits) <= 1:
+            return rows.drop(_COMMIT)
+        ages = rows.select(*self.keys, _COMMIT, self._age(_COMMIT).alias("_age"))
+        outdated = Lookup.of(ages.where("_age > 1"), [*self.keys, _COMMIT])
+        return outdated.attach(rows, self.keys).where("_age IS NULL").select(*self.schema.names)
+
+    def _age(self, *ties: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.version, *ties])))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", _COMMIT)
+        return rows.withColumn("_age", self._age()).where("_age = 1").drop("_age", _COMMIT)
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose keys occur in ``wanted``. Row groups outside the range of the first key are skipped."""
-    if not is_small(stored):
-        stored = stored.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
-    return stored.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    """The ``stored`` rows whose keys occur in ``wanted``. Only the ``key_ranges`` of the first key are read."""
+    return stored.where(key_ranges(wanted, keys[0])).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def key_ranges(wanted: DataFrame, name: str) -> Column:
+    """A filter of at most ``KEY_RANGES`` ranges that hold all values of a column.
+
+    A scan skips what lies between the ranges, so one old correction among new keys adds a single page to what is read.
+    """
+    key, known = F.col(name), wanted.select(name).dropna()
+    ranges = known.agg(F.min(key), F.max(key)).collect()
+    low, high = ranges[0]
+    if isinstance(known.schema[0].dataType, IntegralType) and low != high:
+        part = F.floor((key.cast("double") - float(low)) * ((KEY_RANGES - 1) / (high - low)))
+        ranges = known.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(*ends[-2:]) for ends in ranges))
+
+
+def _write_number() -> Column:
+    """The number of a scanned row's write; for a merged one, that of the last write it stands for."""
+    last, own = (F.regexp_extract(_COMMIT, pattern, 1) for pattern in (r"^\d+-from\d+to(\d+)", r"^(\d+)"))
+    return F.coalesce(last.try_cast("bigint"), own.try_cast("bigint"))
 
 
 def json_report(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> Table:

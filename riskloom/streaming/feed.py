@@ -19,7 +19,16 @@ from riskloom.schema import AMOUNT, CARD, ID, TABLE_SCHEMAS, TIME, TRANSACTION_C
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.store import KeyedTable, Table, VersionedTable, matching
-from riskloom.streaming.runner import CATCH_UP, EVENT_DATE, Pace, first_arrivals, plus_stored, read_stream, run_stream
+from riskloom.streaming.runner import (
+    CATCH_UP,
+    EVENT_DATE,
+    Pace,
+    arrivals_table,
+    first_arrivals,
+    plus_stored,
+    read_stream,
+    run_stream,
+)
 
 _FEED = "live_transactions"
 
@@ -27,13 +36,17 @@ _FEED = "live_transactions"
 ALLOWED_DELAY = DAY
 
 
+class OutOfOrderError(RuntimeError):
+    """A delivery has come after a later one whose result it should have been part of."""
+
+
 def stream_upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table with the latest delivery of each transaction; deliveries without an id go to a quarantine."""
     out = f"{output_folder(spark, output_dir, 'stream_upsert_transactions')}/current_transactions"
     table = VersionedTable(spark, f"{out}/transactions", [ID], DELIVERY_ORDER, TABLE_SCHEMAS[_FEED])
-    quarantine = Table(spark, f"{out}/quarantine")
+    quarantine = arrivals_table(spark, f"{out}/quarantine", "delivery_id")
 
     def upsert(batch: DataFrame, tag: str) -> None:
         concurrently(
@@ -58,7 +71,8 @@ def stream_validate_deliveries(
     limits = replace(settings.quality, min_rows=0)
     figures = ", ".join(f"{name} {'double' if name == 'label_sum' else 'bigint'}" for name in quality.FIGURES)
     schema = f"received_date date, {figures}, fraud_rate double, passed boolean"
-    seen, days = Table(spark, f"{out}/deliveries"), KeyedTable(spark, f"{out}/days", ["received_date"], schema)
+    seen = arrivals_table(spark, f"{out}/deliveries", "delivery_id")
+    days = KeyedTable(spark, f"{out}/days", ["received_date"], schema)
 
     def judge(batch: DataFrame, tag: str) -> None:
         fresh = first_arrivals(batch, seen, "delivery_id", "received_at", tag)
@@ -83,7 +97,7 @@ def stream_card_stats(
     """
     out = f"{output_folder(spark, output_dir, 'stream_card_stats')}/daily_card_statistics"
     statistics = AmountStatistics(spark, out, [CARD, "day_no"], keep_first=True)
-    late_deliveries = Table(spark, f"{out}/late_deliveries")
+    late_deliveries = arrivals_table(spark, f"{out}/late_deliveries", "delivery_id")
     late_counts = KeyedTable(spark, f"{out}/late_counts", [EVENT_DATE], f"{EVENT_DATE} date, late_count bigint")
 
     def count_late(batch: DataFrame, tag: str) -> None:
@@ -112,40 +126,52 @@ def stream_running_card_features(
 ) -> DataFrame:
     """Give each new transaction its card's count and mean amount up to and including itself, starting from the history.
 
-    Files have to arrive in delivery order; within a micro-batch any order will do. The deliveries of a very busy card
-    are summed by many tasks, which per-key streaming state could not do.
+    Files have to arrive in delivery order; within a micro-batch any order will do. A delivery that would change rows
+    already written stops the job with an ``OutOfOrderError``. The deliveries of a very busy card are summed by many
+    tasks, which per-key streaming state could not do.
     """
     out = f"{output_folder(spark, output_dir, 'stream_running_card_features')}/running_card_features"
     history = inputs.history(spark, data_dir)
-    cards = KeyedTable(spark, f"{out}/cards", [CARD], f"{CARD} bigint, n bigint, total double")
-    schema = f"{ID} bigint, {CARD} bigint, {AMOUNT} double, transaction_count_per_card bigint, amt_per_card double"
-    features = Table(spark, f"{out}/features", schema)
+    place = "place struct<received_at: timestamp_ntz, delivery_id: bigint>"
+    cards = KeyedTable(spark, f"{out}/cards", [CARD], f"{CARD} bigint, n bigint, total double, {place}")
+    figures = "transaction_count_per_card bigint, amt_per_card double"
+    schema = f"{ID} bigint, {CARD} bigint, {AMOUNT} double, {place}, {figures}"
+    features = Table(spark, f"{out}/features", schema, cluster_by=[ID])
     amount = {"n": finite(AMOUNT).isNotNull().cast("bigint"), "total": F.zeroifnull(finite(AMOUNT))}
 
-    def card_totals(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=CARD).groupBy(CARD).agg(*(F.sum(part).alias(name) for name, part in amount.items()))
+    def card_totals(steps: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in amount)
+        return steps.dropna(subset=CARD).groupBy(CARD).agg(*sums, F.max("place").alias("place"))
+
+    def after_stored(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(amount).unionByName(cards.read_matching(rows), allowMissingColumns=True)
 
     def new_features(batch: DataFrame) -> DataFrame:
         # Narrowed to the batch first, the stored ids are filtered where they are read instead of being shuffled.
-        known = matching(history.select(ID).union(features.read().select(ID)), batch, [ID])
-        new = materialize(first_deliveries(batch).join(known, ID, "left_anti"))
-        # A card's stored totals have no place in the delivery order, so they sort ahead of its deliveries.
-        steps = new.dropna(subset=CARD).withColumns(amount)
-        steps = steps.unionByName(cards.read_matching(new), allowMissingColumns=True)
-        running = running_totals(steps, [CARD], DELIVERY_ORDER, list(amount)).dropna(subset=ID)
+        known = matching(history.select(ID, "place").union(features.read().select(ID, "place")), batch, [ID])
+        used = known.selectExpr(ID, "place AS used", "true AS is_known")
+        firsts = materialize(first_deliveries(batch).join(used, ID, "left").where("is_known IS NULL OR place < used"))
+        steps = materialize(after_stored(firsts.dropna(subset=CARD)))
+        latest_stored = F.max(F.when(F.col(ID).isNull(), F.col("place")))
+        overtaken = steps.groupBy(CARD).agg(F.min("place").alias("place"), latest_stored.alias("used"))
+        if late := overtaken.drop(CARD).union(firsts.select("place", "used")).where("place < used").first():
+            raise OutOfOrderError(f"Delivery {late.place.delivery_id} came after the later {late.used.delivery_id}")
+        running = running_totals(steps, [CARD], ["place"], list(amount)).dropna(subset=ID)
         mean = "try_divide(total_running, n_running) AS amt_per_card"
-        rows = running.selectExpr(ID, CARD, AMOUNT, "n_running AS transaction_count_per_card", mean)
+        rows = running.selectExpr(ID, CARD, AMOUNT, "place", "n_running AS transaction_count_per_card", mean)
         # Transactions without a card are stored too, so that a later delivery is not taken for their first.
-        return rows.unionByName(new.where(F.col(CARD).isNull()).select(ID, CARD, AMOUNT), allowMissingColumns=True)
+        cardless = firsts.where(F.col(CARD).isNull()).select(ID, CARD, AMOUNT, "place")
+        return rows.unionByName(cardless, allowMissingColumns=True)
 
     def extend(batch: DataFrame, tag: str) -> None:
         features.append(new_features(batch), tag)
-        cards.upsert(plus_stored(card_totals(features.read_tagged(tag)), cards), tag)
+        cards.upsert(card_totals(after_stored(features.read_tagged(tag))), tag)
 
-    cards.replace(card_totals(history), "history")
+    history = history.withColumn("place", F.lit(None).cast(cards.schema["place"].dataType))
+    cards.replace(card_totals(history.withColumns(amount)), "history")
     deliveries = read_stream(spark, data_dir, _FEED, pace).select(ID, *DELIVERY_ORDER, CARD, AMOUNT)
-    run_stream(deliveries, f"{out}/checkpoint", pace, extend)
-    return features.read().dropna(subset=CARD).drop(AMOUNT)
+    run_stream(deliveries.withColumn("place", F.struct(*DELIVERY_ORDER)), f"{out}/checkpoint", pace, extend)
+    return features.read().dropna(subset=CARD).drop(AMOUNT, "place")
 
 
 def stream_drift_psi(
@@ -157,7 +183,8 @@ def stream_drift_psi(
 ) -> DataFrame:
     """Keep the stability index of the tracked columns for every trailing week of deliveries.
 
-    The streaming state is ten counts per window and column. The bins are fixed by the first run, as it counts in them.
+    Rows are counted per day, and each day's counts are added to the windows that hold it, so the stored state is ten
+    counts per window and column. The bins are fixed by the first run, as it counts in them.
     """
     out = f"{output_folder(spark, output_dir, 'stream_drift_psi')}/window_stability"
     tracked, days = settings.drift.tracked_columns, settings.drift.window_days
@@ -165,18 +192,22 @@ def stream_drift_psi(
     if not stored_bins.exists():
         stored_bins.replace(stability.reference_bins(inputs.history(spark, data_dir), tracked))
     reference = stored_bins.read()
-    schema = f"window_end date, {COLUMN} string, value_count bigint, psi double, drifted boolean"
-    table = KeyedTable(spark, f"{out}/windows", ["window_end", COLUMN], schema)
-
-    def publish(changed: DataFrame, tag: str) -> None:
-        # Spark commits the state of a micro-batch only if it is read to the end, even if its write is done already.
-        binned = materialize(changed).join(F.broadcast(reference), COLUMN)
-        figures = stability.bin_total("bins").alias("value_count"), stability.stability_index().alias("psi")
-        scored = binned.select(*table.keys, *figures)
+    bins = [f"bin_{number}" for number in range(stability.DECILE_BINS)]
+    figures = f"{', '.join(f'{name} bigint' for name in bins)}, value_count bigint, psi double, drifted boolean"
+    table = KeyedTable(spark, f"{out}/windows", ["window_end", COLUMN], f"window_end date, {COLUMN} string, {figures}")
+
+    def update(batch: DataFrame, tag: str) -> None:
+        daily = stability.count_bins(melt(batch, tracked, [EVENT_DATE]), reference, [EVENT_DATE])
+        increments = (
+            daily.withColumn("window_end", F.expr(f"explode(sequence({EVENT_DATE}, {EVENT_DATE} + {days - 1}))"))
+            .groupBy(*table.keys)
+            .agg(*(F.expr(f"sum(bins[{number}]) AS {name}") for number, name in enumerate(bins)))
+        )
+        totals = plus_stored(materialize(increments), table).withColumn("bins", F.array(*bins))
+        results = stability.bin_total("bins").alias("value_count"), stability.stability_index().alias("psi")
+        scored = totals.join(F.broadcast(reference), COLUMN).select(*table.keys, *bins, *results)
         table.upsert(scored.withColumn("drifted", F.col("psi") >= settings.drift.psi_threshold), tag)
 
-    window_ends = F.expr(f"explode(sequence(date(received_at), date(received_at) + {days - 1}))")
-    feed = read_stream(spark, data_dir, _FEED, pace).withColumn("window_end", window_ends)
-    counts = stability.count_bins(melt(feed, tracked, ["window_end"]), reference, ["window_end"])
-    run_stream(counts, f"{out}/checkpoint", pace, publish, "update")
-    return table.read()
+    feed = read_stream(spark, data_dir, _FEED, pace).selectExpr(f"date(received_at) AS {EVENT_DATE}", *tracked)
+    run_stream(feed, f"{out}/checkpoint", pace, update)
+    return table.read().drop(*bins)

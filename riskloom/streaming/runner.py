@@ -56,6 +56,11 @@ def run_stream(
     writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
+def arrivals_table(spark: SparkSession, path: str, key: str) -> Table:
+    """A table for ``first_arrivals``, laid out so that looking up some days skips the others."""
+    return Table(spark, path, cluster_by=[EVENT_DATE, key])
+
+
 def first_arrivals(batch: DataFrame, seen: Table, key: str, time: str, tag: str) -> DataFrame:
     """Append the rows whose ``key`` has not come before to ``seen``, once each, and return them.
 

@@ -15,7 +15,16 @@ from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.sizing import spread
 from riskloom.sources.store import KeyedTable, Table
-from riskloom.streaming.runner import CATCH_UP, Pace, around, first_arrivals, plus_stored, read_stream, run_stream
+from riskloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    around,
+    arrivals_table,
+    first_arrivals,
+    plus_stored,
+    read_stream,
+    run_stream,
+)
 
 
 def stream_score_requests(
@@ -30,7 +39,7 @@ def stream_score_requests(
     Without a Production model nothing is read, so the requests wait for a run that has one.
     """
     out = f"{output_folder(spark, output_dir, 'stream_score_requests')}/scored_requests"
-    seen, quarantine = Table(spark, f"{out}/requests"), Table(spark, f"{out}/quarantine")
+    seen, quarantine = arrivals_table(spark, f"{out}/requests", "request_id"), Table(spark, f"{out}/quarantine")
     responses = Table(spark, f"{out}/responses", RESPONSE_SCHEMA)
     scorer = inputs.request_scorer(spark, data_dir, settings)
 
@@ -61,7 +70,7 @@ def stream_prediction_monitor(
     }
     figures = f"{', '.join(f'{name} bigint' for name in counts)}, probability_sum double, mean_probability double"
     hours = KeyedTable(spark, f"{out}/hours", keys, f"version_id bigint, hour_start timestamp_ntz, {figures}")
-    seen = Table(spark, f"{out}/predictions")
+    seen = arrivals_table(spark, f"{out}/predictions", "prediction_id")
 
     def count(batch: DataFrame, tag: str) -> None:
         fresh = first_arrivals(batch, seen, "prediction_id", "scored_at", tag)
@@ -85,7 +94,8 @@ def stream_match_predictions(
     That row is there from the moment the delivery arrives, and gives way once a prediction does, however late.
     """
     out = f"{output_folder(spark, output_dir, 'stream_match_predictions')}/matched_deliveries"
-    deliveries, predictions = Table(spark, f"{out}/deliveries"), Table(spark, f"{out}/predictions")
+    deliveries = arrivals_table(spark, f"{out}/deliveries", "delivery_id")
+    predictions = arrivals_table(spark, f"{out}/predictions", "prediction_id")
     matches = KeyedTable(spark, f"{out}/matches", ["delivery_id"], MATCH_SCHEMA)
     feed = read_stream(spark, data_dir, "live_transactions", pace).select("delivery_id", "received_at", ID)
     log = read_stream(spark, data_dir, "prediction_log", pace).where(is_usable())

@@ -67,3 +67,26 @@ def test_writes_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
     assert sorted(keyed.read().collect()) == sorted(dict(written).items())
     assert sorted(keyed.read_matching(_rows(spark, range(6, 20), 0)).collect()) == [(6, 6), (7, 6)]
     assert sorted(keyed.compact().read().collect()) == sorted(dict(written).items())
+
+
+def test_a_writer_deletes_only_its_own_writes_and_plain_readers_see_one_copy(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(_rows(spark, range(1), 1))
+    Table(spark, str(tmp_path)).replace(_rows(spark, range(1), 2)).replace(_rows(spark, range(1), 3))
+    assert spark.read.parquet(str(tmp_path)).select("value").collect() == [(3,)]
+    assert [path.name for path in (tmp_path / "_retired").iterdir()] == ["commit=0000000001-replace"]
+
+
+def test_a_long_stream_keeps_few_folders_and_an_old_key_costs_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_FILE_BYTES", 32 * 1024)
+    table, folders = KeyedTable(spark, str(tmp_path), ["id"]), []
+    for batch in range(52):
+        table.upsert(_rows(spark, range(1000 * batch, 1000 * batch + 1000), batch), f"batch-{batch}")
+        folders.append(len(list(tmp_path.iterdir())))
+    assert max(folders) <= 2 * store.MERGE_WIDTH
+
+    found = table.read_matching(spark.range(2).selectExpr("1500 + 50000 * id AS id"))
+    assert sorted(found.collect()) == [(1_500, 1), (51_500, 51)]
+    scan = table._scan(table._current()).where(store.key_ranges(spark.range(1_500, 52_000, 50_000), "id"))
+    scan.collect()
+    rows_read = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows")
+    assert rows_read.value() < 10_000

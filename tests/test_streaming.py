@@ -108,6 +108,17 @@ def test_card_statistics_and_their_late_counts(spark, odd_dir, tmp_path, in_piec
     assert late and dict(counts.collect()) == Counter(late.values())
 
 
+@pytest.mark.parametrize("ids_and_cards", [[(1, 7), (2, 7)], [(1, 7), (1, 8)]], ids=["card", "transaction"])
+def test_files_out_of_delivery_order_are_noticed(spark, tmp_path, ids_and_cards):
+    inbox = _inbox(write_tables(tmp_path / "empty"), tmp_path / "inbox", [FEED])
+    for part, (own_id, card) in enumerate(ids_and_cards):
+        row = {"delivery_id": 9 - part, "received_at": datetime(2025, 7, 7), "transaction_id": own_id, "card1": card}
+        pq.write_table(arrow_table(FEED, [row]), path := f"{inbox}/{FEED}.parquet/{part}.parquet")
+        os.utime(path, (1_750_000_000 + part,) * 2)
+    with pytest.raises(StreamingQueryException, match="Delivery 8 came after the later 9"):
+        feed.stream_running_card_features(spark, inbox, pace=Pace(files_per_batch=1))
+
+
 def test_a_mistyped_folder_is_not_taken_for_a_quiet_feed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feed.stream_card_stats(spark, str(tmp_path))

@@ -18,7 +18,6 @@ from riskloom.functions.risk import is_labelled
 from riskloom.operators.quantiles import Ranks, values_at
 from riskloom.schema import ID, LABEL
 from riskloom.settings import SamplingSettings
-from riskloom.sources.sizing import is_small
 
 
 def random_split(labelled: DataFrame, settings: SamplingSettings) -> Column:
@@ -29,7 +28,7 @@ def random_split(labelled: DataFrame, settings: SamplingSettings) -> Column:
         return [test, test + round((size - test) * settings.validation_size)]
 
     part = _stratified_parts(labelled, shuffle_key(ID, settings.seed, "split"), ends)
-    return F.lit(["test", "validation", "train"])[part]
+    return F.get(F.lit(["test", "validation", "train"]), part)
 
 
 def random_folds(labelled: DataFrame, settings: SamplingSettings) -> Column:
@@ -99,7 +98,7 @@ def uniform_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
     shuffled; the cut moves down until enough rows are known to pass it.
     """
     draw = uniform(key, seed, "sample")
-    share = 1.0 if is_small(rows) else 2 * size / max(rows.count(), 1)
+    share = 2 * size / max(rows.count(), 1)
     while share < 1 and rows.where(draw < share).select(key).distinct().count() < size:
         share *= 4
     return rows.where(draw < share).distinct().orderBy(draw, key).limit(size)

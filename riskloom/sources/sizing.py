@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.files import folder_bytes, row_group_count
 
-# Whatever a query derives from this little input, one task can sort.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
 # Spark splits Parquet neither below a row group, which is commonly at most this large, nor below a least size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
@@ -29,11 +26,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_stored_bytes(rows.sparkSession, table) for table in tables.values())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from at most ``SMALL_INPUT_BYTES`` of input."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
-
-
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a table with fewer row groups than the cluster has cores out by ``key``, ahead of costly per-row work.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.operators import categories, lookup, ordering, replay
+from riskloom.operators import categories, lookup, ordering, predictions, replay
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import build_session
 from riskloom.sources import sizing
@@ -38,13 +38,13 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def large_plans(monkeypatch):
     """Lower every size limit, so that a few hundred rows take the plans meant for large data."""
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(sizing, "MIN_SCAN_BYTES", 32 * 1024)
     monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 32 * 1024)
     monkeypatch.setattr(ordering, "RUN_BITS", 7)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(categories, "INLINE_VALUES", 20)
+    monkeypatch.setattr(predictions, "DELIVERIES_PER_SALT", 1)
     monkeypatch.setattr(replay, "RANGE_ROWS", 50)
 
 

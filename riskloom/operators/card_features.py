@@ -13,10 +13,15 @@ from riskloom.operators.lookup import Lookup
 from riskloom.schema import AMOUNT, CARD, ID, TIME
 
 
-def with_time_features(rows: DataFrame) -> DataFrame:
-    """Add ``transaction_hour`` and ``transaction_day``; both are 0 if the data has no time column."""
+def time_features(rows: DataFrame) -> dict[str, Column]:
+    """``transaction_hour`` and ``transaction_day``; both are 0 if the data has no time column."""
     seconds = f"bigint({TIME})" if TIME in rows.columns else "0"
-    return rows.withColumns({"transaction_hour": hour_of_day(seconds), "transaction_day": day_of_week(seconds)})
+    return {"transaction_hour": hour_of_day(seconds), "transaction_day": day_of_week(seconds)}
+
+
+def with_time_features(rows: DataFrame) -> DataFrame:
+    """Add the ``time_features``."""
+    return rows.withColumns(time_features(rows))
 
 
 def has_card(rows: DataFrame) -> Column:

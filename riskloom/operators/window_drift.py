@@ -101,11 +101,13 @@ def _measure_run(run: pa.Table, offsets: pa.Table, days: int) -> dict[str, np.nd
     parts["reference_count"][:] = size
     parts["variance"][:] = reference[seen] / size @ (numbers[seen] - (whole["reference_sum_total"] or 0) / size) ** 2
 
-    owners = pc.list_parent_indices(run["days"]).to_numpy()
-    entry_days, entry_counts = (field.to_numpy() for field in pc.list_flatten(run["days"]).flatten())
+    # Sorted by day once, the entries of each window are one slice.
+    entries = *pc.list_flatten(run["days"]).flatten(), pc.list_parent_indices(run["days"])
+    by_day = pc.sort_indices(entries[0])
+    entry_days, entry_counts, owners = (field.take(by_day).to_numpy() for field in entries)
     for i, end in enumerate(ends):
         covered = (known_days > end - days) & (known_days <= end)
-        inside = (entry_days > end - days) & (entry_days <= end)
+        inside = slice(*np.searchsorted(entry_days, [end - days, end], side="right"))
         current, total = np.bincount(owners[inside], entry_counts[inside], len(numbers)), day_total[covered].sum()
         current_below = (day_before[covered].sum() + current.cumsum() - current) / total
         parts["current_count"][i] = total

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.attribution import IMPORTANCE_SCHEMA
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.registry import Registry, ServedModel, production_version
 from riskloom.operators.trees import TreeEnsemble
@@ -50,6 +51,18 @@ class Run:
         """The split and the saved model's probability of each labelled row."""
         return Table(self.spark, f"{self.folder}/predictions", _PREDICTION_SCHEMA)
 
+    @property
+    def feature_importance(self) -> Table:
+        """Each feature's mean absolute attribution on the test split."""
+        return Table(self.spark, f"{self.folder}/feature_importance", IMPORTANCE_SCHEMA, file_format="json")
+
+    def production_version_no(self, model_name: str) -> int:
+        """The version under which the run is served. Training saves a run even if it cannot deploy it; that raises."""
+        serving = production_version(stored_registry(self.spark, self.model_dir).read(), model_name)
+        if serving is None or serving.run_id != self.run_id:
+            raise RuntimeError(f"Run {self.run_id} is saved but not deployed; running again deploys it")
+        return serving.version_no
+
     def model(self) -> TreeEnsemble:
         """The saved model, ready to score."""
         return TreeEnsemble.load(self.trees.read())

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import is_flagged
-from riskloom.operators.attribution import attributions, base_value, feature_importance, with_top_reasons
+from riskloom.operators.attribution import (
+    IMPORTANCE_SCHEMA,
+    attributions,
+    base_value,
+    feature_importance,
+    with_top_reasons,
+)
 from riskloom.operators.deliveries import latest_deliveries
 from riskloom.plans import inputs
 from riskloom.schema import ID, PROBABILITY
@@ -17,7 +23,6 @@ from riskloom.sources.store import json_report
 from riskloom.sources.tables import empty_frame
 
 _ATTRIBUTION_SCHEMA = f"{ID} bigint, margin double, base_value double, attributions array<double>"
-_IMPORTANCE_SCHEMA = "feature_name string, mean_abs_attribution double, importance_rank int"
 _REASON_SCHEMA = (
     f"{ID} bigint, reason_rank int, feature_name string, feature_value double, attribution double, {PROBABILITY} double"
 )
@@ -42,7 +47,7 @@ def explain_production_model(
     """Rank the features by their mean absolute attribution over the whole history, and write the ranking."""
     model, preprocessor = inputs.model_and_preprocessor(spark, data_dir, settings)
     if model is None:
-        return empty_frame(spark, _IMPORTANCE_SCHEMA)
+        return empty_frame(spark, IMPORTANCE_SCHEMA)
     ranking = feature_importance(preprocessor.transform(spread(inputs.history(spark, data_dir), ID)), model.trees)
     out = output_folder(spark, output_dir, "explain_production_model")
     return json_report(spark, f"{out}/feature_importance").replace(ranking).read()

@@ -27,7 +27,8 @@ class PreprocessingSettings:
 class SamplingSettings:
     """Splits, folds and oversampling. A ``fraud_ratio`` of 0 turns oversampling off.
 
-    Training and the approximate search look for neighbours within ``approximate_reach`` of the exact search's radius.
+    Training and the approximate search look for neighbours within ``approximate_reach`` of the exact search's radius,
+    however many frauds there are; 1 makes them exact.
     """
 
     seed: int = 42
@@ -42,7 +43,11 @@ class SamplingSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The boosted-tree learner. It stops once a round lowers the validation loss by less than the tolerated share."""
+    """The boosted-tree learner.
+
+    A fit ends at ``n_estimators`` rounds, or after ``patience`` rounds without a better average precision on held-out
+    rows, and keeps its best round. Each task of the learner holds about ``partition_rows`` rows.
+    """
 
     n_estimators: int = 500
     max_depth: int = 6
@@ -51,7 +56,9 @@ class BoostingSettings:
     colsample: float = 0.8
     min_child_weight: int = 1
     scale_pos_weight: float = 10.0
-    stopping_tolerance: float = 0.001
+    patience: int = 50
+    max_bins: int = 32
+    partition_rows: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -66,16 +73,11 @@ class Range:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The hyperparameter search. After each fold, one trial in ``reduction`` goes on to the next.
-
-    Trials only have to be ranked, so their fits stop at a coarser ``stopping_tolerance`` than the final one. That
-    favours settings that learn quickly; give it the value of the boosting section to compare fully trained models.
-    """
+    """The hyperparameter search. After each fold, one trial in ``reduction`` goes on to the next."""
 
     enabled: bool = False
     trials: int = 50
     reduction: int = 5
-    stopping_tolerance: float = 0.01
     n_estimators: Range = Range(100, 1000, step=100)
     max_depth: Range = Range(3, 10, step=1)
     learning_rate: Range = Range(0.01, 0.3, log=True)

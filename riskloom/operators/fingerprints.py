@@ -17,3 +17,9 @@ def content_digest(rows: DataFrame) -> str:
     # xxhash64 skips nulls, so which cells are null is hashed as well.
     cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     return digest(rows.dtypes, *rows.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))").first())
+
+
+def files_digest(scan: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of a scan's files. It reads none of their columns."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    return content_digest(scan.select(*facts))

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import logistic
 from riskloom.functions.vectors import feature_vector
 from riskloom.operators.batches import to_columns
+from riskloom.operators.fingerprints import digest
 from riskloom.schema import PROBABILITY
 
 # About 160 MB. A thousand full trees of depth 10, the most a search can propose, have half as many nodes.
 MAX_NODES = 4_000_000
 
+# Picking out one cell per row costs about as much as comparing this many whole columns.
+COLUMNS_PER_PICK = 16
+
 LEAF = -1
 NODE = np.dtype(
     [("feature", "i4"), ("split", "f8"), ("left", "i4"), ("right", "i4"), ("value", "f8"), ("cover", "f8")], align=True
@@ -54,6 +58,10 @@ class TreeEnsemble:
         per_tree = np.split(nodes, stored.value_lengths().to_numpy().cumsum())[:-1]
         return cls(tuple(features), trees.sparkSession.sparkContext.broadcast(per_tree))
 
+    def digest(self) -> str:
+        """A digest of the model's splits and leaves."""
+        return digest(self.features, *(digest(tree.tolist()) for tree in self.trees.value))
+
     def inputs(self) -> Column:
         """The prepared features that the model reads, as an array."""
         return feature_vector(self.features)
@@ -75,6 +83,19 @@ class TreeEnsemble:
         return prepared.withColumn("margin", self.margin()).withColumn(PROBABILITY, logistic(F.col("margin")))
 
 
+def tree_depth() -> Column:
+    """The most splits on a path through ``tree_nodes``, found by descending one level of splits at a time."""
+    children = "flatten(transform(level.splits, i -> array(tree_nodes[i].left_node, tree_nodes[i].right_node)))"
+    is_split = "i -> tree_nodes[i].feature_name IS NOT NULL"
+    return F.expr(f"""aggregate(
+        tree_nodes,
+        struct(0 AS depth, filter(array(0), {is_split}) AS splits),
+        (level, unused) -> struct(
+            level.depth + int(size(level.splits) > 0) AS depth, filter({children}, {is_split}) AS splits
+        )
+    ).depth""")
+
+
 def margins_by_round(trees: Sequence[np.ndarray], columns: np.ndarray) -> Iterator[np.ndarray]:
     """The margins of some rows after the first tree, the first two trees, and so on."""
     return accumulate(leaf_values(tree, columns) for tree in trees)
@@ -83,8 +104,11 @@ def margins_by_round(trees: Sequence[np.ndarray], columns: np.ndarray) -> Iterat
 def leaf_values(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row reaches. A row goes left if it is below the split, so NaN goes right.
 
-    Every split is tested on all rows, as whole columns compare much faster than single cells can be picked out.
+    Whole columns compare much faster than single cells can be picked out, so a small tree tests every split on all
+    rows. In a large one, each row descends along its own path.
     """
+    if len(tree) // 2 > COLUMNS_PER_PICK * len(tree).bit_length():
+        return tree["value"].take(_descend(tree, columns))
     nodes = tree.tolist()
     leaves = np.zeros(columns.shape[1], np.min_scalar_type(len(nodes)))
     pending = [(0, np.ones(columns.shape[1], bool))]
@@ -97,3 +121,12 @@ def leaf_values(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
             goes_left = arrived & (columns[feature] < split)
             pending += [(left, goes_left), (right, arrived ^ goes_left)]
     return tree["value"].take(leaves)
+
+
+def _descend(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    feature, split, children = tree["feature"].copy(), tree["split"].copy(), np.append(tree["right"], tree["left"])
+    rows, leaves = np.arange(columns.shape[1]), np.zeros(columns.shape[1], np.intp)
+    while len(rows := rows[feature[leaves[rows]] != LEAF]):
+        nodes = leaves[rows]
+        leaves[rows] = children[nodes + len(tree) * (columns[feature[nodes], rows] < split[nodes])]
+    return leaves

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.boosting import labelled_examples
 from riskloom.operators.categories import CategoryEncoder
 from riskloom.operators.exports import Exports
+from riskloom.operators.fingerprints import digest, files_digest
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.registry import ServedModel, load_production_model
 from riskloom.operators.requests import REQUEST_TEXT_FEATURES, RequestScorer
@@ -72,6 +73,24 @@ def model_and_preprocessor(
     return model, preprocessor
 
 
+def lasting_model(
+    spark: SparkSession, data_dir: str, settings: Settings, state_dir: str | None = None
+) -> tuple[ServedModel | None, Preprocessor, str]:
+    """``model_and_preprocessor``, and a digest that changes when they may have.
+
+    The preprocessing is kept in ``state_dir``, and fitted anew only after the files of the history have changed.
+    """
+    files = None if settings.serving.model_dir or not state_dir else files_digest(history(spark, data_dir))
+    saved = files and f"{state_dir}/preprocessors/{files}"
+    if saved and Preprocessor.is_saved(spark, saved):
+        model, preprocessor = _registered_model(spark, data_dir, settings), Preprocessor.load(spark, saved)
+    else:
+        model, preprocessor = model_and_preprocessor(spark, data_dir, settings)
+        if saved:
+            preprocessor.save(saved)
+    return model, preprocessor, digest(files, model and model.trees.digest())
+
+
 def request_codes(spark: SparkSession, data_dir: str) -> CategoryEncoder:
     """The codes that the history gives to the text fields of a request."""
     return CategoryEncoder.fit(history(spark, data_dir), REQUEST_TEXT_FEATURES)

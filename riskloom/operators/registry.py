@@ -15,10 +15,12 @@ from riskloom.schema import TABLE_SCHEMAS
 from riskloom.sources.store import Table
 from riskloom.sources.tables import literal_frame
 
-UNSTAGED, PRODUCTION, ARCHIVED = "None", "Production", "Archived"
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 RUN_LOG_KEY = ("run_id", "entry_kind", "entry_name")
 NOTICE_METRICS = ("average_precision", "roc_auc", "f1_score")
 
+_STEPS = ("planned", "done")
+
 
 class ServedModel(NamedTuple):
     """A registered version together with its trees."""
@@ -76,9 +78,19 @@ class Registry:
         """The stored versions, or the ``initial`` ones until something has been stored."""
         return self.table.read() if self.initial is None or self.table.exists() else self.initial
 
-    def store(self, versions: DataFrame) -> None:
-        """Replace all rows."""
-        self.table.replace(versions.drop("previous_stage").coalesce(1))
+    def store(self, versions: DataFrame, tag: str | None = None) -> None:
+        """Replace all rows, unless the latest change carries the same ``tag``."""
+        self.table.replace(versions.drop("previous_stage").coalesce(1), tag)
+
+    def promote_once(self, occasion: str, chosen: Column) -> DataFrame:
+        """``promote`` the chosen versions and store the result. A retry under the same ``occasion`` only returns it."""
+        planned, done = (Table(self.table.spark, f"{self.table.path}_changes/{occasion}/{name}") for name in _STEPS)
+        if not planned.exists():
+            planned.replace(promote(self.read(), chosen))
+        if not done.exists():
+            self.store(planned.read(), occasion)
+            done.replace(self.table.spark.range(1, numPartitions=1).select(utc_now().alias("done_at")))
+        return planned.read()
 
     def deploy(self, model_name: str, run_id: str) -> int:
         """Make a run's model the Production version and return its number. A run is never registered twice."""

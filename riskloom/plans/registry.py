@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import text_array_sql
+from riskloom.functions.risk import is_labelled
 from riskloom.operators import registry
+from riskloom.operators.deliveries import latest_deliveries
+from riskloom.operators.fingerprints import content_digest, digest
+from riskloom.operators.preprocessing import Preprocessor
+from riskloom.operators.ranking import ranking_metrics
+from riskloom.operators.registry import ARCHIVED, PRODUCTION, STAGING, UNSTAGED
+from riskloom.operators.runs import stored_registry
+from riskloom.operators.trees import TreeEnsemble, tree_depth
 from riskloom.plans import inputs
-from riskloom.session import materialize, output_folder
-from riskloom.sources.store import Table
-from riskloom.sources.tables import read_table
+from riskloom.schema import FEATURES, ID, LABEL
+from riskloom.session import concurrently, materialize, output_folder
+from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources.store import Table, json_report
+from riskloom.sources.tables import empty_frame, literal_frame, read_table
+
+_CHALLENGE_SCHEMA = (
+    "version_id bigint, version_no int, previous_stage string, row_count bigint, fraud_count bigint, "
+    "average_precision double, roc_auc double, new_stage string"
+)
 
 
 def log_training_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,11 +39,12 @@ def log_training_runs(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def promote_model_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """In a stored copy of the registry, promote each model's newest unstaged version and archive what it replaces."""
-    out = output_folder(spark, output_dir, "promote_model_version")
-    stored = registry.Registry(spark, f"{out}/registry", inputs.model_versions(spark, data_dir))
-    promoted = registry.promote(stored.read(), registry.newest_unstaged())
-    stored.store(promoted)
+    """In a stored copy of the registry, promote each model's newest unstaged version and archive what it replaces.
+
+    Each state of the input registry gets one promotion, so a retry does not go on to promote an older version.
+    """
+    out, versions = output_folder(spark, output_dir, "promote_model_version"), inputs.model_versions(spark, data_dir)
+    promoted = stored_registry(spark, out, versions).promote_once(content_digest(versions), registry.newest_unstaged())
     return promoted.selectExpr("version_id", "model_name", "version_no", "previous_stage", "current_stage AS new_stage")
 
 
@@ -41,14 +61,73 @@ def deployment_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return deployed
 
 
-def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each registered version that has trees: its stage, its size and the features that it reads."""
-    trees = read_table(spark, data_dir, "model_trees")
-    nodes = trees.select("version_id", F.posexplode("tree_nodes").alias("position", "node"))
-    shapes = nodes.groupBy("version_id").agg(
-        F.count_if(F.col("position") == 0).alias("tree_count"),
-        F.count("*").alias("node_count"),
-        F.sort_array(F.collect_set("node.feature_name")).alias("feature_names"),
+def model_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe each registered version that has trees: its stage, its size, its inputs and those that it splits on."""
+    versions, names = inputs.model_versions(spark, data_dir), F.expr(text_array_sql(FEATURES))
+    served = registry.production_version(versions, settings.registry.model_name)
+    splits = F.array_compact("tree_nodes.feature_name")
+    shapes = (
+        read_table(spark, data_dir, "model_trees")
+        .groupBy("version_id")
+        .agg(
+            F.count("*").alias("tree_count"),
+            F.sum(F.size("tree_nodes")).alias("node_count"),
+            F.sum(F.size("tree_nodes") - F.size(splits)).alias("leaf_count"),
+            F.max(tree_depth()).alias("max_depth"),
+            F.size(names).alias("feature_count"),
+            names.alias("feature_names"),
+            F.array_intersect(names, F.flatten(F.collect_set(F.array_distinct(splits)))).alias("used_features"),
+        )
+    )
+    is_served = F.col("version_id").eqNullSafe(served and served.version_id).alias("is_served")
+    described = versions.select("version_id", "model_name", "version_no", "current_stage", is_served)
+    return described.join(shapes, "version_id")
+
+
+def challenge_production_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure the Production model and each waiting version on fresh labels, and promote one that ranks fraud better.
+
+    Fresh are the latest deliveries of transactions that the history lacks. The challenger with the highest average
+    precision, on a tie the newest, must be strictly better to win; without both classes nobody does. A winner is
+    promoted in a stored copy of the registry, and only once. Without a Production model there are no rows.
+    """
+    versions, name = inputs.model_versions(spark, data_dir), settings.registry.model_name
+    if (serving := registry.production_version(versions, name)) is None:
+        return empty_frame(spark, _CHALLENGE_SCHEMA)
+    waiting = versions.where((F.col("model_name") == name) & F.col("current_stage").isin(STAGING, UNSTAGED))
+    models = [serving, *waiting.join(read_table(spark, data_dir, "model_trees"), "version_id", "left_semi").collect()]
+    figures = _fresh_metrics(spark, data_dir, [model.version_id for model in models])
+
+    # Rounded, two models that rank alike tie whatever the order of summing; a tie leaves Production in place.
+    precisions = {version: round(found[2] or 0, 12) for version, found in figures.items()}
+    winner = max(models, key=lambda model: (precisions[model.version_id], model is serving, model.version_no))
+    stages = {serving.version_id: ARCHIVED, winner.version_id: PRODUCTION}
+    outcome = [
+        (version, number, stage, *figures[version], stages.get(version, stage))
+        for version, _, number, stage, *_ in models
+    ]
+    out = output_folder(spark, output_dir, "challenge_production_model")
+    report = json_report(spark, f"{out}/challenge").replace(literal_frame(spark, outcome, _CHALLENGE_SCHEMA))
+    if winner is not serving:
+        occasion = digest(content_digest(versions), winner.version_id)
+        stored_registry(spark, out, versions).promote_once(occasion, F.col("version_id") == winner.version_id)
+    return report.read()
+
+
+def _fresh_metrics(spark: SparkSession, data_dir: str, version_ids: Sequence[int]) -> dict[int, tuple]:
+    """Each version's rows, frauds, average precision and ROC-AUC. The transactions are prepared once for all."""
+    history, trees = inputs.history(spark, data_dir), read_table(spark, data_dir, "model_trees")
+    preprocessor, *models = concurrently(
+        spark,
+        lambda: Preprocessor.fit(history),
+        *(partial(TreeEnsemble.load, trees.where(F.col("version_id") == version)) for version in version_ids),
     )
-    versions = inputs.model_versions(spark, data_dir).select("version_id", "model_name", "version_no", "current_stage")
-    return versions.join(shapes, "version_id")
+    labelled = latest_deliveries(inputs.feed(spark, data_dir)).where(is_labelled())
+    fresh = preprocessor.transform(labelled.join(history.select(ID), ID, "left_anti"))
+    margins = fresh.select(LABEL, F.array(*(model.margin() for model in models)).alias("margins"))
+    scored = margins.select(LABEL, F.posexplode_outer("margins").alias("model", "margin"))
+    metrics = ranking_metrics(scored, ["model"], score="margin")
+    found = metrics.select("model", "row_count", "fraud_count", "average_precision", "roc_auc").collect()
+    return dict.fromkeys(version_ids, (0, 0, None, None)) | {version_ids[row.model]: row[1:] for row in found}

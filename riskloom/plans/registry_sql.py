@@ -1,6 +1,7 @@
 """What the registry jobs return, in DuckDB SQL."""
 
-from riskloom.plans.shared_sql import each
+from riskloom.plans.shared_sql import LATEST, PRODUCTION, each, leaves, metrics, prepared
+from riskloom.schema import FEATURES
 
 _NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -60,9 +61,50 @@ FROM model_versions LEFT JOIN {_RUNS} USING (run_id) WHERE current_stage = 'Prod
 QUALIFY version_no = max(version_no) OVER (PARTITION BY model_name)
 """
 
-MODEL_INFO = """
-SELECT version_id, model_name, version_no, current_stage, count(*) AS tree_count,
-    CAST(sum(len(tree_nodes)) AS BIGINT) AS node_count,
-    list_sort(list_distinct(flatten(list([node.feature_name FOR node IN tree_nodes])))) AS feature_names
-FROM model_versions JOIN model_trees USING (version_id) GROUP BY ALL
+MODEL_INFO = f"""
+WITH RECURSIVE walk AS (
+    SELECT tree_id, tree_nodes[1] AS node, 0 AS depth FROM model_trees
+    UNION ALL
+    SELECT tree_id, unnest([tree_nodes[node.left_node + 1], tree_nodes[node.right_node + 1]]), depth + 1
+    FROM walk JOIN model_trees USING (tree_id) WHERE node.feature_name IS NOT NULL
+), shapes AS (
+    SELECT version_id, count(DISTINCT tree_id) AS tree_count, count(*) AS node_count,
+        count(*) - count(node.feature_name) AS leaf_count, max(depth) AS max_depth, {len(FEATURES)} AS feature_count,
+        [{each("'@'", FEATURES)}] AS feature_names, list(node.feature_name) AS named
+    FROM walk JOIN model_trees USING (tree_id) GROUP BY version_id
+)
+SELECT version_id, model_name, version_no, current_stage,
+    version_id IN (SELECT version_id FROM {PRODUCTION}) AS is_served, shapes.* EXCLUDE (version_id, named),
+    [name FOR name IN feature_names IF list_contains(named, name)] AS used_features
+FROM model_versions JOIN shapes USING (version_id)
+"""
+
+_FRESH = f"(FROM {LATEST} ANTI JOIN card_transactions USING (transaction_id) WHERE is_fraud IN (0, 1))"
+
+CHALLENGE_PRODUCTION_MODEL = f"""
+WITH models AS (
+    FROM {PRODUCTION}
+    UNION ALL
+    FROM model_versions SEMI JOIN model_trees USING (version_id)
+    WHERE model_name = 'card_risk' AND current_stage IN ('Staging', 'None') AND EXISTS {PRODUCTION}
+), subjects AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, feature_vector, is_fraud FROM {prepared(_FRESH)}
+), sums AS (
+    SELECT version_id, row_no, sum(leaf_value ORDER BY tree_no, tree_id) AS total
+    FROM {leaves("subjects", "(FROM model_trees SEMI JOIN models USING (version_id))")} JOIN model_trees USING (tree_id)
+    GROUP BY ALL
+), margins AS (
+    SELECT version_id, is_fraud, coalesce(total, 0) AS margin
+    FROM (SELECT row_no, is_fraud, unnest((SELECT list(version_id) FROM models)) AS version_id FROM subjects)
+    LEFT JOIN sums USING (version_id, row_no)
+)
+SELECT version_id, version_no, current_stage AS previous_stage, coalesce(row_count, 0) AS row_count,
+    coalesce(fraud_count, 0) AS fraud_count, average_precision, roc_auc, CASE
+        WHEN row_number() OVER (
+            ORDER BY round(average_precision, 12) DESC, current_stage = 'Production' DESC, version_no DESC
+        ) = 1 THEN 'Production'
+        WHEN current_stage = 'Production' THEN 'Archived'
+        ELSE current_stage
+    END AS new_stage
+FROM models LEFT JOIN {metrics("margins", "version_id", "margin")} USING (version_id)
 """

@@ -1,18 +1,33 @@
 """What batch jobs write, and what happens when they run again."""
 
 import re
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.operators import preprocessing
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.registry import Registry
-from riskloom.plans import drift, features, ingestion, ingestion_sql, inputs, registry, scoring, validation
+from riskloom.plans import (
+    drift,
+    features,
+    ingestion,
+    ingestion_sql,
+    inputs,
+    performance,
+    registry,
+    registry_sql,
+    scoring,
+    scoring_sql,
+    validation,
+)
 from riskloom.schema import ID
 from riskloom.settings import DEFAULTS
+from riskloom.sources.csv_files import read_csv
 from riskloom.sources.documents import read_document
 from riskloom.sources.store import KeyedTable, Table
-from tests.support import Stopped, assert_same_rows, read_rows, run_sql, write_tables
+from tests.support import Stopped, arrow_table, assert_same_rows, read_rows, run_sql, write_tables
 
 
 def _some_columns(folder, name, columns, target):
@@ -29,6 +44,34 @@ def test_the_gate_reports_and_then_names_the_failed_checks(spark, odd_dir, tmp_p
     assert (report["column_count"], report["fraud_rate"]) == (2, None)
 
 
+@pytest.mark.parametrize(
+    ("amount", "one_fraud_in", "check"),
+    [("id - 1", 50, "transaction_amount_is_positive"), ("5", 2, "fraud_rate_within_expected_range")],
+)
+def test_one_defect_fails_one_check(spark, tmp_path, amount, one_fraud_in, check):
+    columns = f"double({amount}) AS transaction_amt", f"int(id % {one_fraud_in} = 0) AS is_fraud"
+    spark.range(10_000).selectExpr(*columns).write.parquet(f"{tmp_path}/input")
+    with pytest.raises(validation.ValidationError):
+        validation.validate(spark, f"{tmp_path}/input", f"{tmp_path}/report")
+    assert read_document(spark, f"{tmp_path}/report")["failed_checks"] == [check]
+
+
+def test_category_lists_too_large_for_one_document_are_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(preprocessing, "MAX_CATEGORY_LIST_BYTES", 100)
+    with pytest.raises(ValueError, match="use category_dictionary"):
+        features.feature_metadata(spark, odd_dir)
+
+
+def test_headers_stay_headers_when_the_scan_is_cut_differently(spark, tmp_path):
+    for number in range(8):
+        (tmp_path / f"{number}.csv").write_text(f"TransactionID\n{number}\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    rows = read_csv(session, str(tmp_path))
+    session.conf.set("spark.sql.files.minPartitionNum", 8)
+    assert sorted(rows.collect()) == [(number,) for number in range(8)]
+
+
 def test_preprocessing_skips_absent_features_and_replaces_its_outputs(spark, tmp_path):
     paths = [f"{tmp_path}/{name}" for name in ("processed", "baseline", "metadata")]
     settings = DEFAULTS.updated({"preprocessing": {"baseline_rows": 2}})
@@ -38,7 +81,7 @@ def test_preprocessing_skips_absent_features_and_replaces_its_outputs(spark, tmp
 
     processed, baseline = (Table(spark, path).read().orderBy(ID).drop(ID).collect() for path in paths[:2])
     assert processed == [(4, 1, 0, 0, 4, 1, 0), (2.5, 0, 0, 0, 2.5, 1, 1), (1, 0, 0, 0, 1, 1, 0)]
-    assert baseline == processed[:2]
+    assert baseline == processed[:2] and spark.read.parquet(paths[0]).count() == 3
     metadata = read_document(spark, paths[2])
     assert metadata["total_rows"] == 3 and metadata["features"][1]["category_values"] == ["amex", "visa"]
 
@@ -61,13 +104,20 @@ def test_monitoring_compares_shared_columns_and_alerts(spark, odd_dir, tmp_path)
 
     report = read_document(spark, f"{tmp_path}/out/drift_metrics")
     drifted = {column["column_name"]: column["drifted"] for column in report["columns"]}
-    assert drifted == {"v1": True, "card4": False, "transaction_hour": False, "transaction_day": False}
+    assert drifted == {"v1": True, "card4": False}
+    assert (report["share_drifted_columns"], report["dataset_drift"]) == (0.5, True)
     (kept,) = (tmp_path / "out/drift_reports").glob("*/*/*/*")
     assert re.search(r"/\d{4}/\d\d/\d\d/\d{6}$", str(kept)) and read_document(spark, str(kept)) == report
 
     assert not drift.monitor(spark, reference, reference, f"{tmp_path}/out").first().drift_detected
     (alert,) = Table(spark, f"{tmp_path}/out/alerts").read().collect()
-    assert "1 of 4 columns" in alert.message and "v1: wasserstein" in alert.message
+    assert "1 of 2 columns" in alert.message and "v1: wasserstein" in alert.message
+
+
+def test_monitoring_keeps_a_supplied_derived_column_and_invents_none(spark):
+    sides = (spark.range(9).selectExpr(f"{hour} AS transaction_hour", "2D AS transaction_amt") for hour in (3, 20))
+    results = drift.drift_summary(*sides, DEFAULTS).first()["columns"]
+    assert {each.column_name: each.drifted for each in results} == {"transaction_hour": True, "transaction_amt": False}
 
 
 def test_monitoring_with_nothing_to_compare_fails(spark, odd_dir, tmp_path):
@@ -107,6 +157,18 @@ def test_scoring_again_adds_no_second_score(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == first.num_rows
 
 
+def test_a_later_load_scores_only_what_changed_and_fits_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    feed = sorted(read_rows(odd_dir, "live_transactions"), key=lambda row: (row["received_at"], row["delivery_id"]))
+    kept = {name: read_rows(odd_dir, name) for name in ("card_transactions", "model_versions", "model_trees")}
+    folder, out = write_tables(tmp_path / "data", live_transactions=feed[:300], **kept), f"{tmp_path}/out"
+    before = scoring.backfill_scores(spark, folder, out).count()
+    pq.write_table(arrow_table("live_transactions", feed), f"{folder}/live_transactions.parquet")
+    monkeypatch.delattr(Preprocessor, "fit")
+    assert_same_rows(scoring.backfill_scores(spark, folder, out), run_sql(scoring_sql.BACKFILL_SCORES, folder))
+    changed = {row[ID] for row in feed[300:] if row["delivery_id"] != feed[299]["delivery_id"]} - {None}
+    assert spark.read.parquet(f"{out}/scores").count() == before + len(changed)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -126,8 +188,13 @@ def test_loads_may_overlap_and_come_in_any_order(spark, odd_dir, tmp_path, job,
     assert_same_rows(result, run_sql(sql, odd_dir))
 
 
-def test_promotion_is_stored_in_one_write(spark, odd_dir, tmp_path):
-    promoted = registry.promote_model_version(spark, odd_dir, str(tmp_path))
+def test_promotion_is_stored_in_one_write_however_often_it_is_retried(spark, odd_dir, tmp_path, stop_before_write):
+    stop_before_write("/done")
+    with pytest.raises(Stopped):
+        registry.promote_model_version(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        promoted = registry.promote_model_version(spark, odd_dir, str(tmp_path))
+        assert_same_rows(promoted, run_sql(registry_sql.PROMOTE_MODEL_VERSION, odd_dir))
     stored = Registry(spark, f"{tmp_path}/registry").read().selectExpr("version_id", "current_stage AS new_stage")
     assert_same_rows(stored, promoted.select("version_id", "new_stage"))
     assert len(list((tmp_path / "registry").iterdir())) == 1
@@ -145,3 +212,19 @@ def test_a_rejected_batch_is_quarantined_with_its_reasons(spark, odd_dir, tmp_pa
         (4, "required", '{"TransactionAmt":null}'),
     ]
     assert_same_rows(summaries, answered.where("accepted").select(*summaries.columns).distinct())
+    responses = Table(spark, f"{tmp_path}/batch_requests/responses").read()
+    ((model_name, scored_at),) = responses.select("model_name", "scored_at").distinct().collect()
+    assert model_name == "card_risk" and abs(datetime.now(UTC) - scored_at.replace(tzinfo=UTC)) < timedelta(minutes=20)
+
+
+def test_each_evaluation_is_appended_with_its_time(spark, odd_dir, tmp_path):
+    first, second = (performance.evaluation_summary(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    stored = Table(spark, f"{tmp_path}/version_metrics").read()
+    assert_same_rows(stored.drop("evaluated_at"), first.union(second))
+    assert stored.select("evaluated_at").distinct().count() == 2
+
+
+def test_valid_records_are_stored_as_accepted(spark, odd_dir, tmp_path):
+    validation.request_rule_violations(spark, odd_dir, str(tmp_path))
+    accepted = Table(spark, f"{tmp_path}/accepted_records").read()
+    assert_same_rows(accepted, run_sql(scoring_sql.FILL_REQUEST_DEFAULTS, odd_dir))

@@ -26,6 +26,7 @@ from riskloom.plans import (
     stages,
     training,
     validation,
+    versioning,
 )
 from riskloom.session import build_session
 from riskloom.sources.documents import read_settings
@@ -33,7 +34,7 @@ from riskloom.streaming import exports, feed, serving
 from riskloom.streaming.runner import Pace
 
 _BATCH = (ingestion, validation, features, sampling, training, experiments, evaluation, explanation, scoring)
-_MODULES = (stages, *_BATCH, performance, drift, registry, exports, feed, serving)
+_MODULES = (stages, *_BATCH, performance, drift, registry, versioning, exports, feed, serving)
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int}
 
 

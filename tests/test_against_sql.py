@@ -59,6 +59,7 @@ def test_sample_with_odd_rows(checks, name):
         "prepare_live_features",
         "refresh_card_stats",
         "roc_curve",
+        "stream_match_predictions",
         "stream_running_card_features",
     ],
 )
@@ -77,6 +78,7 @@ def test_plans_for_large_data(spark, odd_dir, large_plans, name):
         "score_batch_requests",
         "stream_card_stats",
         "validate_transactions",
+        "version_training_data",
     ],
 )
 def test_empty_tables(spark, tmp_path, name):

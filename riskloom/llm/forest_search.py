@@ -74,7 +74,7 @@ class ForestIndex:
 
 
 def build_index(
-    vectors: DataFrame, trees: int = 8, leaf_rows: int = 32, sample_rows: int = 32_768, seed: int = 42
+    vectors: DataFrame, trees: int = 4, leaf_rows: int = 32, sample_rows: int = 32_768, seed: int = 42
 ) -> ForestIndex:
     """Index all rows of ``vectors`` (``vec_id``, ``embedding``).
 

@@ -190,7 +190,7 @@ def _extend(texts: DataFrame, seeds: DataFrame, winnow: _Winnow) -> DataFrame:
     sources = (
         seeds.join(_excerpts(texts, seeds, winnow), _EXCERPT)
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("source_id", "block", "seeds", "excerpt")).alias("sources"))
+        .agg(F.collect_set(F.struct("source_id", "block", "seeds", "excerpt")).alias("sources"))
     )
     schema = "doc_id bigint, variant bigint, digest binary, spans array<int>"
     return map_rows(texts.join(sources, _DOCUMENT), grow, schema)

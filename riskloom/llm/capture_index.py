@@ -36,9 +36,9 @@ def index_captures(records: DataFrame, shards: int | None = None, fan_in: int =
     """Index the responses and revisits among the ``records`` of ``warc.read_archives``.
 
     Each task sorts the captures of the files it reads, and ``external_merge`` merges these runs. Returns one row per
-    capture: ``shard`` and ``position``, which give the global order, ``url_key``, ``timestamp``, what the record says
-    and where it lies, and the CDXJ ``line``. Captures with equal key and time follow the order of their JSON text. A
-    URL with very many captures continues over several shards.
+    capture: its ``position`` in the global order, ``shard``, ``url_key``, ``timestamp``, what the record says and
+    where it lies, and the CDXJ ``line``. Captures with equal key and time follow the order of their JSON text. A URL
+    with very many captures continues over several shards.
     """
     timestamp = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), r"\D", ""), 14, "0")
     line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct(*_DETAILS)))
@@ -47,5 +47,5 @@ def index_captures(records: DataFrame, shards: int | None = None, fan_in: int =
     return (
         merge_runs(lines, shards, fan_in)
         .withColumn("details", F.from_json(details, records.select(*_DETAILS).schema))
-        .select("shard", "position", key.alias("url_key"), time.alias("timestamp"), "details.*", "line")
+        .select("position", "shard", key.alias("url_key"), time.alias("timestamp"), "details.*", "line")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import in_lots, map_rows
 from riskloom.llm.frames import shuffle_partitions
 from riskloom.session import materialize
+from riskloom.sources.tables import literal_frame
 
 PAGE_BYTES = 64 * 1024
 SAMPLES_PER_SHARD = 32
@@ -27,8 +28,8 @@ SAMPLES_PER_SHARD = 32
 def merge_runs(lines: DataFrame, shards: int | None = None, fan_in: int = 512) -> DataFrame:
     """Sort each partition of the text column ``line`` into a run, and merge the runs by code point.
 
-    Returns ``shard``, ``position`` within it, and ``line``; ordering by the first two orders the lines. There are at
-    most ``shards`` shards, by default the session's shuffle partitions. Lines must not be null or hold line feeds.
+    Returns each ``line`` with its ``position`` among all, from 0, and the ``shard`` that merged it. There are at most
+    ``shards`` shards, by default the session's shuffle partitions. Lines must not be null or hold line feeds.
     """
     if fan_in < 2:
         raise ValueError("A merge needs at least two inputs")
@@ -43,7 +44,11 @@ def merge_runs(lines: DataFrame, shards: int | None = None, fan_in: int = 512) -
         stride = fan_in**later_passes
         merged = _merge_pass(runs, splitters[stride - 1 :: stride], fan_in)
         runs = merged.select("run", "line")
-    return merged.select("shard", "position", F.col("line").cast("string").alias("line"))
+    merged = materialize(merged)
+    sizes = dict(sorted(merged.groupBy("shard").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    numbered = merged.join(F.broadcast(literal_frame(lines.sparkSession, starts, "shard int, start bigint")), "shard")
+    return numbered.selectExpr("start + position AS position", "shard", "string(line) AS line")
 
 
 def loser_tree_merge[T](runs: Sequence[Iterator[T]]) -> Iterator[T]:

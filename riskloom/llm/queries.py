@@ -93,7 +93,7 @@ def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None
     write_archives(read_corpus(spark, data_dir, "pages"), folder)
     index = index_captures(read_archives(spark, folder, with_payloads=False))
     stated = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    return index.select(*stated, "url_key", "shard", "position")
+    return index.select(*stated, "url_key", "position")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

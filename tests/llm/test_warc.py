@@ -58,7 +58,7 @@ def test_round_trip_stores_each_payload_once(spark, folder):
 def test_the_index_is_ordered_and_locates_each_record(spark, folder):
     entries = sorted(index_captures(read_archives(spark, folder, with_payloads=False), shards=6).collect())
     keys = [(entry.url_key, entry.timestamp) for entry in entries]
-    assert len(entries) == len(PAGES) and keys == sorted(keys)
+    assert [entry.position for entry in entries] == list(range(len(PAGES))) and keys == sorted(keys)
     history = [entry for entry in entries if entry.url_key == "org,example)/hot"]
     assert [entry.page_id for entry in history] == list(range(39, -1, -1)) and history[0].shard < history[-1].shard
     assert history[-1].timestamp == "20231114221320"
@@ -111,5 +111,5 @@ def test_many_runs_are_merged_in_several_passes_of_small_pages(spark, monkeypatc
     draw = random.Random(4)
     lines = ["".join(draw.choices("ab é😀", k=draw.randrange(6))) for _ in range(900)]
     merged = sorted(merge_runs(literal_frame(spark, zip(lines), "line string").repartition(7), 6, fan_in=3).collect())
-    assert [row.line for row in merged] == sorted(lines)
+    assert [(row.position, row.line) for row in merged] == list(enumerate(sorted(lines)))
     assert max(Counter(row.shard for row in merged).values()) < 450

@@ -15,7 +15,7 @@ from riskloom.sources.store import KeyedTable, Table
 from riskloom.streaming import feed, feed_sql, serving, serving_sql
 from riskloom.streaming.exports import ingest_csv_folder
 from riskloom.streaming.runner import Pace
-from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, read_rows, run_sql, write_tables
 
 FEED, LOG, REQUESTS = "live_transactions", "prediction_log", "score_requests"
 

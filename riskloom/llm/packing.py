@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import in_lots, map_rows
 from riskloom.llm.frames import utf8
-from riskloom.llm.tokenizing import ID_TYPE, Encoder
+from riskloom.llm.tokenizing import ID_TYPE, worker_encoder
 
-TEXT_BYTES_AT_ONCE = 512 * 1024
 SEQUENCE_BITS = 33
 FILLERS_PER_WINDOW = 16
 
@@ -65,14 +64,12 @@ def pack_documents(
     """
     if capacity < 1 or pool_windows < 1:
         raise ValueError("The capacity and the pool must be positive")
-    end = end_id.to_bytes(ID_TYPE.itemsize, "little")
+    encoder, end = worker_encoder(docs.sparkSession, tokenizer), end_id.to_bytes(ID_TYPE.itemsize, "little")
 
     def pieces(rows: Iterator[tuple]) -> Iterator[_Piece]:
-        encoder = None
-        for lot in in_lots(rows, lambda row: 64 + len(row[1]), TEXT_BYTES_AT_ONCE):
-            encoder = encoder or Encoder(tokenizer)
-            for (doc_id, _), ids in zip(lot, encoder.encode([text for _, text in lot])):
-                yield from _Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize + 1, ids + end).cut(capacity)
+        for doc_id, text in rows:
+            ids = encoder().encode(text) + end
+            yield from _Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, ids).cut(capacity)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         sequence_ids = count(TaskContext.get().partitionId() << SEQUENCE_BITS)
@@ -118,14 +115,18 @@ def fill_windows(sizes: Sequence[int], capacity: int, most: int) -> list[list[in
 
     The count starts at the least that the total allows, and rises in doubling steps while a window is over capacity.
     """
-    windows, step = -(-sum(sizes) // capacity), 1
-    while True:
+
+    def fitting(windows: int) -> list[list[int]] | None:
         partition = difference(sizes, windows)
-        if all(total <= capacity for total, _ in partition):
-            return sorted(sorted(items) for _, items in partition)
-        if windows >= most:
-            return None
-        windows, step = min(most, windows + step), 2 * step
+        fits = all(total <= capacity for total, _ in partition)
+        return sorted(sorted(items) for _, items in partition) if fits else None
+
+    roomiest, windows, step = fitting(most), -(-sum(sizes) // capacity), 1
+    while roomiest and windows < most:
+        if tighter := fitting(windows):
+            return tighter
+        windows, step = windows + step, 2 * step
+    return roomiest
 
 
 def _pack_pool(pool: list[_Piece], capacity: int, max_padding: float) -> list[list[_Piece]]:

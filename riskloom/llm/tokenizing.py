@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Callable
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 750_000
+MAX_REMEMBERED_WORDS = 1_250_000
 MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 256
 
-_PROBE = " Two  words,\tit's\n\n4 2 ́a\r\n- -\x0b\x0cΟΔΟΣ end. "
+_PROBE = " Two  words,\tit's\n\n4 2 ́a\r\n- -\x0b\x0cΟΔΟΣ end. ".encode()
+_DIVIDER = b" ^ "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -23,6 +25,21 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's ``Encoder``.
+
+    A worker keeps a broadcast value from task to task, and with it the words that the encoder has remembered.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids, without special tokens.
 
@@ -38,27 +55,33 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        probe = _PROBE.encode()
-        self._by_word = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
+        self._divider = self._encode(_DIVIDER)
+        self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text."""
         if not self._by_word:
-            return self._encode(texts)
+            return self._encode(text)
         if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
+        words = text.split()
+        new = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
         for start in range(0, len(new), WORDS_AT_ONCE):
             some = new[start : start + WORDS_AT_ONCE]
-            ids = self._encode(some)
+            ids = self._encode_words(some)
             self._known.update(zip(some, ids))
             self._known_bytes += sum(map(len, some)) + sum(map(len, ids))
-        return [b"".join(map(self._known.__getitem__, each)) for each in words]
-
-    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        ends = (np.cumsum([0, *map(len, ids)]) * ID_TYPE.itemsize).tolist()
-        return [flat[begin:end] for begin, end in zip(ends, ends[1:])]
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """One call for all words, with a divider after each; word by word if its id also turns up elsewhere."""
+        if len(self._divider) == ID_TYPE.itemsize:
+            ids = self._encode(_DIVIDER.join(words) + _DIVIDER)
+            ends = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == int.from_bytes(self._divider, "little")).tolist()
+            if len(ends) == len(words):
+                return [ids[4 * (last + 1) : 4 * end] for last, end in pairwise([-1, *ends])]
+        return list(map(self._encode, words))
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()

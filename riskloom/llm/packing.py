@@ -20,6 +20,7 @@ from riskloom.llm.batches import in_lots, map_rows
 from riskloom.llm.frames import utf8
 from riskloom.llm.tokenizing import ID_TYPE, worker_encoder
 
+TEXT_BYTES_AT_ONCE = 128 * 1024
 SEQUENCE_BITS = 33
 FILLERS_PER_WINDOW = 16
 
@@ -67,9 +68,9 @@ def pack_documents(
     encoder, end = worker_encoder(docs.sparkSession, tokenizer), end_id.to_bytes(ID_TYPE.itemsize, "little")
 
     def pieces(rows: Iterator[tuple]) -> Iterator[_Piece]:
-        for doc_id, text in rows:
-            ids = encoder().encode(text) + end
-            yield from _Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, ids).cut(capacity)
+        for lot in in_lots(rows, lambda row: 64 + len(row[1]), TEXT_BYTES_AT_ONCE):
+            for (doc_id, _), ids in zip(lot, encoder().encode([text for _, text in lot])):
+                yield from _Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize + 1, ids + end).cut(capacity)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         sequence_ids = count(TaskContext.get().partitionId() << SEQUENCE_BITS)

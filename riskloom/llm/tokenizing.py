@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from itertools import filterfalse, pairwise
+from collections.abc import Callable, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_250_000
-MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
+
+# Remembered words lie in a table of 2 ** TABLE_BITS slots, 64 MB for 16-bit ids. A new word evicts its slot's last one.
+TABLE_BITS = 21
+SLOT_BYTES = 15
+SLOT_IDS = 7
+
 WORDS_AT_ONCE = 256
 
 _PROBE = " Two  words,\tit's\n\n4 2 ́a\r\n- -\x0b\x0cΟΔΟΣ end. ".encode()
@@ -44,7 +48,7 @@ class Encoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids, without special tokens.
 
     A tokenizer that drops white space encodes a text as it does the text's words, one after the other. Most words
-    recur, so for such a tokenizer each is encoded once and remembered.
+    recur, so for such a tokenizer their ids are remembered.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,35 +57,68 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._keys = np.zeros((2**TABLE_BITS, 2), np.uint64)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids_and_count = np.zeros((2**TABLE_BITS, SLOT_IDS + 1), id_type)
         self._divider = self._encode(_DIVIDER)
-        self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
+        self._by_word = np.array_equal(self._encode(_PROBE), np.concatenate(list(map(self._encode, _PROBE.split()))))
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text."""
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each text."""
         if not self._by_word:
-            return self._encode(text)
-        if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        new = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            some = new[start : start + WORDS_AT_ONCE]
-            ids = self._encode_words(some)
-            self._known.update(zip(some, ids))
-            self._known_bytes += sum(map(len, some)) + sum(map(len, ids))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One call for all words, with a divider after each; word by word if its id also turns up elsewhere."""
-        if len(self._divider) == ID_TYPE.itemsize:
+            return [self._encode(text).tobytes() for text in texts]
+        joined = b" ".join([*texts, b" " * SLOT_BYTES])
+        data = np.frombuffer(joined, np.uint8)
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+        pool, firsts, counts = self._look_up(joined, starts, ends)
+        before = np.append(0, np.cumsum(counts))
+        ids = pool[np.repeat(firsts - before[:-1], counts) + np.arange(before[-1])].astype(ID_TYPE)
+        bounds = before[np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))]
+        return [ids[begin:end].tobytes() for begin, end in pairwise(bounds)]
+
+    def _look_up(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and for each word where its own begin in it and how many they are."""
+        keys, slots = _keys_and_slots(text, starts, ends)
+        held, known = self._keys.take(slots, axis=0), self._ids_and_count.take(slots, axis=0)
+        firsts, counts = np.arange(0, known.size, SLOT_IDS + 1), known[:, SLOT_IDS].astype(np.intp)
+        missed = np.flatnonzero((held[:, 0] != keys[:, 0]) | (held[:, 1] != keys[:, 1]))
+        if not len(missed):
+            return known.ravel(), firsts, counts
+        new: dict[bytes, int] = {}
+        numbers = [new.setdefault(text[a:b], len(new)) for a, b in zip(starts[missed].tolist(), ends[missed].tolist())]
+        ids, sizes = map(np.concatenate, zip(*map(self._encode_words, batched(new, WORDS_AT_ONCE))))
+        firsts[missed], counts[missed] = np.array([known.size + np.cumsum(sizes) - sizes, sizes])[:, numbers]
+        pool = np.concatenate([known.ravel(), ids.astype(known.dtype)])
+
+        kept = missed[(ends[missed] - starts[missed] <= SLOT_BYTES) & (counts[missed] <= SLOT_IDS)]
+        kept = kept[np.unique(slots[kept], return_index=True)[1]]
+        own_ids = pool.take(firsts[kept, None] + np.arange(SLOT_IDS), mode="clip")
+        self._keys[slots[kept]], self._ids_and_count[slots[kept]] = keys[kept], np.column_stack([own_ids, counts[kept]])
+        return pool, firsts, counts
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and each word's number of them.
+
+        It takes one call with a divider after each word, unless the divider's id also turns up elsewhere.
+        """
+        if len(self._divider) == 1:
             ids = self._encode(_DIVIDER.join(words) + _DIVIDER)
-            ends = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == int.from_bytes(self._divider, "little")).tolist()
-            if len(ends) == len(words):
-                return [ids[4 * (last + 1) : 4 * end] for last, end in pairwise([-1, *ends])]
-        return list(map(self._encode, words))
+            if len(ends := np.flatnonzero(ids == self._divider)) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = list(map(self._encode, words))
+        return np.concatenate(each), np.array(list(map(len, each)))
 
-    def _encode(self, text: bytes) -> bytes:
+    def _encode(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return np.array(encoding.ids, ID_TYPE)
+
+
+def _keys_and_slots(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key is a word's bytes and its length. That of a word too long for a slot equals no stored key."""
+    sizes, eights = np.minimum(ends - starts, SLOT_BYTES + 1), np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    low = eights[starts] & masks.take(sizes, mode="clip")
+    high = eights[starts + 8] & masks[:8].take(sizes - 8, mode="clip") | sizes.astype(np.uint64) << 56
+    mixed = low * 0x9E3779B97F4A7C15 + high
+    return np.column_stack([low, high]), ((mixed ^ mixed >> 32) * 0xC2B2AE3D27D4EB4F >> 64 - TABLE_BITS).astype(np.intp)

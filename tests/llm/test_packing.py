@@ -37,10 +37,11 @@ def test_windows_hold_every_item_once_and_differ_by_at_most_one_item(sizes, wind
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "TABLE_BITS", 8)
     texts = [text or "" for _, text in ODD_TEXTS] + ["e ́ á we 'll 12,5% a^ ^ ^^ <|endoftext|>x", "x" * 5_000]
+    texts += ["x" * 14, "x" * 15, "x" * 16, "x" * 15 + "y", "x", "x\x00", "1234567 12345678"] * 2
     encoder = Encoder(read_tokenizer(name))
-    found = [np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() for text in texts]
+    found = [np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() for text in texts]
     assert found == _ids(read_tokenizer(name), texts)
 
 

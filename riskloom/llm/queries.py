@@ -65,7 +65,8 @@ def approx_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its slot in a mixture that weighs sources by size, but none above the average source."""
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
+    # The text only breaks ties here, so its hash is shuffled in its place.
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", F.xxhash64("text").alias("text"))
     return mix_sources(docs, balanced_weights(docs)).drop("text")
 
 

@@ -8,8 +8,19 @@ import pytest
 
 from riskloom.operators import trees
 from riskloom.operators.runs import stored_registry
-from riskloom.plans import drift, performance, registry, scoring, validation, versioning
-from riskloom.schema import AMOUNT, ID, LABEL, PROBABILITY, TRANSACTION_COLUMNS
+from riskloom.plans import (
+    drift,
+    evaluation,
+    features,
+    ingestion,
+    performance,
+    registry,
+    sampling,
+    scoring,
+    validation,
+    versioning,
+)
+from riskloom.schema import AMOUNT, CARD, FEATURES, ID, LABEL, PROBABILITY, TIME, TRANSACTION_COLUMNS
 from riskloom.sources.store import json_report
 from tests.support import write_tables
 
@@ -44,10 +55,188 @@ def _models(*models):
     }
 
 
+def _export_lines(files):
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]
+    return _rows("line_id file_name line_no line_text", *((number, *line) for number, line in enumerate(lines)))
+
+
+def _slots(*names):
+    return [f"feature_vector[{FEATURES.index(name)}]" for name in names]
+
+
 def _assert_rows(result, *expected):
     assert [tuple(row) for row in sorted(result.collect())] == [pytest.approx(row) for row in expected]
 
 
+def _for_each_job(results):
+    return pytest.mark.parametrize(("job", "expected"), results.items(), ids=[job.__name__ for job in results])
+
+
+@pytest.fixture(scope="module")
+def four_and_four(tmp_path_factory):
+    """From history to feed, c1 rises by 2 and the share of T in m1 falls from 3/4 to 1/4. Payment 5 comes twice."""
+    names, week = f"{ID} {TIME} {CARD} {AMOUNT} c1 m1 {LABEL}", 7 * 86_400
+    history = _rows(
+        names,
+        (1, 0, 7, 10, 1, "T", 0),
+        (2, 0, 7, 20, 2, "T", 1),
+        (3, week, 7, 60, 3, "T", None),
+        (4, week + 1, 7, math.nan, 4, "F", 1),
+    )
+    feed = _rows(
+        names,
+        (5, 0, 7, 100, 3, "T", None),
+        (5, -1, 7, 4, 4, "F", 0),
+        (6, 90_000, 7, 8, 5, "F", 0),
+        (7, None, None, 1, 6, "F", None),
+    )
+    return write_tables(tmp_path_factory.mktemp("four"), card_transactions=history, live_transactions=_feed(feed))
+
+
+@_for_each_job(
+    {
+        drift.drift_wasserstein: ("c1", 4, 4, 2, 2 / math.sqrt(5 / 4), True),
+        drift.drift_ks: ("c1", 4, 4, 1 / 2, 2 * (math.exp(-1) - math.exp(-4) + math.exp(-9) - math.exp(-16)), False),
+        drift.drift_psi: ("c1", 5, 2 * 0.2499 * math.log(2500) + 0.4999 * math.log(5000), True),
+        drift.drift_jensen_shannon: ("m1", 2, 0, math.sqrt(3 / 4 * math.log(3 / 2) + math.log(1 / 2) / 4), True),
+        drift.drift_chi_square: ("m1", 0, 4 / 3 + 4, 1, math.erfc(math.sqrt(8 / 3)), True),
+        drift.drift_proportion_z: ("m1", 4, 4, 3 / 4, 1 / 4, -math.sqrt(2), False),
+        features.numeric_medians: ("c1", 4, 2.5),
+        features.category_modes: ("m1", "T", 3, 0),
+    }
+)
+def test_figures_of_one_column(spark, four_and_four, job, expected):
+    _assert_rows(job(spark, four_and_four).where(f"column_name = '{expected[0]}'"), expected)
+
+
+@_for_each_job(
+    {
+        features.engineer_features: [(5, 7, 23, 6, 6, 2), (6, 7, 1, 1, 6, 2), (7, None, None, None, None, None)],
+        features.point_in_time_card_features: [
+            (1, 0, None, 0, None),
+            (2, 0, None, 0, None),
+            (3, 2, 15, 2, 15),
+            (4, 3, 30, 1, 60),
+        ],
+        sampling.holdout_class_balance: [("holdout", 1, 4, 4, 1, 1, 1), ("train", 3, 1, 3, 2, 1, 1 / 2)],
+    }
+)
+def test_figures_of_transactions(spark, four_and_four, job, expected):
+    _assert_rows(job(spark, four_and_four), *expected)
+
+
+@_for_each_job(
+    {
+        features.preprocess_transactions: [(1, 10, 1, 0, 30), (2, 20, 1, 0, 30), (3, 60, 1, 0, 30), (4, 20, 0, 0, 30)],
+        features.baseline_snapshot: [(1, 10, 1, 0, 30), (2, 20, 1, 0, 30), (3, 60, 1, 0, 30), (4, 20, 0, 0, 30)],
+        features.prepare_live_features: [(5, 4, 0, 23, 30), (6, 8, 0, 1, 30), (7, 1, 0, 0, 30)],
+        features.preprocess_without_leakage: [
+            (1, 10, 0, 0, 30),
+            (2, 20, 0, 0, 30),
+            (3, 60, 0, 0, 30),
+            (4, 20, -1, 0, 30),
+        ],
+    }
+)
+def test_prepared_features(spark, four_and_four, job, expected):
+    slots = _slots(AMOUNT, "m1", "transaction_hour", "amt_per_card")
+    _assert_rows(job(spark, four_and_four).selectExpr(ID, *slots), *expected)
+
+
+@pytest.fixture(scope="module")
+def two_weeks(tmp_path_factory):
+    """A version that ranks its first week right and its second wrong, with a failed call and an unknown outcome."""
+    later = MONDAY + timedelta(7)
+    first = (0, 1, MONDAY, 0.9, 1), (1, 1, MONDAY, 0.5, 0), (2, 1, MONDAY, math.nan, 1)
+    second = (3, 2, later, 0.5, 1), (4, 2, later, 0.7, 0), (5, 3, later, 1 / 32, None)
+    log = _rows(f"prediction_id batch_id scored_at {PROBABILITY} {LABEL}", *first, *second, first[0])
+    return write_tables(tmp_path_factory.mktemp("weeks"), prediction_log=[{**row, "version_id": 1} for row in log])
+
+
+@_for_each_job(
+    {
+        performance.assign_risk_levels: [
+            (0, True, "CRITICAL", 0.9),
+            (1, True, "HIGH", 0.5),
+            (2, None, None, None),
+            (3, True, "HIGH", 0.5),
+            (4, True, "HIGH", 0.7),
+            (5, False, "LOW", 0.0312),
+        ],
+        performance.batch_summary: [(1, 3, 1, 2, 0.9), (2, 2, 0, 2, 0.7), (3, 1, 0, 0, 1 / 32)],
+        performance.precision_recall_curve: [
+            (0.5, 4, 2, 1 / 2, 1),
+            (0.7, 2, 1, 1 / 2, 1 / 2),
+            (0.9, 1, 1, 1, 1 / 2),
+            (2, 0, 0, 1, 0),
+        ],
+        performance.roc_curve: [(0.5, 2, 2, 1, 1), (0.7, 1, 1, 1 / 2, 1 / 2), (0.9, 1, 0, 1 / 2, 0), (2, 0, 0, 0, 0)],
+        performance.risk_level_outcomes: [
+            ("CRITICAL", 1, 0.9, 1, 1, 1, 1 / 2),
+            ("HIGH", 3, 1.7 / 3, 3, 1, 1 / 3, 1 / 2),
+            ("LOW", 1, 1 / 32, 0, 0, None, 0),
+        ],
+        performance.weekly_model_performance: [
+            (date(2025, 7, 7), 2, 1, 1, 1, 2 / 3, 1),
+            (date(2025, 7, 14), 2, 1, 1 / 2, 0, 2 / 3, 1 / 2),
+        ],
+        drift.prediction_drift: [
+            (date(2025, 7, 7), 2, 0.7, 1, 0, False),
+            (date(2025, 7, 14), 3, (1.2 + 1 / 32) / 3, 2 / 3, (15 / 32 / 3 + 0.2 / 6 + 0.2 / 2) / 0.2, True),
+        ],
+    }
+)
+def test_reports_from_the_log(spark, two_weeks, job, expected):
+    _assert_rows(job(spark, two_weeks).drop("version_id", "first_scored_at"), *expected)
+
+
+@_for_each_job(
+    {
+        evaluation.evaluate_production_model: [(2, 2, 1, 1 / 2, 1, 1, 1, 1, 1)],
+        evaluation.early_stopping_curve: [(2, 1, 1 / 2, False), (2, 2, 1, True)],
+        registry.latest_model_per_stage: [("card_risk", "Production", 2, 2, None, 2)],
+    }
+)
+def test_a_model_whose_second_tree_corrects_the_first(spark, tmp_path, job, expected):
+    history = [{ID: number, "v1": 2 * (number % 2), LABEL: number % 2} for number in range(10)]
+    models = _models(("Production",), ("Production", _stump("v1", 1, -1), _stump("v1", -2, 2)))
+    _assert_rows(job(spark, write_tables(tmp_path, card_transactions=history, **models)), *expected)
+
+
+@_for_each_job(
+    {
+        features.engineer_export_features: [
+            ("a.csv", 1, None, 2, 1, 0, 3, 2),
+            ("a.csv", 2, None, 4, 23, 6, 3, 2),
+            ("b.csv", 1, None, 5, 0, 0, 5, 1),
+        ],
+        ingestion.export_feature_columns: [
+            ("a.csv", CARD, 1, 2, "numeric", False),
+            ("a.csv", AMOUNT, 0, 2, "numeric", True),
+            ("b.csv", "product_cd", 1, 1, "categorical", False),
+            ("b.csv", AMOUNT, 0, 1, "numeric", True),
+        ],
+    }
+)
+def test_files_with_different_columns(spark, tmp_path, job, expected):
+    files = {
+        "a.csv": ["card1,TransactionDT,TransactionAmt", "7,3600,2", "7.0,-1,4"],
+        "b.csv": ["TransactionAmt,ProductCD", "5,W"],
+    }
+    _assert_rows(job(spark, write_tables(tmp_path, export_lines=_export_lines(files))), *expected)
+
+
+def test_an_absent_request_field_takes_its_default_and_a_null_one_does_not(spark, tmp_path):
+    body = '{"TransactionAmt": "5", "C1": null, "card4": null, "C3": 9}'
+    requests = _rows("request_id received_at endpoint_path request_body", (1, MONDAY, "/predict", body))
+    history = _rows(f"{ID} product_cd card4", (1, "C", "amex"), (2, "W", "visa"))
+    folder = write_tables(tmp_path, card_transactions=history, score_requests=requests)
+    filled = 1, 0, 5, "W", 0, 0, None, 0, 87, 0, 1, 0, 0, 0, 12, 3, 5, 1
+    _assert_rows(scoring.fill_request_defaults(spark, folder), filled)
+    slots = _slots("product_cd", "card4", "c1", "c2", "c3", "amt_per_card")
+    _assert_rows(scoring.request_feature_vectors(spark, folder).selectExpr(*slots), (1, 0, 0, 1, 0, 5))
+
+
 @pytest.fixture(scope="module")
 def logged(tmp_path_factory):
     """Version 1 ranks fraud, legitimate, fraud, legitimate. Version 2 has scored the first two the wrong way round."""
@@ -90,9 +279,8 @@ def test_column_drift_table(spark, tmp_path):
 
 def test_validate_export_files(spark, tmp_path):
     files = {"a.csv": ["isFraud,TransactionAmt", "1,5", "0,-1", "2,NA", "0,x", ","], "b.csv": ["card1"]}
-    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]
-    table = _rows("line_id file_name line_no line_text", *((number, *line) for number, line in enumerate(lines)))
-    found = validation.validate_export_files(spark, write_tables(tmp_path, export_lines=table), f"{tmp_path}/out")
+    folder = write_tables(tmp_path, export_lines=_export_lines(files))
+    found = validation.validate_export_files(spark, folder, f"{tmp_path}/out")
     expected = ("a.csv", 4, 1, 1, 1, 1, 2, 1, False), ("b.csv", 0, 0, None, None, None, None, 0, False)
     for rows in (found, json_report(spark, f"{tmp_path}/out/export_reports").read().select(*found.columns)):
         _assert_rows(rows.drop("failed_checks"), *expected)

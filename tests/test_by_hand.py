@@ -237,6 +237,14 @@ def test_an_absent_request_field_takes_its_default_and_a_null_one_does_not(spark
     _assert_rows(scoring.request_feature_vectors(spark, folder).selectExpr(*slots), (1, 0, 0, 1, 0, 5))
 
 
+def test_the_balance_of_the_splits_is_written(spark, tmp_path):
+    folder = write_tables(tmp_path, card_transactions=[{ID: number, LABEL: int(number < 25)} for number in range(100)])
+    sampling.stratified_split(spark, folder, f"{tmp_path}/out")
+    found = sampling.split_class_balance(spark, folder)
+    for rows in (found, json_report(spark, f"{tmp_path}/out/split_balance").read().select(*found.columns)):
+        _assert_rows(rows, ("test", 20, 5, 1 / 4), ("train", 72, 18, 1 / 4), ("validation", 8, 2, 1 / 4))
+
+
 @pytest.fixture(scope="module")
 def logged(tmp_path_factory):
     """Version 1 ranks fraud, legitimate, fraud, legitimate. Version 2 has scored the first two the wrong way round."""

@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark keeps only 100 generated classes by default, and one that it generates again starts out interpreted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

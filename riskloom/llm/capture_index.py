@@ -6,12 +6,18 @@ that ends them, so the order of the lines is that of key and time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.external_merge import merge_runs
+from riskloom.llm.frames import join_hot
 
-_DETAILS = ("page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "file", "offset", "length")
+_DETAILS = (
+    "page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, refers_to bigint,"
+    " file string, offset bigint, length bigint"
+)
 _URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?(\[[^\]]*\]|[^/?#:]*)(:\d*)?([^?#]*)(?:\?([^#]*))?"
 
 
@@ -41,11 +47,48 @@ def index_captures(records: DataFrame, shards: int | None = None, fan_in: int =
     with very many captures continues over several shards.
     """
     timestamp = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), r"\D", ""), 14, "0")
-    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct(*_DETAILS)))
+    details = F.struct(*(field.split()[0] for field in _DETAILS.split(",")))
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(details))
     lines = records.where(F.col("record_type").isin("response", "revisit")).select(line.alias("line"))
-    key, time, details = (F.split("line", " ", 3)[part] for part in range(3))
+    return _entries(merge_runs(lines, shards, fan_in))
+
+
+def write_index(index: DataFrame, folder: str) -> None:
+    """Write an index to a new folder, one text file per shard. In the order of their paths, the files are the index."""
+    lines = index.select(F.format_string("%06d", "shard").alias("shard"), "line")
+    ordered = lines.repartition("shard").sortWithinPartitions("shard", "line")
+    ordered.write.partitionBy("shard").option("maxRecordsPerFile", 0).text(folder)
+
+
+def merge_indexes(
+    spark: SparkSession, folders: Sequence[str], shards: int | None = None, fan_in: int = 512
+) -> DataFrame:
+    """One index, as from ``index_captures``, of the crawls whose own ``write_index`` has left in ``folders``.
+
+    No archive is opened. A capture that several of the indexes list is listed as often.
+    """
+    lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True).toDF("line")
+    return _entries(merge_runs(lines, shards, fan_in))
+
+
+def capture_histories(index: DataFrame) -> DataFrame:
+    """Add each capture's ``capture_no`` within its URL, from 1, and whether its payload has ``changed`` since the last.
+
+    A first capture counts as a change. Both follow from positions in the whole index, so the captures of one URL are
+    never gathered in one task.
+    """
+    starts = index.groupBy("url_key").agg(F.min("position").alias("start"))
+    previous = index.selectExpr("position + 1 AS position", "payload_digest AS previous_digest")
     return (
-        merge_runs(lines, shards, fan_in)
-        .withColumn("details", F.from_json(details, records.select(*_DETAILS).schema))
-        .select("position", "shard", key.alias("url_key"), time.alias("timestamp"), "details.*", "line")
+        join_hot(index, starts, ["url_key"])
+        .join(previous, "position", "left")
+        .withColumn("capture_no", F.expr("position - start + 1"))
+        .withColumn("changed", F.expr("capture_no = 1 OR NOT payload_digest <=> previous_digest"))
+        .select(*index.columns, "capture_no", "changed")
     )
+
+
+def _entries(merged: DataFrame) -> DataFrame:
+    key, time, details = (F.split("line", " ", 3)[part] for part in range(3))
+    parsed = merged.withColumn("details", F.from_json(details, _DETAILS))
+    return parsed.select("position", "shard", key.alias("url_key"), time.alias("timestamp"), "details.*", "line")

@@ -13,12 +13,13 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import map_rows
+from riskloom.llm.batches import in_lots, map_rows
 from riskloom.llm.frames import utf8
 from riskloom.operators.lookup import Lookup
 from riskloom.sources.files import glob, rename
@@ -41,7 +42,7 @@ def write_archives(
     folder: str,
     captured_at: Column | None = None,
     min_revisit_bytes: int = 0,
-    records_per_file: int = 20_000,
+    file_bytes: int = 32 * 1024 * 1024,
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a new folder.
 
@@ -51,6 +52,9 @@ def write_archives(
 
     ``captured_at`` is a timestamp column; where it is null or not given, the time of this call counts. A null URL
     becomes ``about:blank``, and white space and control characters in a URL are percent-encoded.
+
+    A file ends with the record that brings it to ``file_bytes``, which so bounds what a task holds when it writes or
+    reads one, however large the pages are.
     """
     now = F.lit(datetime.now(UTC))
     captures = pages.select(
@@ -68,9 +72,9 @@ def write_archives(
     )
     linked = Lookup.of(originals, ["digest"]).attach(captures, ["page_id", "url"])
     columns = "digest", "payload", "page_id", "url", "time", "original_id", "original_url", "original_time"
-    members = map_rows(linked.select(*columns), _members, "member binary")
+    files = map_rows(linked.select(*columns), partial(_files, file_bytes=file_bytes), "content binary")
     # Spark's text writer copies bytes as they are, commits each task's files once, and reaches any file system.
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\0")
     for path in glob(pages.sparkSession, f"{folder}/part-*.txt"):
         rename(pages.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
@@ -97,14 +101,15 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     return map_rows(files.select("path", "content"), parse, RECORD_SCHEMA)
 
 
-def _members(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Gzip members without their last byte, a zero, which the text writer adds as the line end.
+def _files(rows: Iterator[tuple], file_bytes: int) -> Iterator[tuple]:
+    """The contents of archive files without their last byte, a zero, which the text writer adds as the line end.
 
-    That byte is the top one of the record's length. Where it is not zero, an empty member follows to supply one.
+    That byte is the top one of the last record's length. Where it is not zero, an empty member follows to supply one.
     """
-    for digest, payload, *captures in rows:
-        member = gzip.compress(_record(digest, payload, captures[:3], captures[3:]), COMPRESSION_LEVEL, mtime=0)
-        yield ((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1],)
+    records = (_record(digest, payload, captures[:3], captures[3:]) for digest, payload, *captures in rows)
+    for members in in_lots((gzip.compress(record, COMPRESSION_LEVEL, mtime=0) for record in records), len, file_bytes):
+        last = gzip.compress(b"", mtime=0) if members[-1][-1] else members.pop()
+        yield (b"".join([*members, last[:-1]]),)
 
 
 def _record(digest: str, payload: bytes, own: list, original: list) -> bytes:

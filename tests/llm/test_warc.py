@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -14,11 +15,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from riskloom.llm import external_merge
-from riskloom.llm.capture_index import index_captures, url_key
+from riskloom.llm.capture_index import capture_histories, index_captures, merge_indexes, url_key, write_index
 from riskloom.llm.external_merge import loser_tree_merge, merge_runs
 from riskloom.llm.warc import read_archives, write_archives
 from riskloom.sources.tables import literal_frame
 
+FILE_BYTES = 3_000
 PAGES = [
     *((number, "https://www.example.org/hot", f"<p>state {number % 5}</p>") for number in range(40)),
     *((number, f"http://h{number % 7}.example.com/{number}", f"<p>é {number}</p>") for number in range(40, 80)),
@@ -40,7 +42,7 @@ def folder(spark, tmp_path_factory):
     """Archives of the pages, of which those with lower ids were captured later."""
     path = str(tmp_path_factory.mktemp("archives") / "crawl")
     captured_at = F.timestamp_seconds(1_700_000_000 - F.col("page_id"))
-    write_archives(_pages(spark, PAGES), path, captured_at, records_per_file=9)
+    write_archives(_pages(spark, PAGES), path, captured_at, file_bytes=FILE_BYTES)
     return path
 
 
@@ -72,6 +74,37 @@ def test_the_index_is_ordered_and_locates_each_record(spark, folder):
     assert heads[0]["WARC-Refers-To"] == heads[35]["WARC-Record-ID"]
 
 
+def test_a_file_ends_with_the_record_that_fills_it(spark, folder):
+    records = read_archives(spark, folder, with_payloads=False).collect()
+    assert max(record.offset for record in records) < FILE_BYTES
+    assert max(Counter(record.file for record in records).values()) > 1
+    assert all(gzip.decompress(path.read_bytes()).endswith(b"\r\n\r\n") for path in Path(folder).glob("*.warc.gz"))
+
+
+def test_the_written_indexes_of_two_crawls_merge_into_histories(spark, folder, tmp_path):
+    again = [(100, "http://example.org/hot", "<p>state 0</p>"), (101, "http://example.org/hot", "<p>new</p>")]
+    write_archives(_pages(spark, again), f"{tmp_path}/again", F.timestamp_seconds(1_800_000_000 + F.col("page_id")))
+    lines = []
+    for name, crawl in (("first", folder), ("second", f"{tmp_path}/again")):
+        write_index(index_captures(read_archives(spark, crawl, with_payloads=False), shards=12), f"{tmp_path}/{name}")
+        written = [line for path in sorted(tmp_path.glob(f"{name}/*/part-*")) for line in path.read_text().splitlines()]
+        assert written == sorted(written)
+        lines += written
+
+    entries = sorted(capture_histories(merge_indexes(spark, [f"{tmp_path}/second", f"{tmp_path}/first"])).collect())
+    assert [entry.line for entry in entries] == sorted(lines) and len(lines) == len(PAGES) + len(again)
+    history = [(entry.page_id, entry.changed) for entry in entries if entry.url_key == "org,example)/hot"]
+    assert history == [*((page_id, True) for page_id in range(39, -1, -1)), (100, False), (101, True)]
+    for _, captures in groupby(entries, lambda entry: entry.url_key):
+        assert all(entry.capture_no == number for number, entry in enumerate(captures, 1))
+
+
+def test_an_empty_crawl_has_an_empty_index(spark, tmp_path):
+    write_archives(_pages(spark, []), f"{tmp_path}/crawl")
+    write_index(index_captures(read_archives(spark, f"{tmp_path}/crawl")), f"{tmp_path}/index")
+    assert capture_histories(merge_indexes(spark, [f"{tmp_path}/index"])).isEmpty()
+
+
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     write_archives(_pages(spark, [(n, "u", "ab"[: 1 + n % 2]) for n in range(4)]), f"{tmp_path}/a", min_revisit_bytes=2)
     found = read_archives(spark, f"{tmp_path}/a").select("page_id", "refers_to").collect()

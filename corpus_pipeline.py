@@ -6,6 +6,9 @@ they were given. Any column may be null, rows may repeat, and an empty table giv
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,11 @@ from riskloom.llm.mixing import balanced_weights, mix_sources
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.llm.toxicity import score_toxicity
-from riskloom.session import output_folder
+from riskloom.operators.fingerprints import digest, files_digest
+from riskloom.session import build_session, output_folder
+from riskloom.sources.files import glob
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +65,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each writes a Parquet table in a new folder, which the next reads."""
-    folder, rows = output_folder(spark, output_dir, "corpus"), read_corpus(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, as ``write_stages`` does, and return the rows of the last."""
+    return spark.read.parquet(write_stages(spark, sf_dir, output_folder(spark, output_dir, "corpus")))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> str:
+    """Write each stage's result as a Parquet table, which the next stage reads; returns the path of the last.
+
+    Called again, it goes on after the stages that have finished on the same files of documents and labels. Every
+    attempt at a stage writes to a new subfolder, so nothing is overwritten and no half-written table is read. Changes
+    to the stages themselves or to the tokenizer are not noticed, and need a new ``output_dir``.
+    """
+    docs = read_corpus(spark, sf_dir, "documents")
+    inputs = digest(files_digest(docs), files_digest(read_corpus(spark, sf_dir, "labels")))
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
-        rows = spark.read.parquet(f"{folder}/{name}")
-    return rows
+        prefix = f"{output_dir}/{name}/{inputs}-"
+        if finished := glob(spark, f"{prefix}*/_SUCCESS"):
+            path = finished[0].removesuffix("/_SUCCESS")
+        else:
+            path = prefix + uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True).parquet(path)
+        docs = spark.read.parquet(path)
+    return path
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print where its sequences are."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("--output-dir", required=True, help="where the stages write; name it again to resume")
+    arguments = parser.parse_args()
+    print(write_stages(build_session(), arguments.data_dir, arguments.output_dir))
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -73,3 +105,7 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("given").withField("text", F.col("text")).alias("given")).select("given.*")
+
+
+if __name__ == "__main__":
+    main()

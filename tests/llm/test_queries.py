@@ -147,6 +147,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.token_ids) for piece in pieces)
 
 
+def test_a_stopped_pipeline_resumes_and_new_input_starts_it_over(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def drop_first(spark, docs, sf_dir):
+            calls.append(name)
+            stops = calls == ["a", "b"]
+            return docs.where("assert_true(doc_id < 0) IS NULL") if stops else docs.orderBy("doc_id").offset(1)
+
+        return name, drop_first
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    write_corpus(tmp_path, documents=[(number, "text") for number in range(5)])
+    with pytest.raises(Exception, match="is not true"):
+        kept()
+    assert kept() == kept() == [3, 4] and calls == list("abbc")
+    write_corpus(tmp_path, documents=[(number, "text") for number in range(6)])
+    assert kept() == [3, 4, 5] and calls == list("abbcabc")
+
+
 def test_empty_tables(spark, tmp_path):
     results = _run_all(spark, (corpus_pipeline.run, *QUERIES), write_corpus(tmp_path))
     assert [len(future.result()) for future in results.values()] == [0] * len(results)

@@ -21,5 +21,5 @@ def content_digest(rows: DataFrame) -> str:
 
 def files_digest(scan: DataFrame) -> str:
     """A digest of the names, sizes and modification times of a scan's files. It reads none of their columns."""
-    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
-    return content_digest(scan.select(*facts))
+    metadata, facts = scan.metadataColumn("_metadata"), ("file_path", "file_size", "file_modification_time")
+    return content_digest(scan.select(*(metadata[fact].alias(fact) for fact in facts)))

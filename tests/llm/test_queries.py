@@ -125,7 +125,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs = [(*row, None, [None, "hot", "hot", "hot", "b", "c"][place % 6], 7) for place, row in enumerate(texts)]
     source = write_corpus(tmp_path, documents=docs, labels=[(n, None, int(n % 5 == 0)) for n in range(100)])
     table = pq.read_table(f"{source}/documents.parquet")
-    for name in CLASHING:
+    for name in (*CLASHING, "_metadata"):
         table = table.append_column(name, [[name] * len(table)])
     pq.write_table(table, f"{source}/documents.parquet")
 

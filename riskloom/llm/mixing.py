@@ -10,15 +10,15 @@ alone, and each document finds its slot by arithmetic on its position within its
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import gcd, lcm
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import named, shuffle_partitions, stored
+from riskloom.llm.pfair import TURN_SCHEMA, Cohort, Schedule
 from riskloom.sources.tables import literal_frame
 
 MAX_PERIOD = 65_536
@@ -29,7 +29,7 @@ _ADDED = ("target_weight", "epoch", "block", "release", "deadline", "slot", "blo
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[str | None, float] | DataFrame,
     block_size: int = 1,
     size: Column | None = None,
     epochs: int = 1,
@@ -37,71 +37,66 @@ def mix_sources(
 ) -> DataFrame:
     """Schedule every document; ordered by ``slot`` and ``block_offset``, the rows ``in_mix`` are the mixture.
 
-    ``weights`` maps sources to relative weights, and the key None stands for all other sources together, null
-    included. Weights that need a period above ``MAX_PERIOD`` are rounded to that. A block holds ``block_size``
-    documents, or that much of ``size`` (such as a token count; null or negative is 0), and a document belongs to the
-    block in which it starts. Each source is offered ``epochs`` times, so there is a row per document and ``epoch``.
+    ``weights`` is a table or a mapping. A table gives any number of sources, null among them, a whole ``weight`` each,
+    which is used exactly; rows of one ``source`` add up, and the work grows with the sum of all. A mapping holds
+    relative weights, and its key None stands for all other sources together, null included. If they need a period
+    above ``MAX_PERIOD``, the weights of a mapping are rounded to that.
+
+    A block holds ``block_size`` documents, or that much of ``size`` (such as a token count; null or negative is 0), and
+    a document belongs to the block in which it starts. Each source is offered ``epochs`` times, so there is a row per
+    document and ``epoch``.
 
     The mixture ends at the first slot whose source has run out; later rows keep their slot but are not ``in_mix``.
     Neither are rows of a source without weight, whose ``release``, ``deadline`` and ``slot`` are null. Sources without
     documents give their weight to the others, and ``target_weight`` is the share that results. Order within a source
     follows a hash of ``doc_id`` and ``text``, either of which may be null or repeated.
     """
-    if block_size < 1 or epochs < 1 or not all(0 <= weight < float("inf") for weight in weights.values()):
-        raise ValueError("The block size and the epochs must be positive, and weights finite and not negative")
-    if len(weights) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_PERIOD} sources can have a weight of their own")
-    spark, sources = docs.sparkSession, [None, *sorted(source for source in weights if source is not None)]
-    streams = literal_frame(spark, list(enumerate(sources))[1:], "stream int, source string")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("The block size and the epochs must be positive")
     rows = docs.select(
         F.struct(*(named(name) for name in docs.columns if name.lower() not in _ADDED)).alias("row"),
         F.col("source").cast("string").alias("source"),
         F.greatest(F.lit(1) if size is None else size, F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    rows, totals = _with_offsets(rows.join(F.broadcast(streams), "source", "left").fillna({"stream": 0}))
-    blocks = {stream: max(1, -(-total // block_size)) for stream, total in sorted(totals.items())}
-    shares = whole_shares([weights.get(sources[stream], 0) for stream in blocks])
-    period, turns = sum(shares), dict(zip(blocks, pfair_period(shares)))
-    ends = (_slot(epochs * blocks[stream], slots, period) for stream, slots in turns.items() if slots)
-    by_stream = literal_frame(spark, zip(blocks, blocks.values(), shares), "stream int, blocks bigint, share bigint")
-    by_turn = literal_frame(
-        spark,
-        [(stream, turn, slot) for stream, slots in turns.items() for turn, slot in enumerate(slots)],
-        "stream int, turn bigint, slot_in_period bigint",
-    )
+    if isinstance(weights, DataFrame):
+        rows, plan = rows.withColumn("stream", _own_stream()), _plan_table
+    else:
+        rows, plan = _with_named_streams(rows, weights), _plan_mapping
+    ranges = _ranges(rows, "stream")
+    blocks = F.expr(f"greatest(1, (sum(size) + {block_size - 1}) div {block_size}) AS blocks")
+    by_stream, by_turn, period = plan(ranges.groupBy("stream").agg(blocks), weights)
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        turns = blocks.withColumn("turn", F.expr("block % share * members + member"))
+        slot = F.expr(f"block div share * {period} + slot_in_period")
+        return turns.join(by_turn, ["cohort", "turn"], "left").withColumn("slot", slot)
+
+    by_stream = by_stream.withColumn("target_weight", F.col("share") / max(period, 1))
+    by_stream = by_stream.withColumn("share", F.nullif("share", F.lit(0)))
+    end = with_slots(by_stream.withColumn("block", epochs * F.col("blocks"))).agg(F.min("slot")).first()[0] or 0
     return (
-        rows.join(F.broadcast(by_stream), "stream")
-        .withColumn("target_weight", F.col("share") / max(period, 1))
-        .withColumn("share", F.nullif("share", F.lit(0)))
+        _with_offsets(rows, ranges.join(by_stream, "stream"), "stream", "row.doc_id")
         .withColumn("block", F.expr(f"least(offset div {block_size}, blocks - 1)"))
         .withColumn("block_offset", F.expr(f"offset - block * {block_size}"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", F.expr("epoch * blocks + block"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(by_turn), ["stream", "turn"], "left")
-        .withColumn("release", F.expr(f"block * {period} div share"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + share - 1) div share"))
-        .withColumn("slot", F.expr(f"block div share * {period} + slot_in_period"))
-        .withColumn("in_mix", F.coalesce(F.col("slot") < min(ends, default=0), F.lit(False)))
+        .transform(with_slots)
+        .withColumn("release", F.expr(f"CAST(block AS decimal(19)) * {period} div share"))
+        .withColumn("deadline", F.expr(f"(CAST(block + 1 AS decimal(19)) * {period} + share - 1) div share"))
+        .withColumn("in_mix", F.coalesce(F.col("slot") < end, F.lit(False)))
         .select("row.*", *_ADDED)
     )
 
 
-def balanced_weights(docs: DataFrame, max_ratio: float = 1.0, max_named: int = 256) -> dict[str | None, int]:
-    """Weights in proportion to each source's documents, but to at most ``max_ratio`` times the average source's.
+def balanced_weights(docs: DataFrame, max_ratio: float = 1.0) -> DataFrame:
+    """Each ``source``, null included, with its documents as ``weight``, but at most ``max_ratio`` times the average.
 
-    This evens out the large sources without letting a small one end the mixture early. The ``max_named`` largest
-    sources get a weight of their own, and the others, null included, share the key None.
+    This evens out the large sources without letting a small one end the mixture early.
     """
     counts = stored(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     limit = max(1, round(max_ratio * (counts.agg(F.avg("count")).first()[0] or 0)))
-    total = counts.agg(F.sum(F.least("count", F.lit(limit)))).first()[0] or 0
-    periods = max(1, -(-total // (MAX_PERIOD - max_named)))
-    largest = counts.where(F.col("source").isNotNull() & (F.col("count") >= periods)).orderBy(F.desc("count"), "source")
-    quotas = {source: min(count, limit) for source, count in largest.take(max_named)}
-    weights = {source: max(1, quota // periods) for source, quota in quotas.items()}
-    return {**weights, None: (total - sum(quotas.values())) // periods}
+    return counts.select("source", F.least("count", F.lit(limit)).alias("weight"))
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -116,15 +111,9 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """Each source's slots within one period of ``sum(shares)``, by earliest deadline first; ties to the first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
+    slots = [[] for _ in shares]
+    for source, _, slot in Schedule([Cohort(share) for share in shares]).turns(range(sum(shares))):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -133,24 +122,77 @@ def _reduced(shares: list[int]) -> list[int]:
     return [share // divisor for share in shares]
 
 
-def _slot(block: int, slots: Sequence[int], period: int) -> int:
-    periods, turn = divmod(block, len(slots))
-    return periods * period + slots[turn]
+def _own_stream() -> Column:
+    """A key for each source that is never null, so that the null source takes part in joins like any other."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
-def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add ``offset``, the ``size`` of a stream's rows with a smaller ``draw``; also returns each stream's total.
+def _named_sources(weights: Mapping[str | None, float]) -> list[str | None]:
+    return [None, *sorted(source for source in weights if source is not None)]
 
-    The top bits of the draw cut a stream of any size into even ranges, and only their totals are summed in one place.
-    """
+
+def _with_named_streams(rows: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    if not all(0 <= weight < float("inf") for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative")
+    if len(weights) > MAX_PERIOD:
+        raise ValueError(f"A mapping holds at most {MAX_PERIOD} weights; give more as a table")
+    numbered = list(enumerate(_named_sources(weights)))[1:]
+    streams = literal_frame(rows.sparkSession, numbered, "stream int, source string")
+    return rows.join(F.broadcast(streams), "source", "left").fillna({"stream": 0})
+
+
+def _plan_mapping(streams: DataFrame, weights: Mapping[str | None, float]) -> tuple[DataFrame, DataFrame, int]:
+    """The streams with their shares and places in a cohort, the slots of the cohorts' turns, and the period."""
+    spark, sources, blocks = streams.sparkSession, _named_sources(weights), dict(sorted(streams.collect()))
+    shares = whole_shares([weights.get(sources[stream], 0) for stream in blocks])
+    by_stream = literal_frame(
+        spark,
+        [(stream, blocks[stream], shares[cohort], cohort, 1, 0) for cohort, stream in enumerate(blocks)],
+        "stream int, blocks bigint, share bigint, cohort int, members bigint, member bigint",
+    )
+    turns = [(cohort, *turn) for cohort, slots in enumerate(pfair_period(shares)) for turn in enumerate(slots)]
+    return by_stream, F.broadcast(literal_frame(spark, turns, TURN_SCHEMA)), sum(shares)
+
+
+def _plan_table(streams: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Like ``_plan_mapping``, but all that is collected is one row for each different weight."""
+    weight = F.col("weight")
+    refusal = F.raise_error("The weights of a table must be whole and not negative")
+    share = F.sum(F.when((weight >= 0) & (weight % 1 == 0), weight.cast("bigint")).otherwise(refusal))
+    shares = weights.groupBy(_own_stream().alias("stream")).agg(share.alias("share"))
+    streams = stored(streams.join(shares, "stream", "left").fillna({"share": 0}))
+    streams = streams.withColumns({"size": F.lit(1), "draw": F.xxhash64("stream")})
+    ranges = _ranges(streams, "share")
+    sizes = ranges.where("share > 0").groupBy("share").sum("size").collect()
+    spark, schedule = streams.sparkSession, Schedule(sorted(map(Cohort._make, sizes), reverse=True))
+    numbered = [(number, *cohort) for number, cohort in enumerate(schedule.cohorts)]
+    by_stream = (
+        _with_offsets(streams, ranges, "share", "stream")
+        .join(F.broadcast(literal_frame(spark, numbered, "cohort int, share bigint, members bigint")), "share", "left")
+        .select("stream", "blocks", "share", "cohort", "members", F.col("offset").alias("member"))
+    )
+    return stored(by_stream), stored(schedule.table(spark)), schedule.period
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
     bits = (RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    ranges = stored(rows.groupBy("stream", "range").agg(F.sum("size").alias("size")))
+    return rows.withColumn("range", F.shiftright("draw", 64 - bits))
+
+
+def _size_before(window: WindowSpec) -> Column:
+    return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+
+
+def _ranges(rows: DataFrame, key: str) -> DataFrame:
+    """The ``size`` and ``start`` of the even ranges into which the top bits of ``draw`` cut the rows of each key.
+
+    However many rows a key has, only the totals of its ranges are summed in one place.
+    """
+    sizes = _with_range(rows).groupBy(key, "range").agg(F.sum("size").alias("size"))
+    return stored(sizes.withColumn("start", _size_before(Window.partitionBy(key).orderBy("range"))))
 
-    def before(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
-    starts = ranges.select("stream", "range", before(Window.partitionBy("stream").orderBy("range")).alias("start"))
-    offset = F.col("start") + before(Window.partitionBy("stream", "range").orderBy("draw", "row.doc_id"))
-    totals = dict(ranges.groupBy("stream").sum("size").collect())
-    return rows.join(starts, ["stream", "range"]).withColumn("offset", offset), totals
+def _with_offsets(rows: DataFrame, ranges: DataFrame, key: str, tie: str) -> DataFrame:
+    """Add ``offset``, the ``size`` of a key's rows with a smaller ``draw``, and the further columns of ``ranges``."""
+    offset = F.col("start") + _size_before(Window.partitionBy(key, "range").orderBy("draw", tie))
+    return _with_range(rows).join(ranges.drop("size"), [key, "range"]).withColumn("offset", offset)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import mixing
 from riskloom.llm.mixing import balanced_weights, mix_sources, pfair_period, whole_shares
+from riskloom.sources.tables import literal_frame
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -25,6 +26,28 @@ def _sourced(spark):
     return docs.withColumn("source", F.expr(source))
 
 
+def _sized(spark, sizes):
+    sources = literal_frame(spark, sizes.items(), "source string, documents int")
+    return sources.selectExpr("source", "explode(sequence(1, documents)) AS doc_id", "source AS text")
+
+
+def _assert_quotas_are_met(spark, sizes):
+    """Every source has its exact weight, fills its quota, and is never a whole document away from its share."""
+    limit = round(sum(sizes.values()) / len(sizes))
+    quotas = {source: min(size, limit) for source, size in sizes.items()}
+    docs, period, placed = _sized(spark, sizes), sum(quotas.values()), Counter()
+    rows = mix_sources(docs, balanced_weights(docs)).toArrow().to_pylist()
+    mixed = sorted((row for row in rows if row["in_mix"]), key=lambda row: row["slot"])
+    assert len(rows) == sum(sizes.values()) and all(row["slot"] == slot for slot, row in enumerate(mixed))
+    assert not Counter(quotas) - Counter(row["source"] for row in mixed[:period])
+    for slot, row in enumerate(mixed):
+        quota, block = quotas[row["source"]], placed[row["source"]]
+        assert row["target_weight"] == quota / period
+        assert (row["release"], row["deadline"]) == (block * period // quota, -(-(block + 1) * period // quota))
+        assert all(abs((block + step) * period - (slot + step) * quota) < period for step in (0, 1))
+        placed[row["source"]] += 1
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=12).filter(any))
 def test_a_period_keeps_every_source_within_one_block(shares):
@@ -64,10 +87,29 @@ def test_blocks_of_characters_over_several_epochs(spark):
     assert mixed.is_hot.sum() == (rows.source == "hot").sum() and set(mixed[~mixed.is_hot].epoch) == {0, 1}
 
 
-def test_balanced_weights_trim_only_large_sources(spark, monkeypatch):
-    assert balanced_weights(_sourced(spark)) == {"hot": 153, "b": 120, "c": 70, None: 19}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
-    assert balanced_weights(_sourced(spark), max_named=2) == {"hot": 38, "b": 30, None: 22}
+def test_balanced_weights_trim_only_large_sources(spark):
+    assert dict(balanced_weights(_sourced(spark)).collect()) == {"hot": 153, "b": 120, "c": 70, None: 19}
+
+
+def test_each_of_thousands_of_skewed_sources_stays_within_one_block(spark):
+    _assert_quotas_are_met(spark, {f"s{n}": 200 if n < 300 else 1 + n % 13 for n in range(3000)} | {None: 3, "": 2})
+
+
+@pytest.mark.parametrize("stretch", [1, 37])
+def test_the_schedule_does_not_depend_on_its_stretches(spark, monkeypatch, stretch):
+    docs = _sized(spark, {f"s{n}": size for n, size in enumerate([1, 1, 1, 2, 3, 3, 7, 7, 7, 30, 59, 101, 240])})
+    weights = balanced_weights(docs, max_ratio=5)
+    in_one_pass = Counter(mix_sources(docs, weights, epochs=2).collect())
+    monkeypatch.setattr("riskloom.llm.pfair.STRETCH_SLOTS", stretch)
+    assert Counter(mix_sources(docs, weights, epochs=2).collect()) == in_one_pass
+
+
+def test_a_table_of_weights_mixes_like_a_mapping(spark):
+    weights = {"b": 5, "c": 3, "hot": 0, "absent": 4}
+    table = literal_frame(spark, weights.items(), "source string, weight int")
+    mixtures = [mix_sources(_sourced(spark), each, 40, F.length("text"), epochs=2) for each in (weights, table)]
+    by_mapping, by_table = (Counter(row for row in rows.collect() if row.slot is not None) for rows in mixtures)
+    assert by_table == by_mapping
 
 
 def test_negative_weights_are_refused(spark):

@@ -95,6 +95,12 @@ def test_each_of_thousands_of_skewed_sources_stays_within_one_block(spark):
     _assert_quotas_are_met(spark, {f"s{n}": 200 if n < 300 else 1 + n % 13 for n in range(3000)} | {None: 3, "": 2})
 
 
+@pytest.mark.parametrize("large", [1_000, 70_000])
+def test_rare_and_null_sources_are_kept_whole_at_any_size(spark, large):
+    sizes = {"a": large, "b": large, "c": large, "d": large // 3, "rare": 1, "few": 5, None: 1}
+    _assert_quotas_are_met(spark, sizes | {"e": large // 2})
+
+
 @pytest.mark.parametrize("stretch", [1, 37])
 def test_the_schedule_does_not_depend_on_its_stretches(spark, monkeypatch, stretch):
     docs = _sized(spark, {f"s{n}": size for n, size in enumerate([1, 1, 1, 2, 3, 3, 7, 7, 7, 30, 59, 101, 240])})

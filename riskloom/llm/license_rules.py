@@ -4,13 +4,20 @@ Patterns are matched against normalised sentences: lower case, words separated b
 dots of version numbers, "licence" spelt "license", and "v3" or "version 3.0" shortened to "3".
 """
 
-# Every sentence below holds one of these, so a text without any needs no closer look.
+_GRANT_VERBS = (
+    "licensed", "released", "distributed", "available", "published", "provided", "offered", "modify it", "covered",
+    "governed",
+)
+
+# Every sentence below holds one of these, so a text without any needs no closer look. They are sought before
+# normalisation, so none may span two words. A grant holds "licen" or its verb, whichever licence it names, and a
+# copyright line holds the century of its year.
 CUES = (
-    "licen", "copyright", "©", "(c)", "reserved", "vorbehalten", "réservés", "reservados", "permission", "provided",
-    "redistribution", "advertising", "endorse", "warranty", "domain", "gpl", "mpl", "commons", "cc by", "cc-by", "cc0",
+    "licen", "19", "20", "reserved", "vorbehalten", "réservés", "reservados", "permission", "redistribution",
+    "advertising", "endorse", "warranty", "domain", "gpl", *(verb.split()[0] for verb in _GRANT_VERBS),
 )
 
-_UNDER = r"(?:licensed|released|distributed|available|published|provided|offered|modify it|covered|governed)"
+_UNDER = rf"(?:{'|'.join(_GRANT_VERBS)})"
 _GRANT = rf"(?:{_UNDER}(?: \S+){{0,8}}? (?:under|by)(?: \S+){{0,7}}?|^license|spdx license identifier(?: \S+){{0,6}}?)"
 _GNU = r"(?:gnu )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? "

@@ -37,6 +37,10 @@ CASES = {
     "unheard of": ("Licensed under the Acme Friendly License.", ["LicenseRef-Unknown"], "unknown"),
     "two": ("Released under CC0 1.0. Maps are licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0", "CC0-1.0"], "copyleft"),
     "at the very end": (f"{prose(50_000, 1)}\nReleased under the MIT License", ["MIT"], "permissive"),
+    "bare apache": ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    "bare mit": ("Released under MIT.", ["MIT"], "permissive"),
+    "bare bsd": ("Distributed under BSD-3-Clause.", ["BSD-3-Clause"], "permissive"),
+    "bare gfdl": ("Available under GFDL 1.3.", ["GFDL-1.3-only"], "copyleft"),
     "denied": ("This file is not licensed under the MIT License.", [], "none"),
     "mentioned": ("She studied at MIT and wrote about the Apache License 2.0. Her driving licence is new.", [], "none"),
 }
@@ -59,5 +63,16 @@ def test_sentences_are_listed_in_order(scanned):
     assert scanned[2].license_sentences == ["Copyright", "AllRights", "MitPermission", "MitNotice", "AsIs"]
 
 
+def test_skipping_by_cues_changes_no_result(spark, monkeypatch):
+    verbs = "Released", "Distributed", "Available", "Published", "Offered", "Modify\nit", "Covered", "Governed"
+    names = "Apache 2.0", "MIT", "Expat", "new BSD", "BSD-2-Clause", "ISC", "EPL 2.0", "GFDL 1.3", "CC\nBY 4.0", "CC0"
+    texts = [f"{verb} under {name}." for verb in verbs for name in names]
+    texts += ["Not released under MIT.", "[C] 1999 Acme", "Provided under CC_BY_SA 3.0", "This work is provided as is"]
+    docs = documents(spark, enumerate([*texts, *(text for text, *_ in CASES.values())]))
+    with_cues = scan_licenses(docs).collect()
+    monkeypatch.setattr("riskloom.llm.licenses.CUES", ("",))
+    assert scan_licenses(docs).collect() == with_cues
+
+
 def test_odd_rows_state_nothing(scanned):
     assert [(*row[:2], *row[-3:]) for row in scanned[len(CASES) :]] == [(*row, [], [], "none") for row in ODD_TEXTS]

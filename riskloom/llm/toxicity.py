@@ -1,8 +1,8 @@
 """Scoring toxicity with a fuzzy lexicon and the context of each hit.
 
 A *hit* is a word within a few edits of a lexicon term, and its evidence is the product of three things. Its *surprise*
-is high if clean text of this length hardly ever holds such a word, so a term whose near misses are ordinary words
-learns to ignore them. Its *context* score comes from the words around it: quotation marks, reporting verbs and negation
+is high if the text holds it far more often than clean text of this length would, so near misses that are ordinary words
+count for little. Its *context* score comes from the words around it: quotation marks, reporting verbs and negation
 lower it, and addressing the reader raises it. A weight discounts misspellings. The evidence of all hits adds up to the
 log odds that the text is toxic.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -63,7 +64,7 @@ MIN_CLEAN_WORDS = 100_000
 # Words cluster by topic and language, so a text may be this much likelier to hold one than the average text.
 BURSTINESS = 10
 
-_HIT_FIELDS = "term int, edits int, cues int, text_words int, word string, offset int"
+_HIT_FIELDS = "term int, edits int, cues int, text_words int, word string, offset int, occurrences int"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def fit_toxicity(
     known = [Term(word, term.endswith("*")) for term in known_terms for word in folding.words(term)]
     terms = tuple(dict.fromkeys([*known, *_mine_terms(sample, max_terms)]))
     scanned = sample.select("label", "weight", _scan(F.col("text"), terms).alias("scan"))
-    kinds = F.transform("scan.hits", lambda hit: F.array(hit.term, hit.edits, hit.cues))
+    kinds = F.transform("scan.hits", lambda hit: F.array(hit.term, hit.edits, hit.cues, hit.occurrences))
     return _fit_weights(terms, sorted(scanned.select("label", "weight", "scan.words", kinds).collect()))
 
 
@@ -103,8 +104,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and the ``toxic_hits`` behind it to every row. Nothing is shuffled.
 
     A hit names the ``word`` as written, its character ``offset``, the ``term`` and ``edits`` it matched with, its
-    ``context`` score from 0 to 1, and its ``evidence``. A word that recurs with the same cues counts once. The score
-    depends on the whole text and nothing else; null and empty texts have no hits.
+    ``context`` score from 0 to 1, and its ``evidence``. A word that recurs with the same cues is listed once, at its
+    first place, with all its ``occurrences``. Those are weighed against the number to expect in clean text of that
+    length, so the same density gives the same evidence at any length. The score depends on the whole text and nothing
+    else; null and empty texts have no hits.
     """
     names = _constant([term.text + "*" * term.is_stem for term in model.terms], "string")
     contexts = sigmoid(PLAIN_CONTEXT + _cue_flags() @ model.cue_weights)
@@ -113,9 +116,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
     def described(hit: Column) -> Column:
-        surprise = F.log1p(1 / (rates[hit.term * (MAX_EDITS + 1) + hit.edits] * hit.text_words))
+        surprise = F.log1p(hit.occurrences / (rates[hit.term * (MAX_EDITS + 1) + hit.edits] * hit.text_words))
         fields = {"word": hit.word, "offset": hit.offset, "term": names[hit.term], "edits": hit.edits}
         fields |= {"context": contexts[hit.cues], "evidence": surprise * contexts[hit.cues] * weights[hit.edits]}
+        fields |= {"occurrences": hit.occurrences}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     log_odds = F.aggregate("toxic_hits", F.lit(model.bias), lambda so_far, hit: so_far + hit.evidence)
@@ -155,6 +159,7 @@ def _find_hits(texts: list[str], folding: Folding, automaton: LexiconAutomaton)
     first_words = np.searchsorted(starts, text_starts).tolist()
     sizes = np.diff(first_words).tolist()
     found: list[dict[tuple, tuple]] = [{} for _ in texts]
+    counts: list[Counter[tuple]] = [Counter() for _ in texts]
     quotations: dict[int, list[int]] = {}
     for word, term, edits in automaton.match(codes, starts, ends).tolist():
         row = bisect_right(first_words, word) - 1
@@ -171,7 +176,8 @@ def _find_hits(texts: list[str], folding: Folding, automaton: LexiconAutomaton)
         )
         cues, folded = sum(flag << bit for bit, flag in enumerate(flags)), spell(codes[starts[word] : ends[word]])
         found[row].setdefault((folded, cues), (term, edits, cues, sizes[row], texts[row][start:end], start))
-    return [(size, list(hits.values())) for size, hits in zip(sizes, found)]
+        counts[row][folded, cues] += 1
+    return [(size, [(*hit, counts[row][key]) for key, hit in found[row].items()]) for row, size in enumerate(sizes)]
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -250,15 +256,16 @@ def _fit_weights(terms: tuple[Term, ...], examples: Sequence[tuple]) -> Toxicity
     """The most probable weights, given the priors and each example's label, weight, word count and hits."""
     labels, weights, words = np.array([example[:3] for example in examples], float).reshape(-1, 3).T
     hits = [(row, *hit) for row, example in enumerate(examples) for hit in example[3]]
-    rows, term, edits, cues = np.array(hits, int).reshape(-1, 4).T
+    rows, term, edits, cues, occurrences = np.array(hits, int).reshape(-1, 5).T
     flags, is_clean = _cue_flags()[cues], labels[rows] == 0
     by_chance = np.full((len(terms), MAX_EDITS + 1), UNSEEN_HITS)
-    np.add.at(by_chance, (term, edits), is_clean)
+    np.add.at(by_chance, (term, edits), is_clean * occurrences)
     per_word = BURSTINESS / max(words[labels == 0].sum(), MIN_CLEAN_WORDS)
 
     # A clean example is judged without its own hits, as a new text would be.
-    _, kind, counts = np.unique([rows, term, edits], axis=1, return_inverse=True, return_counts=True)
-    surprise = np.log1p(1 / ((by_chance[term, edits] - is_clean * counts[kind]) * per_word * words[rows]))
+    _, kind = np.unique([rows, term, edits], axis=1, return_inverse=True)
+    own = is_clean * np.bincount(kind, occurrences)[kind]
+    surprise = np.log1p(occurrences / ((by_chance[term, edits] - own) * per_word * words[rows]))
     priors = np.log(EDIT_PRIORS), np.array(list(CUE_PRIORS.values())), np.array([BIAS_PRIOR])
     log_weights, cue_weights, bias = fitted = [prior.copy() for prior in priors]
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.fuzzy_lexicon import Folding, LexiconAutomaton, Term, word_bounds
-from riskloom.llm.toxicity import fit_toxicity, score_toxicity
+from riskloom.llm.toxicity import UNSEEN_HITS, fit_toxicity, score_toxicity
 from riskloom.sources.tables import literal_frame
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 
@@ -96,3 +96,18 @@ def test_known_terms_work_without_labels(spark):
     docs = documents(spark, [(1, "you dunderhed"), (2, "you oafish one"), (3, "thunder ahead")])
     model = fit_toxicity(docs, literal_frame(spark, [], "doc_id bigint, label int"), ["Dunderhead", "oaf*"])
     assert [row.toxicity >= 0.3 for row in score_toxicity(docs, model).collect()] == [True, True, False]
+
+
+def test_the_same_density_of_abuse_scores_the_same_at_any_length(spark, model):
+    passage = f"{prose(99, 1)} you nitwit {prose(99, 2)} "
+    texts = [passage, passage * 500, passage + prose(499 * 200, 3)]
+    short, long, once = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert long.toxicity == pytest.approx(short.toxicity) and long.toxicity >= 0.3 > once.toxicity
+    assert [(hit.offset, hit.occurrences) for hit in long.toxic_hits] == [(passage.index("nitwit"), 500)]
+
+
+def test_chance_rates_count_every_occurrence_in_clean_text(spark):
+    docs = documents(spark, [(1, "oaf " * 10), (2, "lout")])
+    labels = literal_frame(spark, [(1, 0), (2, 0)], "doc_id bigint, label int")
+    often, once = fit_toxicity(docs, labels, ["oaf", "lout"]).chance_rates[:, 0]
+    assert often / once == pytest.approx((10 + UNSEEN_HITS) / (1 + UNSEEN_HITS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import text_array_sql
 from riskloom.functions.risk import is_labelled
 from riskloom.operators import registry
-from riskloom.operators.deliveries import latest_deliveries
+from riskloom.operators.deliveries import absent_from, latest_deliveries
 from riskloom.operators.fingerprints import content_digest, digest
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.ranking import ranking_metrics
@@ -19,7 +19,7 @@ from riskloom.operators.registry import ARCHIVED, PRODUCTION, STAGING, UNSTAGED
 from riskloom.operators.runs import stored_registry
 from riskloom.operators.trees import TreeEnsemble, tree_depth
 from riskloom.plans import inputs
-from riskloom.schema import FEATURES, ID, LABEL
+from riskloom.schema import FEATURES, LABEL
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.store import Table, json_report
@@ -125,7 +125,7 @@ def _fresh_metrics(spark: SparkSession, data_dir: str, version_ids: Sequence[int
         *(partial(TreeEnsemble.load, trees.where(F.col("version_id") == version)) for version in version_ids),
     )
     labelled = latest_deliveries(inputs.feed(spark, data_dir)).where(is_labelled())
-    fresh = preprocessor.transform(labelled.join(history.select(ID), ID, "left_anti"))
+    fresh = preprocessor.transform(absent_from(history, labelled))
     margins = fresh.select(LABEL, F.array(*(model.margin() for model in models)).alias("margins"))
     scored = margins.select(LABEL, F.posexplode_outer("margins").alias("model", "margin"))
     metrics = ranking_metrics(scored, ["model"], score="margin")

@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.operators import trees
+from riskloom.operators import attribution, batches, trees
 from riskloom.plans import explanation
 from riskloom.plans.features_sql import PREPARE_LIVE_FEATURES
 from riskloom.schema import FEATURES, ID
@@ -74,6 +75,40 @@ def test_importance_ranking(spark, folder, expected):
     assert explanation.explain_production_model(spark, folder).orderBy("importance_rank").collect() == wanted
 
 
+def test_a_large_batch_is_looked_up_by_branch_with_the_same_values(spark, folder, expected, monkeypatch):
+    model = trees.TreeEnsemble.load(read_table(spark, folder, "model_trees"))
+    matrix = prepared_history(folder)[1][:, [FEATURES.index(name) for name in model.features]]
+    looked_up, add = [], attribution._add_branch
+    monkeypatch.setattr(attribution, "_add_branch", lambda *given: looked_up.append(len(given[2])) or add(*given))
+    for bits, splits in ((10, [4, 9]), (4, [4]), (2, [])):
+        monkeypatch.setattr(attribution, "_BRANCH_BITS", bits)
+        vectors = batches.to_lists(np.tile(matrix, (100, 1)))
+        found = attribution._shapley_values(model.trees.value, model.features, vectors)
+        np.testing.assert_allclose(found.T, np.tile(expected, (100, 1)), atol=1e-12)
+        assert looked_up == splits
+        looked_up.clear()
+
+
+def test_the_branches_of_a_full_tree_give_what_its_leaves_give():
+    draw, tree, inner = np.random.default_rng(0), np.zeros(127, trees.NODE), np.arange(63)
+    tree["feature"] = np.append(draw.integers(0, 8, 63), [trees.LEAF] * 64)
+    tree["left"][inner], tree["right"][inner] = 2 * inner + 1, 2 * inner + 2
+    tree["split"], tree["value"], tree["cover"] = draw.random((3, 127))
+    for position in inner[::-1]:
+        tree["cover"][position] = tree["cover"][2 * position + 1 : 2 * position + 3].sum()
+    matrix = np.where(draw.random((3_000, 8)) < 0.1, np.nan, draw.random((3_000, 8)))
+    whole, *parts = (
+        attribution._shapley_values([tree], FEATURES[:8], batches.to_lists(rows))
+        for rows in (matrix, *np.split(matrix, 3))
+    )
+    np.testing.assert_allclose(whole, np.hstack(parts), atol=1e-12)
+
+
+def test_merged_batches_keep_every_row():
+    found = batches.merged(pa.table({"n": range(11)}).to_batches(2), 4)
+    assert [batch["n"].to_pylist() for batch in found] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10]]
+
+
 def test_top_reasons(spark, folder):
     wanted = []
     for live in run_sql(PREPARE_LIVE_FEATURES, folder).sort_by(ID).to_pylist():

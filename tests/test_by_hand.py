@@ -353,3 +353,23 @@ def test_descending_a_deep_tree_equals_testing_all_its_splits(monkeypatch):
     descended = trees.leaf_values(tree, columns)
     monkeypatch.setattr(trees, "COLUMNS_PER_PICK", 1_000)
     np.testing.assert_array_equal(descended, trees.leaf_values(tree, columns))
+
+
+def _staircase(depth):
+    """A tree that rounds its only feature down, to at most ``depth``."""
+    steps = [((0, n + 1, 2 * n + 1, 2 * n + 2, 0, 0), (trees.LEAF, 0, 0, 0, n, 0)) for n in range(depth)]
+    return np.array([*(node for step in steps for node in step), (trees.LEAF, 0, 0, 0, depth, 0)], trees.NODE)
+
+
+@pytest.mark.parametrize("size", [0, 1, 61])
+def test_paths_of_any_length_end_at_the_right_leaf_and_share_their_comparisons(size):
+    class Watched(np.ndarray):
+        def __lt__(self, split):
+            if np.isscalar(split):
+                compared.append(split)
+            return np.asarray(self) < split
+
+    compared, depths, values = [], (0, 1, 8, 9, 16, 17, 25), np.append(np.nan, np.arange(60) / 2)[:size]
+    found = list(trees.margins_by_round(list(map(_staircase, depths)), values[None].view(Watched)))
+    np.testing.assert_array_equal(found, np.cumsum([np.fmin(values // 1, depth) for depth in depths], axis=0))
+    assert compared and len(compared) == len(set(compared))

point_in_time_card_features: split only busy cards over tasks

Symptom: The query shuffled more than it read and broadcast a table with nearly one row per transaction.
Evidence: On 51 MB of input it wrote 87 MB of shuffle and read 119 MB. Every card took the plan meant for busy cards, whose timeline alone shuffled 2.4 rows per transaction (54 MB).
Fix: Bring a quiet card's rows and weekly totals into one task and run all windows there, with no join back. Tasks scale with the row count. Busy cards keep the per-second plan, now with the salted join at any size.
Effect: at 1 GB of input CPU 346 -> 368 s, shuffle 1.48 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 570 -> 151 MB; at 6 GB of input CPU 1482 -> 905 s, shuffle 8.80 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.83 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 390 -> 334 s, shuffle 1.40 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.46 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import WEEK, day_of_week, hour_of_day, period_number
 from riskloom.functions.missing import finite, present_sql
-from riskloom.operators.lookup import Lookup
+from riskloom.operators.lookup import KEY_BUCKETS, Lookup
 from riskloom.schema import AMOUNT, CARD, ID, TIME
+from riskloom.session import materialize
+
+# Whole cards are sorted in tasks of up to about SORT_ROWS rows. A card is busy if it would fill over BUSY_SHARE of one.
+SORT_ROWS = 100_000
+BUSY_SHARE = 0.25
 
 
 def time_features(rows: DataFrame) -> dict[str, Column]:
@@ -57,27 +63,107 @@ def as_lone_cards(rows: DataFrame) -> DataFrame:
 def with_prior_card_features(rows: DataFrame) -> DataFrame:
     """Add the count and mean of the card's amounts before the transaction's second: ever, and in the last 7 days.
 
-    Amounts are summed per card and second first, so a window over one card and calendar week has at most 604,800 rows
-    however busy the card is. The trailing 7 days are the start of this week plus the rest of the week before. Sums are
-    only ever added, so a huge amount leaves no rounding error behind once it is out of the window.
+    The trailing 7 days are the start of this calendar week plus the rest of the week before. Sums are only ever added,
+    so a huge amount leaves no rounding error behind once it is out of the window. A row without a card or a time gets
+    nulls. Splitting a card over tasks shuffles its rows several times over, so only busy cards are split.
     """
-    seconds = (
-        rows.where(has_card(rows) & F.col(TIME).isNotNull())
+    # Rows are counted per hash bucket of the card, null included. That bounds the broadcast by KEY_BUCKETS numbers.
+    bucket = F.pmod(F.xxhash64(CARD), F.lit(KEY_BUCKETS))
+    loads = materialize(rows.groupBy(bucket.alias("_bucket")).count())
+    size = loads.agg(F.sum("count")).first()[0] or 0
+    tasks = _sort_tasks(rows.sparkSession, size)
+    busy_buckets = F.broadcast(loads.where(F.col("count") > BUSY_SHARE * size / tasks).select("_bucket"))
+    busy, quiet = (rows.join(busy_buckets, bucket == F.col("_bucket"), how) for how in ("left_semi", "left_anti"))
+    return _prior_features_by_second(busy).unionByName(_prior_features_by_card(quiet, tasks))
+
+
+def _sort_tasks(spark: SparkSession, size: int) -> int:
+    """Tasks for ``size`` rows. Spark would merge tasks by compressed bytes, and a row is far larger in a sort."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    least = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    return max(least, math.ceil(size / SORT_ROWS))
+
+
+def _has_card_and_time(rows: DataFrame) -> Column:
+    return has_card(rows) & F.col(TIME).isNotNull()
+
+
+def _second_totals(rows: DataFrame) -> DataFrame:
+    return (
+        rows.where(_has_card_and_time(rows))
         .groupBy(CARD, TIME)
         .agg(F.count(finite(AMOUNT)).alias("n"), F.sum(finite(AMOUNT)).alias("amount"))
         .withColumns({"week": period_number(TIME, WEEK), "second": F.pmod(TIME, F.lit(WEEK))})
     )
-    earlier_weeks = Window.partitionBy(CARD).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    opening = (
-        seconds.groupBy(CARD, "week")
-        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-        .select(
-            CARD,
-            "week",
-            F.lit(-1).alias("second"),
-            *(F.sum(name).over(earlier_weeks).alias(f"opening_{name}") for name in ("n", "amount")),
+
+
+def _week_totals(seconds: DataFrame) -> DataFrame:
+    return seconds.groupBy(CARD, "week").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+
+
+def _prior_features_by_card(rows: DataFrame, tasks: int) -> DataFrame:
+    """Bring each card's rows and weekly totals into one task, and compute the features on the rows themselves.
+
+    Amounts are summed per second, then per week, so a huge amount and its reversal cancel before they meet the others.
+    """
+    week = Window.partitionBy(CARD, "_week").orderBy("_second")
+    same_second = week.rangeBetween(Window.currentRow, Window.currentRow)
+    before = week.rangeBetween(Window.unboundedPreceding, -1)
+    from_here_on = week.orderBy(F.desc("_second")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_weeks = Window.partitionBy(CARD).orderBy("_week").rangeBetween(Window.unboundedPreceding, -1)
+
+    known = _has_card_and_time(rows)
+    opens_second = F.row_number().over(week) == F.rank().over(week)
+    weeks = _week_totals(_second_totals(rows)).selectExpr(CARD, "week AS _week", "amount AS _week_total")
+    so_far = (
+        rows.unionByName(weeks.where("_week_total IS NOT NULL"), allowMissingColumns=True)
+        .repartition(tasks, CARD)
+        .withColumn("_week", F.when(known, period_number(TIME, WEEK)).otherwise(F.col("_week")))
+        .withColumns({"_second": F.pmod(TIME, F.lit(WEEK)), "_amount": F.when(known, finite(AMOUNT))})
+        .sortWithinPartitions(CARD, "_week", "_second")
+        .withColumn("_second_total", F.when(opens_second, F.sum("_amount").over(same_second)))
+        .withColumns(
+            {
+                "_this_week_n": F.when(F.col("_week").isNotNull(), F.count("_amount").over(before)),
+                "_this_week_sum": F.zeroifnull(F.sum("_second_total").over(before)),
+            }
         )
     )
+    with_prior = _this_week_plus(so_far, "prior", F.col("_amount"), F.col("_week_total"), earlier_weeks)
+
+    # A copy of each row is carried into the next week. A sliding frame would add up all 7 days again for every row.
+    carried = F.col("_carried")
+    copies = with_prior.where("_week_total IS NULL").withColumn("_carried", F.explode(F.lit([False, True])))
+    timeline = copies.withColumn("_week", F.col("_week") + carried.cast("int"))
+    amounts, totals = (F.when(carried, F.col(name)) for name in ("_amount", "_second_total"))
+    featured = _this_week_plus(timeline, "week", amounts, totals, from_here_on).where(~carried)
+    return featured.drop(
+        "_week", "_second", "_amount", "_second_total", "_week_total", "_this_week_n", "_this_week_sum", "_carried"
+    )
+
+
+def _this_week_plus(rows: DataFrame, prefix: str, amounts: Column, totals: Column, frame: WindowSpec) -> DataFrame:
+    """Add the count and mean over this week so far and ``frame``, in which ``totals`` add up to the ``amounts``."""
+    count = F.col("_this_week_n") + F.count(amounts).over(frame)
+    total = F.col("_this_week_sum") + F.zeroifnull(F.sum(totals).over(frame))
+    summed = rows.withColumns({f"{prefix}_count": count, "_sum": total})
+    return summed.withColumn(f"{prefix}_mean_amt", F.try_divide("_sum", f"{prefix}_count")).drop("_sum")
+
+
+def _prior_features_by_second(rows: DataFrame) -> DataFrame:
+    """Compute the features once per card and second, and look them up for each row.
+
+    Amounts are summed per card and second first, so a window over one card and calendar week has at most 604,800 rows
+    however busy the card is.
+    """
+    seconds = _second_totals(rows)
+    earlier_weeks = Window.partitionBy(CARD).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    opening = _week_totals(seconds).select(
+        CARD,
+        "week",
+        F.lit(-1).alias("second"),
+        *(F.sum(name).over(earlier_weeks).alias(f"opening_{name}") for name in ("n", "amount")),
+    )
     carried = seconds.selectExpr(CARD, "week + 1 AS week", "second", "n AS carried_n", "amount AS carried_amount")
     timeline = seconds.unionByName(opening, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
 
@@ -101,4 +187,4 @@ def with_prior_card_features(rows: DataFrame) -> DataFrame:
             "try_divide(week_amount, week_n) AS week_mean_amt",
         )
     )
-    return Lookup.of(features, [CARD, TIME]).attach(rows, [ID])
+    return Lookup.of(features, [CARD, TIME]).never_broadcast().attach(rows, [ID])

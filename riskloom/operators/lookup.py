@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,11 @@ class Lookup:
         """A lookup on a derived table, which is computed once for both measuring and joining."""
         return cls(materialize(table), keys)
 
+    def never_broadcast(self) -> Lookup:
+        """Count the table as large whatever it measures, for a table that grows with the rows it is attached to."""
+        self.size = sys.maxsize
+        return self
+
     def attach(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add the table's columns to ``rows``; they are null for a null or unknown key.
 

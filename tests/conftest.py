@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.operators import categories, deliveries, lookup, ordering, predictions, replay
+from riskloom.operators import card_features, categories, deliveries, lookup, ordering, predictions, replay
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import build_session
 from riskloom.sources import sizing
@@ -47,6 +47,7 @@ def large_plans(monkeypatch):
     monkeypatch.setattr(replay, "RANGE_ROWS", 50)
     monkeypatch.setattr(deliveries, "SMALL_FEED_BYTES", -1)
     monkeypatch.setattr(deliveries, "SORT_ROWS", 100)
+    monkeypatch.setattr(card_features, "SORT_ROWS", 100)
 
 
 @pytest.fixture
